@@ -81,6 +81,12 @@ def qualified(spark: SparkSession, uri: str) -> str:
     return fs.makeQualified(path).toString()
 
 
+def touch(spark: SparkSession, uri: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, path = _fs(spark, uri)
+    fs.create(path, False).close()
+
+
 def mkdirs(spark: SparkSession, uri: str) -> None:
     fs, path = _fs(spark, uri)
     fs.mkdirs(path)
