@@ -10,10 +10,16 @@ enrichment, stores, streams) write beneath the shared folder named by
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans import audits, demand, operations, revenue
+from tripyard.plans import audits, clusters, demand, forecast, graph, models, operations, revenue, views
+from tripyard.schema import CANONICAL_COLUMNS, SOURCE_COLUMN
+from tripyard.sources import filesystem as fsys
 from tripyard.sources import landed, listing
+from tripyard.warehouse.clean import ZONE_COLUMNS, rebuild_clean, write_enriched, write_quarantine
+from tripyard.warehouse.refresh import Warehouse
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,3 +197,59 @@ def files_changed_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.files_changed_after_load(
         landed.landing_listing(spark, tables_dir), landed.load_ledger(spark, tables_dir)
     )
+
+
+# Jobs that write tables beneath the shared work folder.
+
+
+def _job_root(spark: SparkSession, name: str) -> str:
+    return f"{fsys.work_root(spark)}/{name}-{uuid.uuid4().hex[:10]}"
+
+
+def rebuild_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the clean table with the landed rows passing the quality filter."""
+    wh = Warehouse(spark, _job_root(spark, "rebuild-clean"))
+    return rebuild_clean(landed.raw_trips(spark, tables_dir), wh.clean).orderBy(SOURCE_COLUMN)
+
+
+def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write rejected rows, each with its first failed check, beside the clean table."""
+    wh = Warehouse(spark, _job_root(spark, "quarantine"))
+    raw = landed.raw_trips(spark, tables_dir)
+    rebuild_clean(raw, wh.clean)
+    return write_quarantine(raw, wh.quarantine).select(*CANONICAL_COLUMNS, "reject_reason")
+
+
+def enrich_trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean trips with both ends' borough and zone names."""
+    wh = Warehouse(spark, _job_root(spark, "enrich"))
+    out = write_enriched(_clean(spark, tables_dir), landed.zones(spark, tables_dir), wh.enriched)
+    return out.select(*CANONICAL_COLUMNS, *ZONE_COLUMNS)
+
+
+def publish_analytics_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the fourteen views over clean trips and zones; list them with their columns."""
+    return views.publish(spark, _clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
+# Models, graph, clusters and forecast.
+
+
+def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.fare_estimate_model(_clean(spark, tables_dir))
+
+
+def tip_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.tip_likelihood_model(_clean(spark, tables_dir))
+
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.zone_flow_rank(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.zone_demand_clusters(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
+def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.daily_demand_forecast(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
