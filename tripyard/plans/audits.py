@@ -115,41 +115,53 @@ def _file_fingerprints(content: DataFrame) -> DataFrame:
 def redelivered_files(raw: DataFrame) -> DataFrame:
     """Unordered pairs of nonempty files whose row multisets (Source_data aside) are equal.
 
-    Files are first matched on an exact-sum fingerprint of their contents, then
-    each candidate pair is verified row by row with a null-safe join of the two
-    files' (row, count) groups, so a hash collision can never report a pair.
+    Files are grouped by an exact-sum fingerprint of their contents. Within a
+    group, every file is verified row by row against one representative (a
+    null-safe join of (row, count) groups), so the verification reads each
+    file once however many copies exist, and a hash collision can never
+    report a pair. Files that fail against their representative form the next
+    round's groups. Pairs are then formed from the verified file names only.
     """
     content = raw.groupBy(SOURCE_COLUMN, *TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    fp = _file_fingerprints(content).where(F.col("rows") > 0)
-    a = fp.select(*[F.col(c).alias(f"a_{c}") for c in fp.columns])
-    b = fp.select(*[F.col(c).alias(f"b_{c}") for c in fp.columns])
     keys = ["rows", "distinct_rows", "h1", "h2"]
-    candidates = a.join(
-        b,
-        [a[f"a_{k}"] == b[f"b_{k}"] for k in keys] + [a[f"a_{SOURCE_COLUMN}"] < b[f"b_{SOURCE_COLUMN}"]],
-        "inner",
-    ).select(
-        F.col(f"a_{SOURCE_COLUMN}").alias("first_file"),
-        F.col(f"b_{SOURCE_COLUMN}").alias("second_file"),
-        F.col("a_rows").alias("rows"),
-        F.col("a_distinct_rows").alias("distinct_rows"),
+    remaining = _file_fingerprints(content).where(F.col("rows") > 0)
+    groups = []
+    while True:
+        rep = remaining.groupBy(*keys).agg(F.min(SOURCE_COLUMN).alias("rep"), F.count(F.lit(1)).alias("size"))
+        members = remaining.join(rep.where(F.col("size") > 1), keys).select(SOURCE_COLUMN, "rep", "rows", "distinct_rows")
+        verified = _verify_against(content, members.where(F.col(SOURCE_COLUMN) != F.col("rep"))).cache()
+        groups.append(verified)
+        failed = members.where(F.col(SOURCE_COLUMN) != F.col("rep")).join(verified.select(SOURCE_COLUMN), SOURCE_COLUMN, "left_anti")
+        if failed.limit(1).count() == 0:
+            break
+        remaining = remaining.join(failed.select(SOURCE_COLUMN), SOURCE_COLUMN, "left_semi")
+    same = groups[0]
+    for g in groups[1:]:
+        same = same.unionByName(g)
+    # Each verified file, plus its representative, forms a group of equal files.
+    grouped = same.select(F.col("rep").alias("grp"), F.col(SOURCE_COLUMN).alias("file"), "rows").unionByName(
+        same.select(F.col("rep").alias("grp"), F.col("rep").alias("file"), "rows")
+    ).distinct()
+    a = grouped.select("grp", F.col("file").alias("first_file"), "rows")
+    b = grouped.select(F.col("grp").alias("grp_b"), F.col("file").alias("second_file"))
+    return (
+        a.join(b, (a["grp"] == b["grp_b"]) & (a["first_file"] < b["second_file"]))
+        .select("first_file", "second_file", F.col("rows").cast("bigint").alias("rows"))
     )
-    left = content.join(
-        candidates.select(F.col("first_file").alias(SOURCE_COLUMN), "first_file", "second_file"), SOURCE_COLUMN
-    ).drop(SOURCE_COLUMN)
-    right = content.select(F.col(SOURCE_COLUMN).alias("second_file"), *TRIP_COLUMNS, F.col("n").alias("n2"))
-    cond = [left["second_file"] == right["second_file"], left["n"] == right["n2"]] + [
-        left[c].eqNullSafe(right[c]) for c in TRIP_COLUMNS
+
+
+def _verify_against(content: DataFrame, members: DataFrame) -> DataFrame:
+    """Members (Source_data, rep, rows, distinct_rows) whose rows equal their representative's."""
+    left = content.join(members.select(SOURCE_COLUMN, "rep"), SOURCE_COLUMN)
+    right = content.select(F.col(SOURCE_COLUMN).alias("rep_file"), *[F.col(c).alias(f"r_{c}") for c in TRIP_COLUMNS], F.col("n").alias("rep_n"))
+    cond = [left["rep"] == right["rep_file"], left["n"] == right["rep_n"]] + [
+        left[c].eqNullSafe(right[f"r_{c}"]) for c in TRIP_COLUMNS
     ]
-    matched = (
-        left.join(right, cond, "inner")
-        .groupBy(left["first_file"], left["second_file"])
-        .agg(F.count(F.lit(1)).alias("matched"))
-    )
+    matched = left.join(right, cond, "inner").groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("matched"))
     return (
-        candidates.join(matched, ["first_file", "second_file"], "inner")
+        members.join(matched, SOURCE_COLUMN)
         .where(F.col("matched") == F.col("distinct_rows"))
-        .select("first_file", "second_file", F.col("rows").cast("bigint").alias("rows"))
+        .select(SOURCE_COLUMN, "rep", "rows")
     )
 
 
