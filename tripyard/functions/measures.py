@@ -12,7 +12,7 @@ more decimals are rounded half up to that scale before aggregating.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,3 +79,13 @@ def rounded_mean_ratio(num: Column | str, den: Column | str, digits: int = 4) ->
 
 def total_trips() -> Column:
     return F.count(F.lit(1)).cast("bigint").alias("total_trips")
+
+
+def partition_total(c: Column | str, *keys: str) -> Column:
+    """Sum of ``c`` over all rows sharing ``keys``; for use on already aggregated rows."""
+    return F.sum(_c(c)).over(Window.partitionBy(*keys))
+
+
+def percent_of_partition(c: Column | str, *keys: str, digits: int = 2) -> Column:
+    """100 * c / its partition total, rounded half away from zero."""
+    return percentage(_c(c), partition_total(c, *keys), digits)

@@ -60,3 +60,11 @@ def reject_reason() -> Column:
 def rejected_trips(trips: DataFrame) -> DataFrame:
     """Rows failing any check, with ``reject_reason``."""
     return trips.where(~passes_quality()).select("*", reject_reason().alias("reject_reason"))
+
+
+CARD_PAYMENT = 1
+
+
+def card_trips(trips: DataFrame, card: int = CARD_PAYMENT) -> DataFrame:
+    """Card-paid trips only: cash tips are not recorded, so tip measures use these."""
+    return trips.where(F.col("payment_type") == F.lit(card))

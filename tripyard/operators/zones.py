@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.labels import AIRPORTS, is_airport
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -74,3 +76,9 @@ def known_zone(location: str, zones: Zones) -> DataFrame:
     """The distinct IDs of the dimension, for semi/anti joins on ``location``."""
     side = zones.df.select(F.col("LocationID").alias(location)).distinct()
     return F.broadcast(side) if zones.broadcastable else side
+
+
+def airport_trips(routed: DataFrame, airports: tuple[str, ...] | None = None) -> DataFrame:
+    """Trips (already joined to both zone roles) whose pickup or dropoff zone is an airport."""
+    names = AIRPORTS if airports is None else airports
+    return routed.where(is_airport("pickup_zone", names) | is_airport("dropoff_zone", names))

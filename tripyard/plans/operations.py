@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import calendar as cal
-from tripyard.functions.labels import AIRPORTS, airport_label, is_airport, rate_code_label
+from tripyard.functions.labels import AIRPORTS, airport_label, rate_code_label
 from tripyard.functions.measures import count_if, exact_sum, rounded_mean, total_trips
-from tripyard.operators.zones import Zones, with_pickup_zone, with_route_zones
+from tripyard.operators.zones import Zones, airport_trips, with_pickup_zone, with_route_zones
 from tripyard.plans.revenue import CARD_PAYMENT, _tipped, additional_charges
 
 # Rank accuracy of the quantile sketches: 1 / accuracy of the group size.
@@ -21,8 +21,7 @@ def airport_trips_analysis(trips: DataFrame, zones: Zones, airports: tuple[str,
     A trip touching two airports counts once, under the first airport in
     ``airports`` order found at either end.
     """
-    routed = with_route_zones(trips, zones)
-    touching = routed.where(is_airport("pickup_zone", airports) | is_airport("dropoff_zone", airports))
+    touching = airport_trips(with_route_zones(trips, zones), airports)
     return touching.groupBy(
         cal.trip_date().alias("trip_date"),
         cal.year().alias("year"),

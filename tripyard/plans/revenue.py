@@ -6,7 +6,7 @@ so totals and rounded means do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import calendar as cal
@@ -15,11 +15,13 @@ from tripyard.functions.measures import (
     count_if,
     exact,
     exact_sum,
+    partition_total,
     percentage,
     rounded_mean,
     rounded_mean_ratio,
     total_trips,
 )
+from tripyard.operators.quality import card_trips
 from tripyard.operators.zones import Zones, with_pickup_zone, with_route_zones
 
 CARD_PAYMENT = 1
@@ -90,7 +92,7 @@ def payment_type_trends(trips: DataFrame) -> DataFrame:
         cal.sunday_week().alias("week"),
         F.col("payment_type"),
     ).agg(total_trips())
-    daily = F.sum("total_trips").over(Window.partitionBy("trip_date")).cast("bigint")
+    daily = partition_total("total_trips", "trip_date").cast("bigint")
     with_total = per_code.select("*", daily.alias("daily_total_trips"))
     return with_total.select(
         "trip_date",
@@ -110,7 +112,7 @@ def tipping_behavior_analysis(trips: DataFrame, zones: Zones) -> DataFrame:
     Only card trips count, since cash tips are not recorded. The tip percentage
     is the mean of per-trip tip / amount paid, rounded to 4 places, times 100.
     """
-    card = trips.where(F.col("payment_type") == F.lit(CARD_PAYMENT))
+    card = card_trips(trips, CARD_PAYMENT)
     agg = (
         with_route_zones(card, zones)
         .groupBy(

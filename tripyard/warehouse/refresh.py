@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.warehouse.clean import ENRICHED_SCHEMA, QUARANTINE_SCHEMA, rebuild_clean_from
+from tripyard.warehouse.clean import ENRICHED_SCHEMA, QUARANTINE_SCHEMA, incremental_clean, rebuild_clean_from
 from tripyard.warehouse.demand_store import DemandStore
 from tripyard.warehouse.ingest import load_incremental
 from tripyard.warehouse.tables import RawTripTable, SnapshotTable
@@ -40,16 +40,24 @@ class Warehouse:
         return DemandStore(self.spark, f"{self.root}/daily_demand")
 
 
-def refresh(spark: SparkSession, landing: str, warehouse_root: str) -> tuple[DataFrame, DataFrame]:
-    """Load pending landed files, then rebuild the clean table from the whole raw table.
+def refresh(
+    spark: SparkSession, landing: str, warehouse_root: str, incremental: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Load pending landed files, then bring the clean table up to date with the raw table.
 
-    Returns (load report, clean table). With no pending file the load changes
-    nothing and the rebuild reproduces the same clean rows.
+    By default the clean table is rebuilt from the whole raw table as a new
+    snapshot. With ``incremental`` only raw files the current snapshot does not
+    cover are filtered and added, which ends in the same rows while reading
+    only the new files. When the clean table already covers every loaded file,
+    neither table changes. Returns (load report, clean table).
     """
     wh = Warehouse(spark, warehouse_root.rstrip("/"))
     report = load_incremental(spark, landing, wh.raw.root)
     loaded = {r.source_file for r in wh.raw.ledger().select("source_file").collect()}
     covered = {r.source_file for r in wh.clean.sources().collect()}
-    if wh.clean.current() is None or loaded != covered:
-        return report, rebuild_clean_from(wh.raw, wh.clean)
-    return report, wh.clean.read()
+    if wh.clean.current() is not None and loaded == covered:
+        return report, wh.clean.read()
+    if incremental and wh.clean.current() is not None:
+        incremental_clean(wh.raw, wh.clean)
+        return report, wh.clean.read()
+    return report, rebuild_clean_from(wh.raw, wh.clean)
