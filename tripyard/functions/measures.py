@@ -2,12 +2,14 @@
 
 Trip money and distances are stored as doubles that carry two decimals. Summing
 doubles makes the last digits depend on summation order, which differs with
-partitioning. These measures cast each value to a decimal first, aggregate
-exactly, and round half away from zero only at the end, so a result does not
-change with the number of partitions or executors.
-
-``MONEY_SCALE`` is the number of decimals the stored values carry. Values with
-more decimals are rounded half up to that scale before aggregating.
+partitioning. These measures take each value to whole cents (a 64-bit
+integer), sum the integers exactly with plain long arithmetic inside the
+generated code, and only divide and round the per-group totals, as decimals,
+half away from zero. A result therefore never changes with the number of
+partitions or executors, and no per-row decimal arithmetic is needed.
+
+``MONEY_SCALE`` is the number of decimals the stored values carry; a value
+with more decimals is taken to the nearest unit of that scale.
 """
 
 from __future__ import annotations
@@ -25,32 +27,57 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def units(x: Column | str, scale: int = MONEY_SCALE) -> Column:
+    """The stored value in whole units of 10^-scale (cents) as BIGINT; NaN and infinities give NULL."""
+    return F.rint(_c(x).cast("double") * F.lit(float(10**scale))).try_cast("bigint")
+
+
 def exact(x: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """The stored value as a decimal; NaN and infinities become NULL."""
-    return _c(x).try_cast(T.DecimalType(MONEY_PRECISION, scale))
+    """The stored value as a decimal of the given scale; NaN and infinities become NULL."""
+    return (units(x, scale).cast(T.DecimalType(MONEY_PRECISION + scale, 0)) / F.lit(10**scale)).cast(
+        T.DecimalType(MONEY_PRECISION + scale, scale)
+    )
+
+
+def _sum_units(u: Column) -> Column:
+    return F.sum(u).cast(T.DecimalType(20, 0))
+
+
+def units_sum(u: Column, scale: int = MONEY_SCALE) -> Column:
+    """Exact sum of a units column as double; NULL when every value is NULL."""
+    return F.sum(u).cast("double") / F.lit(float(10**scale))
+
+
+def units_mean(u: Column, digits: int = 2, scale: int = MONEY_SCALE) -> Column:
+    """Mean of a units column rounded half away from zero; NULL if there is no value."""
+    n = F.count(u).cast(T.DecimalType(20, 0)) * F.lit(10**scale).cast(T.DecimalType(20, 0))
+    return F.round(F.try_divide(_sum_units(u), n), digits).cast("double")
+
+
+def units_rounded_sum(u: Column, digits: int = 2, scale: int = MONEY_SCALE) -> Column:
+    """Exact sum of a units column rounded half away from zero; NULL when all are NULL."""
+    return F.round(_sum_units(u) / F.lit(10**scale).cast(T.DecimalType(20, 0)), digits).cast("double")
 
 
 def exact_sum(x: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Sum skipping NULLs, NULL when every value is NULL, returned as double."""
-    return F.sum(exact(x, scale)).cast("double")
+    return units_sum(units(x, scale), scale)
 
 
 def exact_mean(x: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Unrounded mean of the non-NULL values, from an exact sum."""
-    s = F.sum(exact(x, scale)).cast("double")
-    n = F.count(exact(x, scale))
-    return F.try_divide(s, n.cast("double"))
+    u = units(x, scale)
+    return F.try_divide(units_sum(u, scale), F.count(u).cast("double"))
 
 
 def rounded_mean(x: Column | str, digits: int = 2, scale: int = MONEY_SCALE) -> Column:
     """Mean of the non-NULL values rounded half away from zero; NULL if none."""
-    d = exact(x, scale)
-    return F.round(F.try_divide(F.sum(d), F.count(d)), digits).cast("double")
+    return units_mean(units(x, scale), digits, scale)
 
 
 def rounded_sum(x: Column | str, digits: int = 2, scale: int = MONEY_SCALE) -> Column:
     """Exact sum rounded half away from zero; NULL when every value is NULL."""
-    return F.round(F.sum(exact(x, scale)), digits).cast("double")
+    return units_rounded_sum(units(x, scale), digits, scale)
 
 
 def percentage(part: Column, whole: Column, digits: int = 2) -> Column:
@@ -67,8 +94,10 @@ def count_if(cond: Column) -> Column:
 
 
 def exact_ratio(num: Column | str, den: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """num / den computed on the stored decimals; NULL when den is 0 or NULL."""
-    return F.try_divide(exact(num, scale), exact(den, scale)).cast(T.DecimalType(38, RATIO_SCALE))
+    """num / den on the stored decimals, to RATIO_SCALE places; NULL when den is 0 or NULL."""
+    n = units(num, scale).cast(T.DecimalType(20, 0))
+    d = units(den, scale).cast(T.DecimalType(20, 0))
+    return F.try_divide(n, d).cast(T.DecimalType(38, RATIO_SCALE))
 
 
 def rounded_mean_ratio(num: Column | str, den: Column | str, digits: int = 4) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.labels import AIRPORTS, is_airport
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,39 @@ class Zones:
         return F.broadcast(side) if self.broadcastable else side
 
 
-def zone_dimension(zones: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> Zones:
-    """Wrap the zone table, checking its size once before any broadcast."""
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files behind ``df``, from file metadata; None if it has none."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
+def zone_dimension(
+    zones: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_file_bytes: int = MAX_BROADCAST_FILE_BYTES,
+) -> Zones:
+    """Wrap the zone table, checking its size once before any broadcast.
+
+    A file-backed table is checked by the size of its files (metadata only, no
+    job); any other DataFrame by counting at most ``max_broadcast_rows + 1`` rows.
+    """
     dim = zones.select(
         F.col("LocationID").cast("bigint").alias("LocationID"),
         F.col("Borough").cast("string").alias("Borough"),
         F.col("Zone").cast("string").alias("Zone"),
     )
+    size = _input_bytes(zones)
+    if size is not None:
+        return Zones(dim, size <= max_broadcast_file_bytes)
     rows = dim.limit(max_broadcast_rows + 1).count()
     return Zones(dim, rows <= max_broadcast_rows)
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import calendar as cal
 from tripyard.functions.files import file_month_text
-from tripyard.functions.measures import count_if, exact
+from tripyard.functions.measures import count_if, units
 from tripyard.operators.quality import passes_quality, rejected_trips
 from tripyard.operators.zones import Zones, known_zone
 from tripyard.schema import CANONICAL_COLUMNS, CHARGE_COLUMNS, SOURCE_COLUMN, TRIP_COLUMNS
 
-MISMATCH_TOLERANCE = "0.01"
+# A total may differ from the sum of its charges by up to one cent.
+MISMATCH_TOLERANCE_CENTS = 1
 
 
 def _pickup_month_text():
@@ -201,7 +202,7 @@ def zone_dimension_audit(zones: DataFrame) -> DataFrame:
     return out
 
 
-def fare_component_mismatch(raw: DataFrame, tolerance: str = MISMATCH_TOLERANCE) -> DataFrame:
+def fare_component_mismatch(raw: DataFrame, tolerance_units: int = MISMATCH_TOLERANCE_CENTS) -> DataFrame:
     """Per source file, rows whose amount paid differs from the sum of its charges.
 
     A NULL charge counts as 0; a NULL or NaN total always mismatches. The
@@ -209,10 +210,10 @@ def fare_component_mismatch(raw: DataFrame, tolerance: str = MISMATCH_TOLERANCE)
     """
     charges = None
     for c in CHARGE_COLUMNS:
-        term = F.coalesce(exact(c), F.lit(0).cast("decimal(18,2)"))
+        term = F.coalesce(units(c), F.lit(0).cast("bigint"))
         charges = term if charges is None else charges + term
-    total = exact("total_amount")
-    mismatch = total.isNull() | (F.abs(total - charges) > F.lit(tolerance).cast("decimal(18,2)"))
+    total = units("total_amount")
+    mismatch = total.isNull() | (F.abs(total - charges) > F.lit(tolerance_units))
     return raw.groupBy(SOURCE_COLUMN).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         count_if(mismatch).alias("mismatched"),

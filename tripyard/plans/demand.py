@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import calendar as cal
 from tripyard.functions.labels import passenger_category
-from tripyard.functions.measures import exact, exact_mean, total_trips
+from tripyard.functions.measures import exact_mean, exact_sum, total_trips
 from tripyard.operators.zones import Zones, with_pickup_zone, with_route_zones
 
 DAILY_KEYS = ("trip_date", "year", "month", "week", "weekday")
@@ -227,9 +227,9 @@ def average_speed_by_hour(trips: DataFrame) -> DataFrame:
     moving = trips.where(F.col(cal.DROPOFF) > F.col(cal.PICKUP))
     agg = moving.groupBy(cal.hour().alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),
-        F.sum(exact("trip_distance")).alias("miles"),
+        exact_sum("trip_distance").alias("miles"),
         F.sum(cal.duration_seconds()).alias("seconds"),
     )
-    mph = F.try_divide(F.col("miles").cast("double") * F.lit(3600.0), F.col("seconds").cast("double"))
+    mph = F.try_divide(F.col("miles") * F.lit(3600.0), F.col("seconds").cast("double"))
     return agg.select("hour", "trips", mph.alias("avg_mph"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import calendar as cal
 from tripyard.functions.labels import AIRPORTS, airport_label, rate_code_label
-from tripyard.functions.measures import count_if, exact_sum, rounded_mean, total_trips
+from tripyard.functions.measures import count_if, exact_sum, rounded_mean, total_trips, units_sum
 from tripyard.operators.zones import Zones, airport_trips, with_pickup_zone, with_route_zones
 from tripyard.plans.revenue import CARD_PAYMENT, _tipped, additional_charges
 
@@ -145,7 +145,7 @@ def daily_dashboard_summary(trips: DataFrame) -> DataFrame:
         exact_sum("total_amount").alias("total_revenue"),
         exact_sum("fare_amount").alias("fare_revenue"),
         exact_sum("tip_amount").alias("tip_revenue"),
-        F.sum(x).cast("double").alias("additional_revenue"),
+        units_sum(x).alias("additional_revenue"),
         rounded_mean(cal.duration_minutes()).alias("avg_trip_duration_min"),
     )
 

@@ -13,13 +13,16 @@ from tripyard.functions import calendar as cal
 from tripyard.functions.labels import payment_method
 from tripyard.functions.measures import (
     count_if,
-    exact,
     exact_sum,
     partition_total,
     percentage,
     rounded_mean,
     rounded_mean_ratio,
+    rounded_sum,
     total_trips,
+    units,
+    units_mean,
+    units_rounded_sum,
 )
 from tripyard.operators.quality import card_trips
 from tripyard.operators.zones import Zones, with_pickup_zone, with_route_zones
@@ -33,10 +36,10 @@ def _tipped(col: str = "tip_amount"):
 
 
 def additional_charges(cols=("mta_tax", "congestion_surcharge", "airport_fee")):
-    """Row-wise exact sum of the surcharges; one NULL term makes it NULL."""
+    """Row-wise exact sum of the surcharges in cents; one NULL term makes it NULL."""
     total = None
     for c in cols:
-        total = exact(c) if total is None else total + exact(c)
+        total = units(c) if total is None else total + units(c)
     return total
 
 
@@ -162,11 +165,11 @@ def additional_charges_revenue(trips: DataFrame) -> DataFrame:
         cal.month().alias("month"),
     ).agg(
         total_trips(),
-        F.round(F.sum(exact("mta_tax")), 2).cast("double").alias("total_MTA_tax"),
-        F.round(F.sum(exact("congestion_surcharge")), 2).cast("double").alias("total_congestion_surcharge"),
-        F.round(F.sum(exact("airport_fee")), 2).cast("double").alias("total_airport_fees"),
-        F.round(F.sum(x), 2).cast("double").alias("total_additional_revenue"),
-        F.round(F.try_divide(F.sum(x), F.count(x)), 2).cast("double").alias("avg_additional_charge_per_trip"),
+        rounded_sum("mta_tax").alias("total_MTA_tax"),
+        rounded_sum("congestion_surcharge").alias("total_congestion_surcharge"),
+        rounded_sum("airport_fee").alias("total_airport_fees"),
+        units_rounded_sum(x).alias("total_additional_revenue"),
+        units_mean(x).alias("avg_additional_charge_per_trip"),
     )
 
 
