@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.plans import audits, clusters, demand, forecast, graph, models, operations, revenue, views
-from tripyard.schema import CANONICAL_COLUMNS, SOURCE_COLUMN
+from tripyard.operators.ordering import order_by_source
+from tripyard.schema import CANONICAL_COLUMNS
 from tripyard.sources import filesystem as fsys
 from tripyard.sources import landed, listing
 from tripyard.warehouse.clean import ZONE_COLUMNS, rebuild_clean, write_enriched, write_quarantine
@@ -209,7 +210,7 @@ def _job_root(spark: SparkSession, name: str) -> str:
 def rebuild_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the clean table with the landed rows passing the quality filter."""
     wh = Warehouse(spark, _job_root(spark, "rebuild-clean"))
-    return rebuild_clean(landed.raw_trips(spark, tables_dir), wh.clean).orderBy(SOURCE_COLUMN)
+    return order_by_source(rebuild_clean(landed.raw_trips(spark, tables_dir), wh.clean))
 
 
 def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

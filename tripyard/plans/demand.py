@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.functions import calendar as cal
 from tripyard.functions.labels import passenger_category
 from tripyard.functions.measures import exact_mean, exact_sum, total_trips
+from tripyard.operators.ordering import busiest_first, chronological
 from tripyard.operators.zones import Zones, with_pickup_zone, with_route_zones
 
 DAILY_KEYS = ("trip_date", "year", "month", "week", "weekday")
@@ -33,16 +34,15 @@ def _daily_keys():
 
 def demand_over_time(trips: DataFrame) -> DataFrame:
     """Daily trip counts with calendar attributes, ordered by date."""
-    return trips.groupBy(*_daily_keys()).agg(total_trips()).orderBy("trip_date")
+    return chronological(trips.groupBy(*_daily_keys()).agg(total_trips()), "trip_date")
 
 
 def peak_hours_by_zone(trips: DataFrame, zones: Zones) -> DataFrame:
     """Trips per pickup hour and pickup zone, busiest first."""
-    return (
+    return busiest_first(
         with_pickup_zone(trips, zones)
         .groupBy(cal.hour().alias("pickup_hour"), F.col("Borough"), F.col("Zone"))
         .agg(total_trips())
-        .orderBy(F.desc("total_trips"))
     )
 
 
@@ -63,7 +63,7 @@ def popular_pickup_dropoff(trips: DataFrame, zones: Zones) -> DataFrame:
 
 def avg_trip_distance_analysis(trips: DataFrame, zones: Zones) -> DataFrame:
     """Mean trip distance (unrounded) by day, season, pickup hour and borough pair."""
-    return (
+    agg = (
         with_route_zones(trips, zones)
         .groupBy(
             cal.trip_date().alias("trip_date"),
@@ -75,23 +75,20 @@ def avg_trip_distance_analysis(trips: DataFrame, zones: Zones) -> DataFrame:
             F.col("dropoff_borough"),
         )
         .agg(exact_mean("trip_distance").alias("avg_trip_distance"))
-        .orderBy("trip_date", "pickup_hour")
     )
+    return chronological(agg, "trip_date", "pickup_hour")
 
 
 def passenger_trends_by_season(trips: DataFrame) -> DataFrame:
     """Daily trips split into single and multiple passengers, with season."""
-    return (
-        trips.groupBy(
-            cal.trip_date().alias("trip_date"),
-            cal.year().alias("year"),
-            cal.month().alias("month"),
-            cal.season().alias("season"),
-            passenger_category().alias("passenger_category"),
-        )
-        .agg(total_trips())
-        .orderBy("trip_date")
-    )
+    agg = trips.groupBy(
+        cal.trip_date().alias("trip_date"),
+        cal.year().alias("year"),
+        cal.month().alias("month"),
+        cal.season().alias("season"),
+        passenger_category().alias("passenger_category"),
+    ).agg(total_trips())
+    return chronological(agg, "trip_date")
 
 
 def trip_volume_by_borough(trips: DataFrame, zones: Zones) -> DataFrame:

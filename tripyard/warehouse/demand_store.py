@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions import calendar as cal
+from tripyard.operators.ordering import chronological
 from tripyard.operators.quality import quality_filter
 from tripyard.schema import SOURCE_COLUMN
 from tripyard.sources import filesystem as fsys
@@ -75,13 +76,13 @@ class DemandStore:
 
     def daily_demand(self) -> DataFrame:
         """The daily demand view: one row per group, summed over files, ordered by date."""
-        return (
+        daily = (
             self.rows()
             .groupBy(*GROUP_KEYS)
             .agg(F.sum("trips").cast("bigint").alias("total_trips"))
             .select(*GROUP_KEYS, "total_trips")
-            .orderBy("trip_date")
         )
+        return chronological(daily, "trip_date")
 
     def refresh_from(self, raw) -> int:
         """Fold in the raw table's files not counted yet (a RawTripTable)."""
