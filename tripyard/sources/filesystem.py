@@ -87,6 +87,12 @@ def touch(spark: SparkSession, uri: str) -> None:
     fs.create(path, False).close()
 
 
+def delete_tree(spark: SparkSession, uri: str) -> None:
+    """Delete a folder this process created; callers never pass paths they were given."""
+    fs, path = _fs(spark, uri)
+    fs.delete(path, True)
+
+
 def mkdirs(spark: SparkSession, uri: str) -> None:
     fs, path = _fs(spark, uri)
     fs.mkdirs(path)

@@ -26,6 +26,9 @@ from tripyard.schema import CANONICAL_SCHEMA
 from tripyard.sources import filesystem as fsys
 from tripyard.streaming.ingest import MAX_FILE_AGE
 
+# Published result versions kept per running query.
+KEEP_VERSIONS = 2
+
 
 def trip_row_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Canonical trip rows of the raw table's files, as they appear, oldest first."""
@@ -83,10 +86,21 @@ def start_complete_output(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, publishing each batch as a table version."""
+    """Run a streaming aggregate in complete mode, publishing each batch as a table version.
+
+    Versions this query wrote earlier in the same run are removed once two newer
+    ones are committed, so a long-running stream keeps a bounded history.
+    """
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/v{batch_id:020d}")
+        loc = f"{output}/v{batch_id:020d}"
+        batch.write.mode("overwrite").parquet(loc)
+        if loc not in written:
+            written.append(loc)
+        spark = batch.sparkSession
+        while len(written) > KEEP_VERSIONS:
+            fsys.delete_tree(spark, written.pop(0))
 
     writer = aggregated.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint

@@ -154,8 +154,15 @@ class SnapshotTable:
         """
         name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         loc = f"{self.root}/{name}"
-        sources.select(F.col("source_file").cast("string")).distinct().coalesce(1).write.parquet(f"{loc}/_sources")
-        rows.write.mode("append").partitionBy(SOURCE_COLUMN).parquet(loc)
+        try:
+            sources.select(F.col("source_file").cast("string")).distinct().coalesce(1).write.parquet(
+                f"{loc}/_sources"
+            )
+            rows.write.mode("append").partitionBy(SOURCE_COLUMN).parquet(loc)
+        except Exception:
+            # The snapshot was never published; remove the folder this call created.
+            fsys.delete_tree(self.spark, loc)
+            raise
         if not fsys.exists(self.spark, f"{loc}/_SUCCESS"):
             # Committers that skip the marker for an empty job: publish explicitly.
             fsys.touch(self.spark, f"{loc}/_SUCCESS")
