@@ -206,3 +206,22 @@ def test_streaming_load_matches_batch_across_restart(spark, folders):
     assert counts == {**first, "yellow_tripdata_2023-06.parquet": 2}
     ledger = wh.raw.ledger().groupBy("source_file").count().where(F.col("count") > 1).count()
     assert ledger == 0
+
+
+def test_command_line_refresh_and_views(spark, folders):
+    from tripyard.__main__ import main
+
+    landing, root = folders
+    write_v1(f"{landing}/yellow_tripdata_2023-01.parquet", 6, 1)
+    zones_path = os.path.join(os.path.dirname(root), "zones.parquet")
+    # Zone names made up for the test.
+    spark.createDataFrame(
+        [(100 + i, "Boro", f"Zone {i}") for i in range(5)] + [(200 + i, "Other", f"Dest {i}") for i in range(7)],
+        "LocationID bigint, Borough string, Zone string",
+    ).write.parquet(zones_path)
+    main(["refresh", landing, root])
+    out = os.path.join(os.path.dirname(root), "views")
+    main(["views", root, zones_path, out])
+    demand = spark.read.parquet(f"{out}/demand_over_time")
+    assert demand.groupBy().sum("total_trips").first()[0] == 6
+    assert spark.read.parquet(f"{out}/trip_volume_by_borough").groupBy().sum("total_trips").first()[0] == 6
