@@ -39,6 +39,7 @@ CASES = {
     "quarantine_rejected_trips": ref.QUARANTINE_REJECTED_TRIPS,
     "source_file_quality_report": ref.SOURCE_FILE_QUALITY_REPORT,
     "duplicate_trip_rows": ref.DUPLICATE_TRIP_ROWS,
+    "redelivered_files": ref.REDELIVERED_FILES,
     "late_trip_rows": ref.LATE_TRIP_ROWS,
     "unmatched_zone_trips": ref.UNMATCHED_ZONE_TRIPS,
     "zone_dimension_audit": ref.ZONE_DIMENSION_AUDIT,

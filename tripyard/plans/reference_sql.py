@@ -398,3 +398,18 @@ SELECT Source_data, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE total_c IS NULL OR abs(total_c - charges_c) > 1) AS mismatched
 FROM c GROUP BY ALL
 """
+
+REDELIVERED_FILES = TRIPS + """
+, rows_text AS (
+    SELECT Source_data,
+           CAST(ROW(VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID,
+                    store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+                    tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee) AS VARCHAR) AS r
+    FROM raw
+), files AS (
+    SELECT Source_data, list(r ORDER BY r) AS content, COUNT(*) AS rows FROM rows_text GROUP BY Source_data
+)
+SELECT a.Source_data AS first_file, b.Source_data AS second_file, a.rows
+FROM files a JOIN files b ON a.content = b.content AND a.Source_data < b.Source_data
+WHERE a.rows > 0
+"""
