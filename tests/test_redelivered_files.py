@@ -33,3 +33,24 @@ def test_copies_pair_up_and_near_copies_do_not(spark):
     ]
     dups = {r.Source_data: r.copies for r in duplicate_trip_rows(df).collect()}
     assert dups == {"a.parquet": 2, "b.parquet": 2, "c (1).parquet": 2}
+
+
+def test_shared_fingerprint_without_equal_rows_is_not_a_pair(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tripyard.plans import audits
+
+    rows = [_row(0, "p.parquet"), _row(1, "q.parquet"), _row(0, "r.parquet"), _row(1, "s.parquet")]
+    df = spark.createDataFrame(rows, CANONICAL_SCHEMA)
+
+    def colliding(raw):
+        # Every file gets the same fingerprint, as a hash collision would give.
+        return (
+            raw.groupBy("Source_data")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("Source_data", "rows", *[F.lit(7).cast("bigint").alias(f"h{k}") for k in range(4)])
+        )
+
+    monkeypatch.setattr(audits, "file_fingerprints", colliding)
+    got = sorted(tuple(r) for r in audits.redelivered_files(df).collect())
+    assert got == [("p.parquet", "r.parquet", 1), ("q.parquet", "s.parquet", 1)]

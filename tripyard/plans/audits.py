@@ -96,73 +96,103 @@ def late_trip_rows(raw: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def _file_fingerprints(content: DataFrame) -> DataFrame:
-    """Order-independent fingerprint of each file's row multiset.
-
-    ``content`` holds one row per (file, distinct trip row) with its count ``n``.
-    Two independent 64-bit row hashes are summed exactly per file; equal
-    multisets always give equal fingerprints.
-    """
-    h1 = F.xxhash64(*TRIP_COLUMNS, "n").cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("salt"), "n", *reversed(TRIP_COLUMNS)).cast("decimal(38,0)")
-    return content.groupBy(SOURCE_COLUMN).agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(h1).alias("h1"),
-        F.sum(h2).alias("h2"),
-    )
+def _row_hash_chunks(prefix: str, seed_cols) -> list:
+    """A 64-bit row hash split into four 16-bit chunks, so per-file sums never overflow."""
+    h = F.xxhash64(*seed_cols)
+    return [F.shiftrightunsigned(h, 16 * k).bitwiseAND(F.lit(0xFFFF)).alias(f"{prefix}{k}") for k in range(4)]
+
+
+def _hash_inputs(raw: DataFrame) -> list:
+    """Trip columns with -0.0 read as 0.0, so rows that group together hash alike."""
+    doubles = {f.name for f in raw.schema.fields if f.dataType.typeName() == "double"}
+    return [
+        F.when(F.col(c) == F.lit(0.0), F.lit(0.0)).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c)
+        for c in TRIP_COLUMNS
+    ]
 
 
-def redelivered_files(raw: DataFrame) -> DataFrame:
-    """Unordered pairs of nonempty files whose row multisets (Source_data aside) are equal.
+def file_fingerprints(raw: DataFrame) -> DataFrame:
+    """Order-independent fingerprint of each file's row multiset, in one pass.
 
-    Files are grouped by an exact-sum fingerprint of their contents. Within a
-    group, every file is verified row by row against one representative (a
-    null-safe join of (row, count) groups), so the verification reads each
-    file once however many copies exist, and a hash collision can never
-    report a pair. Files that fail against their representative form the next
-    round's groups. Pairs are then formed from the verified file names only.
+    The sum of a 64-bit row hash (kept exactly as sums of 16-bit chunks) and
+    the row count are equal for files with equal row multisets; files that only
+    share a fingerprint by chance are told apart by the row-by-row check. It is
+    a per-file aggregate, combined map-side, so only one small row per file and
+    task is shuffled.
     """
-    content = raw.groupBy(SOURCE_COLUMN, *TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    keys = ["rows", "distinct_rows", "h1", "h2"]
-    remaining = _file_fingerprints(content).where(F.col("rows") > 0)
-    groups = []
-    while True:
-        rep = remaining.groupBy(*keys).agg(F.min(SOURCE_COLUMN).alias("rep"), F.count(F.lit(1)).alias("size"))
-        members = remaining.join(rep.where(F.col("size") > 1), keys).select(SOURCE_COLUMN, "rep", "rows", "distinct_rows")
-        verified = _verify_against(content, members.where(F.col(SOURCE_COLUMN) != F.col("rep"))).cache()
-        groups.append(verified)
-        failed = members.where(F.col(SOURCE_COLUMN) != F.col("rep")).join(verified.select(SOURCE_COLUMN), SOURCE_COLUMN, "left_anti")
-        if failed.limit(1).count() == 0:
-            break
-        remaining = remaining.join(failed.select(SOURCE_COLUMN), SOURCE_COLUMN, "left_semi")
-    same = groups[0]
-    for g in groups[1:]:
-        same = same.unionByName(g)
-    # Each verified file, plus its representative, forms a group of equal files.
-    grouped = same.select(F.col("rep").alias("grp"), F.col(SOURCE_COLUMN).alias("file"), "rows").unionByName(
-        same.select(F.col("rep").alias("grp"), F.col("rep").alias("file"), "rows")
-    ).distinct()
-    a = grouped.select("grp", F.col("file").alias("first_file"), "rows")
-    b = grouped.select(F.col("grp").alias("grp_b"), F.col("file").alias("second_file"))
-    return (
-        a.join(b, (a["grp"] == b["grp_b"]) & (a["first_file"] < b["second_file"]))
-        .select("first_file", "second_file", F.col("rows").cast("bigint").alias("rows"))
-    )
+    hashed = raw.select(SOURCE_COLUMN, *_row_hash_chunks("h", _hash_inputs(raw)))
+    sums = [F.sum(f"h{k}").alias(f"h{k}") for k in range(4)]
+    return hashed.groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
+FINGERPRINT = ["rows"] + [f"h{k}" for k in range(4)]
 
 
-def _verify_against(content: DataFrame, members: DataFrame) -> DataFrame:
-    """Members (Source_data, rep, rows, distinct_rows) whose rows equal their representative's."""
-    left = content.join(members.select(SOURCE_COLUMN, "rep"), SOURCE_COLUMN)
-    right = content.select(F.col(SOURCE_COLUMN).alias("rep_file"), *[F.col(c).alias(f"r_{c}") for c in TRIP_COLUMNS], F.col("n").alias("rep_n"))
+def _equal_contents(raw: DataFrame, pairs: list[tuple[str, str]]) -> set[str]:
+    """Files of (file, representative) pairs whose row multisets equal the representative's."""
+    spark = raw.sparkSession
+    names = sorted({n for pair in pairs for n in pair})
+    content = (
+        raw.where(F.col(SOURCE_COLUMN).isin(names))
+        .groupBy(SOURCE_COLUMN, *TRIP_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    members = spark.createDataFrame(pairs, f"{SOURCE_COLUMN} string, rep string")
+    left = content.join(F.broadcast(members), SOURCE_COLUMN)
+    right = content.select(
+        F.col(SOURCE_COLUMN).alias("rep_file"), *[F.col(c).alias(f"r_{c}") for c in TRIP_COLUMNS], F.col("n").alias("rep_n")
+    )
     cond = [left["rep"] == right["rep_file"], left["n"] == right["rep_n"]] + [
         left[c].eqNullSafe(right[f"r_{c}"]) for c in TRIP_COLUMNS
     ]
     matched = left.join(right, cond, "inner").groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("matched"))
-    return (
-        members.join(matched, SOURCE_COLUMN)
-        .where(F.col("matched") == F.col("distinct_rows"))
-        .select(SOURCE_COLUMN, "rep", "rows")
+    distinct = content.groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("groups"))
+    same = distinct.join(matched, SOURCE_COLUMN).where(F.col("groups") == F.col("matched"))
+    return {r[0] for r in same.select(SOURCE_COLUMN).collect()}
+
+
+def redelivered_files(raw: DataFrame) -> DataFrame:
+    """Unordered pairs of nonempty files whose row multisets (Source_data aside) are equal.
+
+    One pass fingerprints every file. Only files sharing a fingerprint are then
+    read again and verified row by row (a null-safe join of their (row, count)
+    groups) against one representative of their group, so a hash collision can
+    never report a pair, and the verification reads each candidate file once
+    however many copies exist. A file that fails against its representative is
+    regrouped with the other failures. File names (one per landed file) are the
+    only values gathered on the driver.
+    """
+    spark = raw.sparkSession
+    fp = file_fingerprints(raw).where(F.col("rows") > 0)
+    shared = fp.join(fp.groupBy(*FINGERPRINT).agg(F.count(F.lit(1)).alias("copies")), FINGERPRINT).where(
+        F.col("copies") > 1
+    )
+    pending = [(r[SOURCE_COLUMN], tuple(r[k] for k in FINGERPRINT)) for r in shared.collect()]
+    groups: list[tuple[list[str], int]] = []
+    while pending:
+        by_print: dict[tuple, list[str]] = {}
+        for name, key in pending:
+            by_print.setdefault(key, []).append(name)
+        pairs = []
+        for names in by_print.values():
+            names.sort()
+            pairs += [(n, names[0]) for n in names[1:]]
+        if not pairs:
+            break
+        equal = _equal_contents(raw, pairs)
+        failed = []
+        for key, names in by_print.items():
+            same = [names[0]] + [n for n in names[1:] if n in equal]
+            if len(same) > 1:
+                groups.append((same, key[0]))
+            failed += [(n, key) for n in names[1:] if n not in equal]
+        pending = failed
+    rows = [(g, name, size) for g, (names, size) in enumerate(groups) for name in names]
+    members = spark.createDataFrame(rows, "grp int, file string, rows bigint")
+    a = members.select("grp", F.col("file").alias("first_file"), "rows")
+    b = members.select(F.col("grp").alias("grp_b"), F.col("file").alias("second_file"))
+    return a.join(b, (a["grp"] == b["grp_b"]) & (a["first_file"] < b["second_file"])).select(
+        "first_file", "second_file", "rows"
     )
 
 
