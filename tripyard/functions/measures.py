@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY_SCALE = 2
-MONEY_PRECISION = 18
 RATIO_SCALE = 12
 
 
@@ -32,13 +31,6 @@ def units(x: Column | str, scale: int = MONEY_SCALE) -> Column:
     return F.rint(_c(x).cast("double") * F.lit(float(10**scale))).try_cast("bigint")
 
 
-def exact(x: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """The stored value as a decimal of the given scale; NaN and infinities become NULL."""
-    return (units(x, scale).cast(T.DecimalType(MONEY_PRECISION + scale, 0)) / F.lit(10**scale)).cast(
-        T.DecimalType(MONEY_PRECISION + scale, scale)
-    )
-
-
 def _sum_units(u: Column) -> Column:
     return F.sum(u).cast(T.DecimalType(20, 0))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripyard.functions import calendar as cal
 from tripyard.functions.files import file_month_text
 from tripyard.functions.measures import count_if, units
-from tripyard.operators.quality import passes_quality, rejected_trips
+from tripyard.operators.quality import passes_quality
 from tripyard.operators.zones import Zones, known_zone
 from tripyard.schema import CANONICAL_COLUMNS, CHARGE_COLUMNS, SOURCE_COLUMN, TRIP_COLUMNS
 
@@ -37,11 +37,6 @@ def clean_reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows failing the quality filter, each with the first check it failed."""
-    return rejected_trips(raw).select(*CANONICAL_COLUMNS, "reject_reason")
-
-
 def _with_zone_flags(raw: DataFrame, zones: Zones) -> DataFrame:
     """Add pu_known / do_known via broadcast left joins to the dimension's IDs."""
     pu = known_zone("_pu_id", zones).select("_pu_id", F.lit(True).alias("pu_known"))
