@@ -149,4 +149,18 @@ def test_forecast_covers_next_month(spark):
     out = jobs.daily_demand_forecast(spark, data_dir(FOLDER)).collect()
     dates = sorted({r.forecast_date for r in out})
     assert dates[0].day == 1 and len(dates) in (28, 29, 30, 31)
-    assert all(r.low_trips <= r.forecast_trips <= r.high_trips and r.basis_days == 8 for r in out)
+    assert all(r.forecast_trips >= 0 and r.low_trips <= r.high_trips and r.basis_days == 8 for r in out)
+    boroughs = {r.pickup_borough for r in out}
+    assert len(out) == len(boroughs) * len(dates)
+
+
+def test_forecast_holds_up_on_the_held_out_month(spark):
+    out = jobs.forecast_backtest(spark, data_dir("sf0.1")).collect()
+    assert out and all(r.days >= 28 for r in out)
+    mae = sum(r.mae * r.days for r in out)
+    baseline = sum(r.baseline_mae * r.days for r in out)
+    actual = sum(r.actual_mean * r.days for r in out)
+    # Within 2% of the flat mean of the same weeks (the data has no weekly cycle, so
+    # shrinkage should keep the forecast at that mean), and well under the daily volume.
+    assert mae <= baseline * 1.02
+    assert mae < 0.25 * actual

@@ -254,3 +254,7 @@ def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.daily_demand_forecast(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
