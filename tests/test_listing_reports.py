@@ -73,3 +73,28 @@ def test_missing_months_end_year_is_exclusive(spark):
     out = listing.missing_months(spark, objects, first_year=2021, end_year=2022).collect()
     assert len(out) == 11
     assert min(r.month for r in out) == 2 and all(r.year == 2021 for r in out)
+
+
+def test_list_objects_reports_relative_paths_and_sizes(spark):
+    import os
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(root, "landing", "archive"))
+    for rel, size in [
+        ("landing/yellow_tripdata_2024-01.parquet", 5),
+        ("landing/yellow_tripdata_2022-03 (1).parquet", 3),
+        ("landing/archive/yellow_tripdata_2021-05.parquet", 2),
+        ("landing/_SUCCESS", 0),
+    ]:
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(b"x" * size)
+    got = sorted((r.object_path, r.size_bytes) for r in listing.list_objects(spark, root).collect())
+    assert got == [
+        ("landing/_SUCCESS", 0),
+        ("landing/archive/yellow_tripdata_2021-05.parquet", 2),
+        ("landing/yellow_tripdata_2022-03 (1).parquet", 3),
+        ("landing/yellow_tripdata_2024-01.parquet", 5),
+    ]
+    landed = sorted(r.file_name for r in listing.landed_files(listing.list_objects(spark, root)).collect())
+    assert landed == ["yellow_tripdata_2022-03 (1).parquet", "yellow_tripdata_2024-01.parquet"]
