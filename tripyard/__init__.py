@@ -14,6 +14,7 @@ Layout:
 * ``warehouse``   jobs that write tables: incremental load, clean rebuild, refresh
 * ``streaming``   Structured Streaming variants of the load and the daily views
 * ``jobs``        one callable per named job taking ``(spark, tables_dir)``
+* ``__main__``    command line: refresh, view export, streaming load
 """
 
 __version__ = "0.1.0"

@@ -1,0 +1 @@
+"""Column expressions: calendar parts of the pickup time, code labels, exact measures, file names."""

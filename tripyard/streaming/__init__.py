@@ -1,0 +1 @@
+"""Structured Streaming: the landing load and daily views kept current as trips arrive."""
