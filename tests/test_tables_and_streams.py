@@ -82,3 +82,29 @@ def test_streamed_daily_views_equal_batch_views(spark, root):
     streamed = aggregates.read_latest(spark, out)
     batch = revenue.total_fare_revenue_over_time(quality_filter(raw.read()))
     assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
+
+
+def test_ledger_fed_demand_store_counts_each_file_once(spark, root):
+    raw = RawTripTable(spark, os.path.join(root, "raw"))
+    store_root = os.path.join(root, "daily")
+    checkpoint = os.path.join(root, "chk-store")
+    parts = [_trips(spark, m, 20, f"yellow_tripdata_2023-{m:02d}.parquet", late_month=m - 1 or None) for m in (1, 2, 3)]
+
+    def load(part):
+        raw.write_files(part)
+        names = part.select(F.col("Source_data").alias("source_file")).distinct()
+        loaded_at = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("loaded_at")
+        raw.record_loaded(names.select("source_file", loaded_at, F.lit(20).cast("bigint").alias("rows")))
+
+    load(parts[0])
+    aggregates.start_demand_store_refresh(spark, raw.root, store_root, checkpoint).awaitTermination()
+    # A stopped load of the next file wrote its partition but no ledger row yet.
+    raw.write_files(parts[1])
+    aggregates.start_demand_store_refresh(spark, raw.root, store_root, checkpoint).awaitTermination()
+    # The rerun rewrites that partition and records it; a third file follows.
+    load(parts[1])
+    load(parts[2])
+    aggregates.start_demand_store_refresh(spark, raw.root, store_root, checkpoint).awaitTermination()
+    got = spark_rows(DemandStore(spark, store_root).daily_demand())
+    expected = spark_rows(demand.demand_over_time(quality_filter(raw.read())))
+    assert_same_rows(got, expected)
