@@ -30,6 +30,8 @@ from tripyard.warehouse.tables import LEDGER_SCHEMA, RawTripTable
 
 # Published result versions kept per running query.
 KEEP_VERSIONS = 2
+# Partitions of the aggregation state; its size is bounded by days and zones.
+STATE_PARTITIONS = 8
 
 
 def trip_row_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -87,11 +89,17 @@ def start_complete_output(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode, publishing each batch as a table version.
 
     Versions this query wrote earlier in the same run are removed once two newer
     ones are committed, so a long-running stream keeps a bounded history.
+
+    The state holds one row per group (bounded by the calendar and the zones),
+    so it is kept in ``state_partitions`` partitions. Spark fixes that number
+    when a query first starts and records it in the checkpoint; the session
+    setting is applied only while the query starts.
     """
     written: list[str] = []
 
@@ -111,7 +119,13 @@ def start_complete_output(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    spark = aggregated.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_latest(spark: SparkSession, output: str) -> DataFrame | None:
