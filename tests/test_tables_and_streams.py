@@ -108,3 +108,33 @@ def test_ledger_fed_demand_store_counts_each_file_once(spark, root):
     got = spark_rows(DemandStore(spark, store_root).daily_demand())
     expected = spark_rows(demand.demand_over_time(quality_filter(raw.read())))
     assert_same_rows(got, expected)
+
+
+def test_ledger_fed_revenue_and_zone_hour_stores(spark, root):
+    from tripyard.operators.zones import zone_dimension
+    from tripyard.warehouse.demand_store import daily_revenue_store, zone_hour_store
+
+    raw = RawTripTable(spark, os.path.join(root, "raw"))
+    # Zone names made up for the test; ID 102 shares a name with 101, 200 is unknown.
+    zones = zone_dimension(
+        spark.createDataFrame(
+            [(100, "North", "Alpha"), (101, "North", "Beta"), (102, "North", "Beta")],
+            "LocationID bigint, Borough string, Zone string",
+        )
+    )
+    revenue_store = daily_revenue_store(spark, os.path.join(root, "revenue"))
+    zone_store = zone_hour_store(spark, os.path.join(root, "zones"), zones)
+    parts = [_trips(spark, m, 24, f"yellow_tripdata_2023-{m:02d}.parquet", late_month=m - 1 or None) for m in (1, 2, 3)]
+    loaded_at = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("loaded_at")
+    for i, part in enumerate(parts):
+        raw.write_files(part)
+        names = part.select(F.col("Source_data").alias("source_file")).distinct()
+        raw.record_loaded(names.select("source_file", loaded_at, F.lit(24).cast("bigint").alias("rows")))
+        for store, name in [(revenue_store, "rev"), (zone_store, "zh")]:
+            aggregates.start_store_refresh(spark, raw.root, store, os.path.join(root, f"chk-{name}")).awaitTermination()
+        if i == 1:
+            # A replayed micro-batch folds the same file again.
+            revenue_store.refresh(raw.read(["yellow_tripdata_2023-02.parquet"]))
+    trips = quality_filter(raw.read())
+    assert_same_rows(spark_rows(revenue_store.view()), spark_rows(revenue.total_fare_revenue_over_time(trips)))
+    assert_same_rows(spark_rows(zone_store.view()), spark_rows(demand.peak_hours_by_zone(trips, zones)))

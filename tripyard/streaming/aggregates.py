@@ -25,7 +25,7 @@ from tripyard.operators.zones import Zones, with_pickup_zone
 from tripyard.schema import CANONICAL_SCHEMA
 from tripyard.sources import filesystem as fsys
 from tripyard.streaming.ingest import MAX_FILE_AGE
-from tripyard.warehouse.demand_store import DemandStore
+from tripyard.warehouse.demand_store import DemandStore, FileContributionStore
 from tripyard.warehouse.tables import LEDGER_SCHEMA, RawTripTable
 
 # Published result versions kept per running query.
@@ -137,24 +137,23 @@ def read_latest(spark: SparkSession, output: str) -> DataFrame | None:
     return spark.read.parquet(f"{output}/{versions[-1]}")
 
 
-def start_demand_store_refresh(
+def start_store_refresh(
     spark: SparkSession,
     raw_root: str,
-    store_root: str,
+    store: FileContributionStore,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the stored daily demand current from the raw table's load ledger.
+    """Keep a per-file contribution store current from the raw table's load ledger.
 
     The stream reads ledger rows, which the load writes only after a file's
     partition is committed, so every file is read complete. Each micro-batch
-    folds the newly recorded files into the demand store, which replaces a
-    file's contribution rather than adding to it: a replayed micro-batch, or
-    a load rerun after a stop, never counts a file twice.
+    folds the newly recorded files into the store, which replaces a file's
+    contribution rather than adding to it: a replayed micro-batch, or a load
+    rerun after a stop, never counts a file twice.
     """
     raw = RawTripTable(spark, raw_root)
-    store = DemandStore(spark, store_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         # One row per newly recorded file: file names only.
@@ -162,12 +161,23 @@ def start_demand_store_refresh(
         if names:
             store.refresh(raw.read(names))
 
-    ledger = (
-        spark.readStream.schema(LEDGER_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(raw.ledger_path)
-    )
+    ledger = spark.readStream.schema(LEDGER_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(raw.ledger_path)
     writer = ledger.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
+
+
+def start_demand_store_refresh(
+    spark: SparkSession,
+    raw_root: str,
+    store_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep the stored daily demand current from the load ledger (see ``start_store_refresh``)."""
+    store = DemandStore(spark, store_root)
+    return start_store_refresh(spark, raw_root, store, checkpoint, available_now, processing_time)

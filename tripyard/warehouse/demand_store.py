@@ -1,88 +1,84 @@
-"""Stored daily demand, refreshed from newly loaded files only.
+"""Stored views refreshed from newly loaded files only, keeping each file's contribution.
 
-The store keeps, per pickup date partition, the clean trip count of each
-(trip_date, year, month, week, weekday) group *per source file*. Keeping the
-file in the row makes a refresh idempotent: refreshing a set of new files
-rewrites only the date partitions those files touch, replacing any earlier
-contribution of the same files, so a rerun after a stop never double counts.
-Late rows (pickups in an earlier month than their file) simply touch older
-date partitions. The daily demand view is the sum over files, a small
-aggregate over the store.
+A store keeps, per partition (a pickup date, or a pickup hour), the partial
+aggregates of a view's groups *per source file*. Keeping the file in the row
+makes a refresh idempotent: refreshing a set of files rewrites only the
+partitions those files touch, replacing any earlier contribution of the same
+files, so a rerun after a stop never double counts. Late rows (pickups in an
+earlier month than their file) simply touch older partitions. The view is the
+sum over files, a small aggregate over the store. Every measure kept is
+decomposable: trip counts and exact sums in cents.
 
 Layout::
 
-    <root>/trip_date=<date>/part-*.parquet   year, month, week, weekday, Source_data, trips
+    <root>/<partition>=<value>/part-*.parquet   group keys, Source_data, partial measures
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions import calendar as cal
+from tripyard.functions.measures import units
 from tripyard.operators.ordering import chronological
 from tripyard.operators.quality import quality_filter
+from tripyard.operators.zones import Zones, with_pickup_zone
 from tripyard.schema import SOURCE_COLUMN
 from tripyard.sources import filesystem as fsys
 
-STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.LongType(), True),
-        T.StructField("month", T.LongType(), True),
-        T.StructField("week", T.LongType(), True),
-        T.StructField("weekday", T.LongType(), True),
-        T.StructField(SOURCE_COLUMN, T.StringType(), True),
-        T.StructField("trips", T.LongType(), True),
-        T.StructField("trip_date", T.DateType(), True),
-    ]
-)
-
 GROUP_KEYS = ["trip_date", "year", "month", "week", "weekday"]
-
-
-def contributions(raw_rows: DataFrame) -> DataFrame:
-    """Clean trip counts per daily group and source file."""
-    return (
-        quality_filter(raw_rows)
-        .groupBy(
-            cal.trip_date().alias("trip_date"),
-            cal.year().alias("year"),
-            cal.month().alias("month"),
-            cal.sunday_week().alias("week"),
-            cal.weekday_number().alias("weekday"),
-            F.col(SOURCE_COLUMN),
-        )
-        .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
-    )
-
-
-class DemandStore:
-    def __init__(self, spark: SparkSession, root: str):
+REVENUE_MEASURES = [
+    ("total_revenue", "total_amount"),
+    ("fare_revenue", "fare_amount"),
+    ("tip_revenue", "tip_amount"),
+    ("tolls_revenue", "tolls_amount"),
+    ("congestion_revenue", "congestion_surcharge"),
+]
+
+
+class FileContributionStore:
+    """Per-file partial aggregates of one view, partitioned by ``partition``.
+
+    ``contributions`` turns raw trip rows into rows of ``schema`` (group keys,
+    ``Source_data``, partial measures, the partition column last); ``finish``
+    turns the stored rows into the view.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        partition: str,
+        contributions: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition = partition
+        self._contributions = contributions
+        self._finish = finish
 
     def _exists(self) -> bool:
-        return any(e.is_dir and e.name.startswith("trip_date=") for e in fsys.list_dir(self.spark, self.root))
+        prefix = self.partition + "="
+        return any(e.is_dir and e.name.startswith(prefix) for e in fsys.list_dir(self.spark, self.root))
 
     def rows(self) -> DataFrame:
         if not self._exists():
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.schema(STORE_SCHEMA).option("basePath", self.root).parquet(self.root)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
 
     def files(self) -> DataFrame:
         """Source files already counted, as column ``source_file``."""
         return self.rows().select(F.col(SOURCE_COLUMN).alias("source_file")).distinct()
 
-    def daily_demand(self) -> DataFrame:
-        """The daily demand view: one row per group, summed over files, ordered by date."""
-        daily = (
-            self.rows()
-            .groupBy(*GROUP_KEYS)
-            .agg(F.sum("trips").cast("bigint").alias("total_trips"))
-            .select(*GROUP_KEYS, "total_trips")
-        )
-        return chronological(daily, "trip_date")
+    def view(self) -> DataFrame:
+        return self._finish(self.rows())
 
     def refresh_from(self, raw) -> int:
         """Fold in the raw table's files not counted yet (a RawTripTable)."""
@@ -92,33 +88,131 @@ class DemandStore:
         return self.refresh(raw.read(new))
 
     def refresh(self, new_rows: DataFrame) -> int:
-        """Fold the raw rows of new files into the store; returns partitions rewritten.
+        """Fold raw rows of some files into the store; returns the partitions rewritten.
 
-        Only date partitions the new rows touch are read and rewritten. Earlier
-        rows of the same files in those partitions are replaced, not added to.
+        Only partitions the new rows touch are read and rewritten. Earlier rows
+        of the same files in those partitions are replaced, not added to.
         """
-        new = contributions(new_rows).cache()
+        new = self._contributions(new_rows).select(*[f.name for f in self.schema.fields]).cache()
         try:
-            # Touched dates are bounded by the calendar, not by the data volume.
-            dates = [r.trip_date for r in new.select("trip_date").distinct().collect()]
-            if not dates:
+            # Touched partitions are bounded by the calendar (or the clock), not by the data.
+            values = [r[0] for r in new.select(self.partition).distinct().collect()]
+            if not values:
                 return 0
-            known = [d for d in dates if d is not None]
-            touched = F.col("trip_date").isin(known) if known else F.lit(False)
-            if None in dates:
-                touched = touched | F.col("trip_date").isNull()
+            known = [v for v in values if v is not None]
+            touched = F.col(self.partition).isin(known) if known else F.lit(False)
+            if None in values:
+                touched = touched | F.col(self.partition).isNull()
             new_files = [r[0] for r in new.select(SOURCE_COLUMN).distinct().collect()]
             old = self.rows().where(touched)
             old_kept = old.where(~F.coalesce(F.col(SOURCE_COLUMN).isin(new_files), F.lit(False)))
-            merged = old_kept.unionByName(new.select(*[f.name for f in STORE_SCHEMA.fields]))
+            merged = old_kept.unionByName(new)
             # Cut the lineage to the partitions about to be overwritten.
             staged = merged.checkpoint(eager=True)
             (
                 staged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("trip_date")
+                .partitionBy(self.partition)
                 .parquet(self.root)
             )
-            return len(dates)
+            return len(values)
         finally:
             new.unpersist()
+
+
+def _daily_key_columns():
+    return [
+        cal.trip_date().alias("trip_date"),
+        cal.year().alias("year"),
+        cal.month().alias("month"),
+        cal.sunday_week().alias("week"),
+        cal.weekday_number().alias("weekday"),
+    ]
+
+
+_DAILY_FIELDS = [
+    T.StructField("year", T.LongType(), True),
+    T.StructField("month", T.LongType(), True),
+    T.StructField("week", T.LongType(), True),
+    T.StructField("weekday", T.LongType(), True),
+    T.StructField(SOURCE_COLUMN, T.StringType(), True),
+]
+
+STORE_SCHEMA = T.StructType(
+    _DAILY_FIELDS + [T.StructField("trips", T.LongType(), True), T.StructField("trip_date", T.DateType(), True)]
+)
+
+REVENUE_SCHEMA = T.StructType(
+    _DAILY_FIELDS
+    + [T.StructField(f"{name}_cents", T.LongType(), True) for name, _ in REVENUE_MEASURES]
+    + [T.StructField("trip_date", T.DateType(), True)]
+)
+
+ZONE_HOUR_SCHEMA = T.StructType(
+    [
+        T.StructField("Borough", T.StringType(), True),
+        T.StructField("Zone", T.StringType(), True),
+        T.StructField(SOURCE_COLUMN, T.StringType(), True),
+        T.StructField("trips", T.LongType(), True),
+        T.StructField("pickup_hour", T.LongType(), True),
+    ]
+)
+
+
+def contributions(raw_rows: DataFrame) -> DataFrame:
+    """Clean trip counts per daily group and source file."""
+    return (
+        quality_filter(raw_rows)
+        .groupBy(*_daily_key_columns(), F.col(SOURCE_COLUMN))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+    )
+
+
+def _daily_demand(rows: DataFrame) -> DataFrame:
+    daily = rows.groupBy(*GROUP_KEYS).agg(F.sum("trips").cast("bigint").alias("total_trips"))
+    return chronological(daily.select(*GROUP_KEYS, "total_trips"), "trip_date")
+
+
+def _revenue_contributions(raw_rows: DataFrame) -> DataFrame:
+    return (
+        quality_filter(raw_rows)
+        .groupBy(*_daily_key_columns(), F.col(SOURCE_COLUMN))
+        .agg(*[F.sum(units(col)).alias(f"{name}_cents") for name, col in REVENUE_MEASURES])
+    )
+
+
+def _daily_revenue(rows: DataFrame) -> DataFrame:
+    sums = [(F.sum(f"{name}_cents").cast("double") / F.lit(100.0)).alias(name) for name, _ in REVENUE_MEASURES]
+    return rows.groupBy(*GROUP_KEYS).agg(*sums)
+
+
+class DemandStore(FileContributionStore):
+    """Daily clean trip counts per (trip_date, year, month, week, weekday)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, STORE_SCHEMA, "trip_date", contributions, _daily_demand)
+
+    def daily_demand(self) -> DataFrame:
+        """The daily demand view: one row per group, summed over files, ordered by date."""
+        return self.view()
+
+
+def daily_revenue_store(spark: SparkSession, root: str) -> FileContributionStore:
+    """Daily total, fare, tip, toll and congestion revenue, exact in cents."""
+    return FileContributionStore(spark, root, REVENUE_SCHEMA, "trip_date", _revenue_contributions, _daily_revenue)
+
+
+def zone_hour_store(spark: SparkSession, root: str, zones: Zones) -> FileContributionStore:
+    """Trips per pickup hour and pickup zone names."""
+
+    def contrib(raw_rows: DataFrame) -> DataFrame:
+        return (
+            with_pickup_zone(quality_filter(raw_rows), zones)
+            .groupBy(cal.hour().alias("pickup_hour"), "Borough", "Zone", F.col(SOURCE_COLUMN))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+        )
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pickup_hour", "Borough", "Zone").agg(F.sum("trips").cast("bigint").alias("total_trips"))
+
+    return FileContributionStore(spark, root, ZONE_HOUR_SCHEMA, "pickup_hour", contrib, finish)
