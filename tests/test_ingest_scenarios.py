@@ -225,3 +225,8 @@ def test_command_line_refresh_and_views(spark, folders):
     demand = spark.read.parquet(f"{out}/demand_over_time")
     assert demand.groupBy().sum("total_trips").first()[0] == 6
     assert spark.read.parquet(f"{out}/trip_volume_by_borough").groupBy().sum("total_trips").first()[0] == 6
+    main(["stream-stores", root, zones_path, os.path.join(os.path.dirname(root), "store-checkpoints")])
+    from tripyard.warehouse.demand_store import DemandStore
+
+    stored = DemandStore(spark, os.path.join(root, "stores", "daily_demand")).daily_demand()
+    assert stored.groupBy().sum("total_trips").first()[0] == 6

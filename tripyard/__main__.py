@@ -8,6 +8,9 @@ Commands:
   table and write each as Parquet under OUTPUT/<view name>.
 * ``stream-load LANDING WAREHOUSE CHECKPOINT [--poll SECONDS]``: run the
   streaming load; without --poll it drains what has landed and stops.
+* ``stream-stores WAREHOUSE ZONES CHECKPOINT [--poll SECONDS]``: keep the
+  per-file daily demand, daily revenue and zone-hour stores (under
+  WAREHOUSE/stores) current from the load ledger.
 """
 
 from __future__ import annotations
@@ -18,7 +21,9 @@ from pyspark.sql import SparkSession
 
 from tripyard.operators.zones import zone_dimension
 from tripyard.plans.views import view_frames
+from tripyard.streaming.aggregates import start_store_refresh
 from tripyard.streaming.ingest import start_landing_load
+from tripyard.warehouse.demand_store import DemandStore, daily_revenue_store, zone_hour_store
 from tripyard.warehouse.refresh import Warehouse, refresh
 
 
@@ -38,6 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("warehouse")
     s.add_argument("checkpoint")
     s.add_argument("--poll", type=int, default=None)
+    st = sub.add_parser("stream-stores")
+    st.add_argument("warehouse")
+    st.add_argument("zones")
+    st.add_argument("checkpoint")
+    st.add_argument("--poll", type=int, default=None)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tripyard-{args.command}").getOrCreate()
@@ -62,6 +72,28 @@ def main(argv: list[str] | None = None) -> None:
                 available_now=False,
                 processing_time=f"{args.poll} seconds",
             ).awaitTermination()
+    elif args.command == "stream-stores":
+        wh = Warehouse(spark, args.warehouse)
+        zones = zone_dimension(spark.read.parquet(args.zones))
+        base = f"{wh.root}/stores"
+        stores = {
+            "daily_demand": DemandStore(spark, f"{base}/daily_demand"),
+            "daily_revenue": daily_revenue_store(spark, f"{base}/daily_revenue"),
+            "zone_hours": zone_hour_store(spark, f"{base}/zone_hours", zones),
+        }
+        queries = [
+            start_store_refresh(
+                spark,
+                wh.raw.root,
+                store,
+                f"{args.checkpoint.rstrip('/')}/{name}",
+                available_now=args.poll is None,
+                processing_time=None if args.poll is None else f"{args.poll} seconds",
+            )
+            for name, store in stores.items()
+        ]
+        for q in queries:
+            q.awaitTermination()
 
 
 if __name__ == "__main__":
