@@ -230,3 +230,20 @@ def test_command_line_refresh_and_views(spark, folders):
 
     stored = DemandStore(spark, os.path.join(root, "stores", "daily_demand")).daily_demand()
     assert stored.groupBy().sum("total_trips").first()[0] == 6
+
+
+def test_dataset_folder_landed_under_a_parquet_name(spark, folders):
+    landing, root = folders
+    # A month delivered as a folder of part files rather than one file.
+    rows = pa.table(_rows(6, 5))
+    os.makedirs(f"{landing}/yellow_tripdata_2023-05.parquet")
+    pq.write_table(rows.slice(0, 4), f"{landing}/yellow_tripdata_2023-05.parquet/part-0.parquet")
+    pq.write_table(rows.slice(4, 2), f"{landing}/yellow_tripdata_2023-05.parquet/part-1.parquet")
+    write_v1(f"{landing}/yellow_tripdata_2023-06 (2).parquet", 3, 6)
+    wh = Warehouse(spark, root)
+    report = {r.file_name: (r.status, r.row_count) for r in load_incremental(spark, landing, wh.raw.root).collect()}
+    assert report == {
+        "yellow_tripdata_2023-05.parquet": ("loaded", 6),
+        "yellow_tripdata_2023-06 (2).parquet": ("loaded", 3),
+    }
+    assert raw_counts(spark, wh) == {"yellow_tripdata_2023-05.parquet": 6, "yellow_tripdata_2023-06 (2).parquet": 3}
