@@ -138,3 +138,14 @@ def test_ledger_fed_revenue_and_zone_hour_stores(spark, root):
     trips = quality_filter(raw.read())
     assert_same_rows(spark_rows(revenue_store.view()), spark_rows(revenue.total_fare_revenue_over_time(trips)))
     assert_same_rows(spark_rows(zone_store.view()), spark_rows(demand.peak_hours_by_zone(trips, zones)))
+
+
+def test_readers_keep_the_snapshot_they_opened(spark, root):
+    clean = SnapshotTable(spark, os.path.join(root, "clean-readers"))
+    first = _trips(spark, 4, 6, "f4.parquet")
+    second = _trips(spark, 5, 9, "f5.parquet")
+    clean.replace(first, first.select(F.col("Source_data").alias("source_file")).distinct())
+    opened = clean.read()
+    clean.replace(second, second.select(F.col("Source_data").alias("source_file")).distinct())
+    assert opened.count() == 6
+    assert clean.read().count() == 9
