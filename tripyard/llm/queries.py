@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tripyard.llm import mixture, packing, privacy, simhash, toxicity
+from tripyard.llm import mixture, packing, privacy, quality_model, quality_rules, simhash, toxicity
 from tripyard.llm.tables import hash_bucket, labelled_texts
 
 #: Labelled documents a classifier learns from, at most.
 TRAINING_DOCUMENTS = 20_000
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_BITS = 2
 TOKENIZER = "byte_bpe_50k.json"
@@ -27,6 +28,21 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's measures and whether it passes the quality rules."""
+    return quality_rules.judged(table(spark, tables_dir, "documents")).select("doc_id", "_rules.*").drop("kept_text")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of good quality, learnt outside the held-out fifth."""
+    documents = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").where(hash_bucket("doc_id", 5) != 0)
+    model = quality_model.learn(labelled_texts(documents, labels, "quality", TRAINING_DOCUMENTS))
+    return documents.select(
+        "doc_id", (hash_bucket("doc_id", 5) == 0).alias("held_out"), quality_model.quality(model, F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model learnt from the labels outside the held-out third."""
     labels = table(spark, tables_dir, "labels").where(hash_bucket("doc_id", 3) != 1)

@@ -42,7 +42,7 @@ STANDARD_ERRORS = 1.64
 MIN_OCCURRENCES = 3
 MIN_WEIGHT = 2.5
 #: Words remembered per task before the cache starts afresh.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 50_000
 
 
 @dataclass(frozen=True)
