@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tripyard.llm import mixture, packing, privacy, quality_model, quality_rules, simhash, toxicity
+from tripyard.llm import (
+    languages,
+    mixture,
+    packing,
+    privacy,
+    quality_model,
+    quality_rules,
+    simhash,
+    text_hashes,
+    toxicity,
+    url_templates,
+)
 from tripyard.llm.tables import hash_bucket, labelled_texts
 
 #: Labelled documents a classifier learns from, at most.
@@ -22,6 +33,14 @@ SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_BITS = 2
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+#: Which hosts and paths to take or leave, whatever their templates say.
+URL_RULES = (
+    url_templates.Rule(True, "org"),
+    url_templates.Rule(False, "example.org", "/es/"),
+    url_templates.Rule(False, "example.org", "/en/1"),
+    url_templates.Rule(True, "com", "/fr/"),
+    url_templates.Rule(False, "com", "/de/"),
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -105,3 +124,44 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take or leave each page by its URL, with the rule or template that says so."""
+    return url_templates.judged(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "_url.*")
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint against those of a half-edited copy and of the next document."""
+    return text_hashes.edited_copies(table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited_text"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        "shared_start",
+    )
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page and document; a document's source stands for its host.
+
+    Letter sequences are learnt from documents of known language.
+    """
+    documents, pages = table(spark, tables_dir, "documents"), table(spark, tables_dir, "pages")
+    known, letters = languages.language_tables(labelled_texts(documents, documents, "lang", TRAINING_DOCUMENTS))
+    html = F.coalesce("html", F.lit(""))
+    texts = pages.select(
+        F.lit(None).cast("long").alias("doc_id"),
+        "page_id",
+        languages.page_text(html).alias("text"),
+        url_templates.host_of(F.col("url")).alias("host"),
+        languages.declared_language(html).alias("declared"),
+    ).unionByName(
+        documents.select(
+            "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("source").alias("host"), F.lit(None).cast("string").alias("declared")
+        )
+    )
+    return languages.identified(texts, known, letters)

@@ -51,7 +51,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: i
     """
     drawn = (
         labels.where(F.col(label).isNotNull())
-        .select("doc_id", F.col(label).cast("int").alias("label"))
+        .select("doc_id", F.col(label).alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
