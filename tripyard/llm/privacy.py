@@ -166,26 +166,29 @@ def revealing_words(
 ) -> DataFrame:
     """(doc_id, text_key, terms): the words of each document that give a protected value away."""
     near = saved(_surrounding_words(found), "privacy-words")
-    together = (
-        near.groupBy("entity", "word", "doc_id", "text_key").agg(F.lit(1).alias("one"))
-        .groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_documents)
-    )
-    together = saved(together, "privacy-pairs")
+    by_document = near.select("entity", "word", "doc_id", "text_key").distinct()
+    together = by_document.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_documents)
+    near_any = near.select("word", "doc_id", "text_key").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
     values = (
         found.select(F.explode(F.array_distinct(F.transform("found", lambda m: F.concat_ws(":", m["kind"], F.lower(m["value"]))))).alias("entity"))
         .groupBy("entity").agg(F.count("*").alias("with_value"))
     )
+    total = F.lit(found.count())
+    information = F.log(total / F.col("with_value"))
+    disclosure = F.log(total * F.col("together") / (F.col("with_value") * F.col("with_word"))) / information
+    # A word is in at least the documents that have it near some value, which bounds what it can
+    # disclose. Common words fall short already, so only the others are counted in all texts.
+    possible = saved(
+        together.join(values, "entity").join(near_any, "word").where((information > 0) & (disclosure >= generalise_from)).drop("with_word"),
+        "privacy-pairs",
+    )
     words = (
         documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), F.lit(0)))).alias("word"))
-        .join(together.select("word").distinct(), "word", "left_semi")
+        .join(possible.select("word").distinct(), "word", "left_semi")
         .groupBy("word").agg(F.count("*").alias("with_word"))
     )
-    total = F.lit(found.count())
-    information = F.log(total / F.col("with_value"))
-    disclosure = F.log(total * F.col("together") / (F.col("with_value") * F.col("with_word"))) / information
     revealing = (
-        together.join(values, "entity").join(words, "word")
-        .where(information > 0)
+        possible.join(words, "word")
         .select("entity", "word", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= generalise_from)
     )
