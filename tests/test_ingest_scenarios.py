@@ -17,10 +17,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripyard.schema import CANONICAL_COLUMNS, TRIP_COLUMNS
-from tripyard.streaming.ingest import start_landing_load
+from tripyard.streaming.ingest import load_report, start_landing_load
 from tripyard.warehouse.clean import incremental_clean, rebuild_clean_from
-from tripyard.warehouse.ingest import load_incremental, validate_pending
+from tripyard.warehouse.ingest import list_landed, load_incremental, read_landed_files, validate_pending
 from tripyard.warehouse.refresh import Warehouse, refresh
+from tripyard.warehouse.tables import RawTripTable
 
 
 def _rows(n: int, month: int, seed: int = 0):
@@ -247,3 +248,51 @@ def test_dataset_folder_landed_under_a_parquet_name(spark, folders):
         "yellow_tripdata_2023-06 (2).parquet": ("loaded", 3),
     }
     assert raw_counts(spark, wh) == {"yellow_tripdata_2023-05.parquet": 6, "yellow_tripdata_2023-06 (2).parquet": 3}
+
+
+def test_half_written_file_is_never_read(spark, folders):
+    landing, root = folders
+    write_v1(f"{landing}/yellow_tripdata_2023-01.parquet", 5, 1)
+    write_v1(f"{landing}/yellow_tripdata_2023-02.parquet", 6, 2)
+    wh = Warehouse(spark, root)
+    # A load stopped after three rows of one file, whose landed object was then cut off.
+    cut = [f for f in list_landed(spark, landing) if "2023-02" in f.name]
+    wh.raw.write_files(read_landed_files(spark, cut).limit(3))
+    open(f"{landing}/yellow_tripdata_2023-02.parquet", "w").close()
+    report, clean = refresh(spark, landing, root)
+    assert {r.file_name: r.status for r in report.collect()} == {
+        "yellow_tripdata_2023-01.parquet": "loaded",
+        "yellow_tripdata_2023-02.parquet": "failed",
+    }
+    assert raw_counts(spark, wh) == {"yellow_tripdata_2023-01.parquet": 5}
+    assert clean.where("Source_data like '%2023-02%'").count() == 0
+
+
+def test_names_with_pattern_characters_load(spark, folders):
+    landing, root = folders
+    names = ["trips [1].parquet", "trips {a,b}.parquet", "trips *.parquet", "trips ?.parquet"]
+    for i, name in enumerate(names):
+        write_v1(f"{landing}/{name}", i + 1, 1)
+    load_incremental(spark, landing, Warehouse(spark, root).raw.root)
+    assert raw_counts(spark, Warehouse(spark, root)) == {name: i + 1 for i, name in enumerate(names)}
+
+
+def test_streaming_load_replays_files_whose_write_failed(spark, folders, monkeypatch):
+    landing, root = folders
+    write_v1(f"{landing}/yellow_tripdata_2023-01.parquet", 4, 1)
+    write_v1(f"{landing}/yellow_tripdata_2023-02.parquet", 5, 2)
+    with open(f"{landing}/yellow_tripdata_2023-03.parquet", "w") as file:
+        file.write("not a table; made up for the test")
+    wh, checkpoint = Warehouse(spark, root), os.path.join(os.path.dirname(root), "checkpoint")
+
+    def outage(self, rows):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as during:
+        during.setattr(RawTripTable, "write_files", outage)
+        with pytest.raises(Exception):
+            start_landing_load(spark, landing, wh.raw.root, checkpoint).awaitTermination()
+    start_landing_load(spark, landing, wh.raw.root, checkpoint).awaitTermination()
+    assert raw_counts(spark, wh) == {"yellow_tripdata_2023-01.parquet": 4, "yellow_tripdata_2023-02.parquet": 5}
+    report = {r.file_name: r.status for r in load_report(spark, wh.raw.root).collect()}
+    assert report["yellow_tripdata_2023-03.parquet"] == "failed" and report["yellow_tripdata_2023-01.parquet"] == "loaded"

@@ -18,6 +18,8 @@ from tripyard.operators.quality import quality_filter
 from tripyard.plans import demand, revenue
 from tripyard.schema import CANONICAL_SCHEMA
 from tripyard.streaming import aggregates
+from tripyard.functions.measures import exact_mean, exact_sum
+from tripyard.warehouse import demand_store
 from tripyard.warehouse.demand_store import DemandStore
 from tripyard.warehouse.tables import RawTripTable, SnapshotTable
 
@@ -80,7 +82,8 @@ def test_streamed_daily_views_equal_batch_views(spark, root):
         )
         query.awaitTermination()
     streamed = aggregates.read_latest(spark, out)
-    batch = revenue.total_fare_revenue_over_time(quality_filter(raw.read()))
+    written = raw.read_written([f"yellow_tripdata_2023-{m:02d}.parquet" for m in (1, 2, 3)])
+    batch = revenue.total_fare_revenue_over_time(quality_filter(written))
     assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
 
 
@@ -149,3 +152,27 @@ def test_readers_keep_the_snapshot_they_opened(spark, root):
     clean.replace(second, second.select(F.col("Source_data").alias("source_file")).distinct())
     assert opened.count() == 6
     assert clean.read().count() == 9
+
+
+def test_demand_store_completes_a_refresh_stopped_between_partitions(spark, root):
+    raw = RawTripTable(spark, os.path.join(root, "raw"))
+    rows = _trips(spark, 2, 60, "yellow_tripdata_2023-02.parquet", late_month=1)
+    raw.write_files(rows)
+    loaded_at = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("loaded_at")
+    name = F.lit("yellow_tripdata_2023-02.parquet").alias("source_file")
+    raw.record_loaded(spark.range(1).select(name, loaded_at, F.lit(60).cast("bigint").alias("rows")))
+    store = DemandStore(spark, os.path.join(root, "daily"))
+    # The stop: only some of the file's dates reached the store.
+    every = demand_store.contributions(raw.read())
+    some = every.where(F.dayofmonth("trip_date") % 2 == 0)
+    assert 0 < some.count() < every.count()
+    some.write.partitionBy("trip_date").parquet(store.root)
+    store.refresh_from(raw)
+    assert_same_rows(spark_rows(store.daily_demand()), spark_rows(demand.demand_over_time(quality_filter(raw.read()))))
+    assert store.refresh_from(raw) == 0
+
+
+def test_sums_and_means_count_amounts_finer_than_cents(spark):
+    rows = spark.createDataFrame([(0.004,), (0.004,), (0.007,)], "x double")
+    total, mean = rows.agg(exact_sum("x"), exact_mean("x")).first()
+    assert total == pytest.approx(0.015) and mean == pytest.approx(0.005)

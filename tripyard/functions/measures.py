@@ -1,15 +1,15 @@
 """Aggregate measures that are exact on the stored decimal values.
 
-Trip money and distances are stored as doubles that carry two decimals. Summing
+Trip money and distances are stored as doubles that carry a few decimals. Summing
 doubles makes the last digits depend on summation order, which differs with
-partitioning. These measures take each value to whole cents (a 64-bit
+partitioning. These measures take each value to whole millionths (a 64-bit
 integer), sum the integers exactly with plain long arithmetic inside the
 generated code, and only divide and round the per-group totals, as decimals,
 half away from zero. A result therefore never changes with the number of
 partitions or executors, and no per-row decimal arithmetic is needed.
 
-``MONEY_SCALE`` is the number of decimals the stored values carry; a value
-with more decimals is taken to the nearest unit of that scale.
+``MONEY_SCALE`` is the number of decimals kept; a value with more decimals is
+taken to the nearest unit of that scale.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MONEY_SCALE = 2
+#: Decimals that sums keep. Amounts hold two as a rule; finer ones still count in full.
+MONEY_SCALE = 6
 RATIO_SCALE = 12
 
 
@@ -27,7 +28,7 @@ def _c(x: Column | str) -> Column:
 
 
 def units(x: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """The stored value in whole units of 10^-scale (cents) as BIGINT; NaN and infinities give NULL."""
+    """The stored value in whole units of 10^-scale as BIGINT; NaN and infinities give NULL."""
     return F.rint(_c(x).cast("double") * F.lit(float(10**scale))).try_cast("bigint")
 
 

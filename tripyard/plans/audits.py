@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions import calendar as cal
 from tripyard.functions.files import file_month_text
-from tripyard.functions.measures import count_if, units
+from tripyard.functions.measures import MONEY_SCALE, count_if, units
 from tripyard.operators.quality import passes_quality
 from tripyard.operators.zones import Zones, known_zone
 from tripyard.schema import CANONICAL_COLUMNS, CHARGE_COLUMNS, SOURCE_COLUMN, TRIP_COLUMNS
@@ -227,7 +227,7 @@ def zone_dimension_audit(zones: DataFrame) -> DataFrame:
     return out
 
 
-def fare_component_mismatch(raw: DataFrame, tolerance_units: int = MISMATCH_TOLERANCE_CENTS) -> DataFrame:
+def fare_component_mismatch(raw: DataFrame, tolerance_cents: int = MISMATCH_TOLERANCE_CENTS) -> DataFrame:
     """Per source file, rows whose amount paid differs from the sum of its charges.
 
     A NULL charge counts as 0; a NULL or NaN total always mismatches. The
@@ -238,7 +238,7 @@ def fare_component_mismatch(raw: DataFrame, tolerance_units: int = MISMATCH_TOLE
         term = F.coalesce(units(c), F.lit(0).cast("bigint"))
         charges = term if charges is None else charges + term
     total = units("total_amount")
-    mismatch = total.isNull() | (F.abs(total - charges) > F.lit(tolerance_units))
+    mismatch = total.isNull() | (F.abs(total - charges) > F.lit(tolerance_cents * 10 ** (MONEY_SCALE - 2)))
     return raw.groupBy(SOURCE_COLUMN).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         count_if(mismatch).alias("mismatched"),

@@ -93,6 +93,11 @@ def delete_tree(spark: SparkSession, uri: str) -> None:
     fs.delete(path, True)
 
 
+def literal_path(path: str) -> str:
+    """``path`` with glob characters escaped, for readers that take patterns."""
+    return "".join(f"\\{c}" if c in "\\{}[]*?" else c for c in path)
+
+
 def mkdirs(spark: SparkSession, uri: str) -> None:
     fs, path = _fs(spark, uri)
     fs.mkdirs(path)

@@ -7,7 +7,7 @@ partitions those files touch, replacing any earlier contribution of the same
 files, so a rerun after a stop never double counts. Late rows (pickups in an
 earlier month than their file) simply touch older partitions. The view is the
 sum over files, a small aggregate over the store. Every measure kept is
-decomposable: trip counts and exact sums in cents.
+decomposable: trip counts and exact sums in small units.
 
 Layout::
 
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions import calendar as cal
-from tripyard.functions.measures import units
+from tripyard.functions.measures import units, units_sum
 from tripyard.operators.ordering import chronological
 from tripyard.operators.quality import quality_filter
 from tripyard.operators.zones import Zones, with_pickup_zone
 from tripyard.schema import SOURCE_COLUMN
 from tripyard.sources import filesystem as fsys
+from tripyard.warehouse.tables import SOURCES_SCHEMA
 
 GROUP_KEYS = ["trip_date", "year", "month", "week", "weekday"]
 REVENUE_MEASURES = [
@@ -40,6 +41,10 @@ REVENUE_MEASURES = [
 ]
 
 
+#: Folder listing the files a store has counted, beside its partitions.
+COUNTED = "_files"
+
+
 class FileContributionStore:
     """Per-file partial aggregates of one view, partitioned by ``partition``.
 
@@ -74,8 +79,18 @@ class FileContributionStore:
         return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
 
     def files(self) -> DataFrame:
-        """Source files already counted, as column ``source_file``."""
-        return self.rows().select(F.col(SOURCE_COLUMN).alias("source_file")).distinct()
+        """Source files counted in full, as column ``source_file``.
+
+        A refresh lists its files here after all its partitions are in place, so files of a
+        stopped refresh are counted again.
+        """
+        if not fsys.exists(self.spark, f"{self.root}/{COUNTED}"):
+            return self.spark.createDataFrame([], SOURCES_SCHEMA)
+        return self.spark.read.schema(SOURCES_SCHEMA).parquet(f"{self.root}/{COUNTED}").distinct()
+
+    def _record(self, files: list[str]) -> None:
+        names = self.spark.createDataFrame([(f,) for f in files], SOURCES_SCHEMA)
+        names.coalesce(1).write.mode("append").parquet(f"{self.root}/{COUNTED}")
 
     def view(self) -> DataFrame:
         return self._finish(self.rows())
@@ -85,7 +100,10 @@ class FileContributionStore:
         new = [r.source_file for r in raw.ledger().join(self.files(), "source_file", "left_anti").collect()]
         if not new:
             return 0
-        return self.refresh(raw.read(new))
+        touched = self.refresh(raw.read(new))
+        # Files without a clean trip leave no contribution and are listed here.
+        self._record(new)
+        return touched
 
     def refresh(self, new_rows: DataFrame) -> int:
         """Fold raw rows of some files into the store; returns the partitions rewritten.
@@ -115,6 +133,7 @@ class FileContributionStore:
                 .partitionBy(self.partition)
                 .parquet(self.root)
             )
+            self._record(new_files)
             return len(values)
         finally:
             new.unpersist()
@@ -144,7 +163,7 @@ STORE_SCHEMA = T.StructType(
 
 REVENUE_SCHEMA = T.StructType(
     _DAILY_FIELDS
-    + [T.StructField(f"{name}_cents", T.LongType(), True) for name, _ in REVENUE_MEASURES]
+    + [T.StructField(f"{name}_units", T.LongType(), True) for name, _ in REVENUE_MEASURES]
     + [T.StructField("trip_date", T.DateType(), True)]
 )
 
@@ -177,12 +196,12 @@ def _revenue_contributions(raw_rows: DataFrame) -> DataFrame:
     return (
         quality_filter(raw_rows)
         .groupBy(*_daily_key_columns(), F.col(SOURCE_COLUMN))
-        .agg(*[F.sum(units(col)).alias(f"{name}_cents") for name, col in REVENUE_MEASURES])
+        .agg(*[F.sum(units(col)).alias(f"{name}_units") for name, col in REVENUE_MEASURES])
     )
 
 
 def _daily_revenue(rows: DataFrame) -> DataFrame:
-    sums = [(F.sum(f"{name}_cents").cast("double") / F.lit(100.0)).alias(name) for name, _ in REVENUE_MEASURES]
+    sums = [units_sum(F.col(f"{name}_units")).alias(name) for name, _ in REVENUE_MEASURES]
     return rows.groupBy(*GROUP_KEYS).agg(*sums)
 
 
@@ -198,7 +217,7 @@ class DemandStore(FileContributionStore):
 
 
 def daily_revenue_store(spark: SparkSession, root: str) -> FileContributionStore:
-    """Daily total, fare, tip, toll and congestion revenue, exact in cents."""
+    """Daily total, fare, tip, toll and congestion revenue, exact."""
     return FileContributionStore(spark, root, REVENUE_SCHEMA, "trip_date", _revenue_contributions, _daily_revenue)
 
 

@@ -95,6 +95,16 @@ class RawTripTable:
         self.ledger_path = f"{self.root}/_ledger"
 
     def read(self, files: list[str] | None = None) -> DataFrame:
+        """Rows of loaded files, all of them or those in ``files``.
+
+        The ledger decides: a partition that a stopped load left behind is not read.
+        """
+        # One name per landed file.
+        loaded = [r.file_name for r in self.loaded_names().collect()]
+        return self.read_written([f for f in loaded if files is None or f in set(files)])
+
+    def read_written(self, files: list[str]) -> DataFrame:
+        """Rows written for ``files``, whether or not the ledger lists them yet."""
         return read_canonical(self.spark, self.root, files)
 
     def ledger(self) -> DataFrame:
