@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import saved, spread_join, whole_text
+from tripyard.llm.tables import carried, saved, spread_join, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 KNOTS = 64
@@ -114,8 +114,9 @@ def mixed(
     """``documents`` (doc_id, text, source, ...) repeated to the mixture's weights, with a ``_place``.
 
     ``_place`` holds turn (the pass over the source, from 0), block, draw (the order within the
-    block), tokens and weight (the source's share of the mixture). Every document occurs once or more. A NULL source is a source of its own, NULL and
-    empty texts count one token, and rows repeating a doc_id are placed alike. All columns stay as
+    block), tokens and weight (the source's share of the mixture). Every document occurs once or
+    more. A NULL source is a source of its own, NULL and empty texts count one token, and rows
+    repeating a doc_id and text are placed alike. All other columns stay as
     they are. No documents give no rows.
     """
     sizes = saved(source_sizes(documents), "mixture-sources")
@@ -149,4 +150,4 @@ def mixed(
         token_count(whole_text()).alias("tokens"),
         F.col("_plan.weight").alias("weight"),
     )
-    return rows.where(passed < 1).select(*(F.col(f"`{name}`") for name in documents.columns), place.alias("_place"))
+    return rows.where(passed < 1).select(*carried(documents, "_place"), place.alias("_place"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.privacy import let
-from tripyard.llm.tables import saved, spread_join, whole_text
+from tripyard.llm.tables import carried, saved, spread_join, whole_text
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -123,7 +123,7 @@ def judged(
     ``kept_text`` (the text without lines that over ``max_share`` of the source's documents, and
     at least ``min_documents``, hold) and ``kept``: false if ``base_failed`` or if under
     ``min_kept`` of the text is left. NULL texts count as empty and fail, a NULL source is a source of
-    its own, and repeated rows count as documents of their own. All columns stay as they are.
+    its own, and repeated rows count as documents of their own. All other columns stay as they are.
     """
     frequent = saved(frequent_lines(documents, max_share, min_documents), "frequent-lines").select(
         F.col("key").alias("_key"), F.col("frequent").alias("_frequent")
@@ -145,7 +145,7 @@ def judged(
         found = F.array_intersect(F.transform(lines, lambda line: line["hash"]), F.coalesce("_frequent", F.array().cast("array<long>")))
         return let(found, lambda hits: F.when(F.size(hits) == 0, lines).otherwise(F.filter(lines, lambda line: ~F.array_contains(hits, line["hash"]))))
 
-    return joined.select(*(F.col(f"`{name}`") for name in documents.columns), let(text_measures(whole_text()), verdict).alias("_rules"))
+    return joined.select(*carried(documents, "_rules"), let(text_measures(whole_text()), verdict).alias("_rules"))
 
 
 def cleaned(documents: DataFrame, **limits: float) -> DataFrame:

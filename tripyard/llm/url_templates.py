@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import saved, spread_join
+from tripyard.llm.tables import carried, saved, spread_join
 
 #: Segments below this depth count as one, so any path has a place in the tree.
 DEPTH = 4
@@ -106,7 +106,7 @@ def judged(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The longest rule that fits decides; of equally long ones, the first. Without a fitting rule
     the verdict is ``block`` if the template's smoothed purity is at least ``BLOCK_FROM``. NULL
     URLs and those without ``://`` have an empty host and path and are judged like any template.
-    Repeated rows count each. All columns stay as they are.
+    Repeated rows count each. All other columns stay as they are.
     """
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
     host, path = F.col("_host"), F.col("_path")
@@ -141,4 +141,4 @@ def judged(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         host.alias("host"), path.alias("path"), F.get(names, F.col("_rule")).alias("rule"),
         F.when(judged_block, "block").otherwise("allow").alias("verdict"), F.col("template"), F.col("purity"),
     )
-    return found.select(*(F.col(f"`{name}`") for name in urls.columns), result.alias("_url"))
+    return found.select(*carried(urls, "_url"), result.alias("_url"))
