@@ -9,6 +9,7 @@ time within a task, so it shuffles nothing and pads less than one sequence per g
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,7 +26,7 @@ LINEAR_COST = 1.0
 QUADRATIC_COST = 1 / 4096
 GROUP_TOKENS = 1 << 20
 #: Characters handed to the tokenizer at once.
-ENCODED_CHARS = 1 << 20
+ENCODED_CHARS = 1 << 17
 SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, np.ndarray, int]
@@ -96,6 +97,8 @@ def packed(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int
         definition = file.read()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Spark runs one task per core; threads of the tokenizer's own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _tokenizer(definition)
         group: list[tuple[int, np.ndarray]] = []
         size, sequence = 0, TaskContext.get().partitionId() << 32
