@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -139,6 +140,7 @@ def test_packing_places_every_token_once(spark, tmp_path, odd_texts):
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     tokenizer.save(str(tmp_path / "words.json"))
     rows = packing.packed(documents(spark, odd_texts), str(tmp_path / "words.json"), 1, capacity=64).collect()
+    rows = [Row(**{**row.asDict(), "ids": np.frombuffer(row.ids, "<u4").tolist()}) for row in rows]
     for doc_id, text in enumerate(odd_texts):
         pieces = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
         ids = [i for r in pieces for i in r.ids]

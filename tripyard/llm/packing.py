@@ -25,9 +25,10 @@ LINEAR_COST = 1.0
 #: Attention work per pair of tokens, relative to the work per token.
 QUADRATIC_COST = 1 / 4096
 GROUP_TOKENS = 1 << 20
+ID_BYTES = 4
 #: Characters handed to the tokenizer at once.
 ENCODED_CHARS = 1 << 17
-SCHEMA = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, np.ndarray, int]
 
@@ -57,14 +58,14 @@ def packed_group(documents: list[tuple[int, np.ndarray]], capacity: int, first:
     for doc_id, ids in documents:
         whole = len(ids) // capacity * capacity
         for start in range(0, whole, capacity):
-            rows.append((doc_id, start, ids[start : start + capacity], len(ids), first, 0))
+            rows.append((doc_id, start, ids[start : start + capacity].tobytes(), len(ids), first, 0))
             first += 1
         if whole < len(ids):
             rest.append((doc_id, whole, ids))
     used = 0
     for piece, start, length, sequence, offset in balanced([len(ids) - at for _, at, ids in rest], capacity):
         doc_id, at, ids = rest[piece]
-        rows.append((doc_id, at + start, ids[at + start : at + start + length], len(ids), first + sequence, offset))
+        rows.append((doc_id, at + start, ids[at + start : at + start + length].tobytes(), len(ids), first + sequence, offset))
         used = max(used, sequence + 1)
     return rows, first + used
 
@@ -82,13 +83,14 @@ def _encoded(texts: list[str], tokenizer: Tokenizer, end_id: int) -> Iterator[np
             chars += len(texts[upto])
             upto += 1
         for encoding in tokenizer.encode_batch_fast(texts[at:upto], add_special_tokens=False):
-            yield np.array([*encoding.ids, end_id], dtype=np.int32)
+            yield np.array([*encoding.ids, end_id], dtype="<u4")
         at = upto
 
 
 def packed(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
+    ``ids`` are little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
     Every document's ids end with ``end_id``, so a NULL or empty text is that one id. ``start``
     counts the document's ids before the piece. A sequence's pieces lie without gaps from offset
     0. Rows repeating a doc_id are packed as documents of their own. Other columns are ignored.

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tripyard.llm import (
     languages,
@@ -105,21 +101,14 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture.mixed(table(spark, tables_dir, "documents")).select("doc_id", "source", "_place.*")
 
 
-@F.pandas_udf(LongType())
-def ids_checksum(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """crc32 of token ids as little-endian 32-bit integers."""
-    for batch in ids:
-        yield batch.map(lambda piece: zlib.crc32(piece.astype("<u4").tobytes()))
-
-
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 2048: one row per piece."""
     pieces = packing.packed(table(spark, tables_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_OF_DOCUMENT)
     return pieces.select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("length"),
-        ids_checksum("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / packing.ID_BYTES).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
