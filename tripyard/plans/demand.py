@@ -169,18 +169,16 @@ def top_routes_by_month(trips: DataFrame, zones: Zones, top: int = 10) -> DataFr
 def monthly_demand_growth(trips: DataFrame) -> DataFrame:
     """Monthly trips against the same month one year earlier.
 
-    Trips without a pickup time are left out. The self-join runs on the monthly
-    aggregate (one row per month), never on trips.
+    Trips without a pickup time are left out. The trips are read once; the year
+    before is looked up in the monthly totals by a window over each calendar month.
     """
     monthly = (
         trips.where(F.col(cal.PICKUP).isNotNull())
         .groupBy(cal.year().alias("year"), cal.month().alias("month"))
         .agg(total_trips())
     )
-    prev = monthly.select(
-        (F.col("year") + 1).alias("year"), F.col("month"), F.col("total_trips").alias("prev_year_trips")
-    )
-    joined = monthly.join(prev, ["year", "month"], "left")
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    compared = monthly.withColumn("prev_year_trips", F.max("total_trips").over(year_before))
     growth = F.round(
         F.try_divide(
             F.lit(100) * (F.col("total_trips") - F.col("prev_year_trips")).cast("decimal(20,0)"),
@@ -188,7 +186,7 @@ def monthly_demand_growth(trips: DataFrame) -> DataFrame:
         ),
         2,
     ).cast("double")
-    return joined.select("year", "month", "total_trips", "prev_year_trips", growth.alias("growth_pct"))
+    return compared.select("year", "month", "total_trips", "prev_year_trips", growth.alias("growth_pct"))
 
 
 def zone_peak_hour(trips: DataFrame, zones: Zones) -> DataFrame:

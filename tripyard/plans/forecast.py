@@ -21,10 +21,12 @@ WEEKS = 8
 
 
 def daily_borough_trips(trips: DataFrame, zones: Zones) -> DataFrame:
+    """Trips per borough and day, saved by a checkpoint: later steps do not read the trips again."""
     return (
         with_pickup_zone(trips.where(F.col(cal.PICKUP).isNotNull()), zones, "pickup")
         .groupBy("pickup_borough", cal.trip_date().alias("trip_date"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+        .checkpoint()
     )
 
 

@@ -6,29 +6,22 @@ ends are known zones; an edge u -> v is weighted by the number of such trips
 
     r(v) = (1 - d) / N + d * (sum_u r(u) w(u,v) / W(u) + sum_{u dangling} r(u) / N)
 
-with r summing to 1. Because r sums to 1, the teleport and dangling terms add
-the same constant c to every node, so r = c (I - d M)^-1 1 with M the
-column-normalized edge matrix: the rank is the normalized solution of one
-linear system.
+with r summing to 1. Because r sums to 1, the teleport and dangling terms together
+are whatever part of 1 the edges do not carry, shared evenly by all nodes.
 
-The trip scan and the edge aggregation are Spark jobs over all trips. The
-system has one unknown per zone, so it is bounded by the dimension's size,
-not by the data: up to ``DENSE_LIMIT`` nodes it is solved exactly in one
-grouped pandas task; beyond that the same fixed point is reached by Spark
-power iteration with checkpoints.
+The trips are read once, into the edge table. The ranks are then iterated as joins of
+the edges with the ranks, saved by a checkpoint in each iteration, so no task or group
+holds the whole graph.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators.zones import Zones, known_zone
 
 DAMPING = 0.85
-DENSE_LIMIT = 4000
 TOLERANCE = 1e-13
 MAX_ITERATIONS = 500
 
@@ -44,46 +37,24 @@ def flow_edges(trips: DataFrame, zones: Zones) -> DataFrame:
 
 
 def zone_flow_rank(trips: DataFrame, zones: Zones, damping: float = DAMPING) -> DataFrame:
-    """One row per node: LocationID, flow_rank."""
-    edges = flow_edges(trips, zones)
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    """One row per node: LocationID, flow_rank. Raises an error if the ranks do not settle."""
+    edges = flow_edges(trips, zones).checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().checkpoint()
     n = nodes.count()
-    if n <= DENSE_LIMIT:
-        # Defined here so the Python workers receive it by value.
-        def solve(edges_pdf: pd.DataFrame) -> pd.DataFrame:
-            nodes_arr = np.unique(np.concatenate([edges_pdf["src"].to_numpy(), edges_pdf["dst"].to_numpy()]))
-            index = {int(v): i for i, v in enumerate(nodes_arr)}
-            size = len(nodes_arr)
-            src = edges_pdf["src"].map(index).to_numpy()
-            dst = edges_pdf["dst"].map(index).to_numpy()
-            w = edges_pdf["w"].to_numpy(dtype=float)
-            out = np.bincount(src, weights=w, minlength=size)
-            m = np.zeros((size, size))
-            np.add.at(m, (dst, src), w / out[src])
-            x = np.linalg.solve(np.eye(size) - damping * m, np.ones(size))
-            return pd.DataFrame({"LocationID": nodes_arr.astype("int64"), "flow_rank": x / x.sum()})
-
-        return edges.groupBy(F.lit(1).alias("_graph")).applyInPandas(solve, "LocationID bigint, flow_rank double")
-    return _power_iteration(edges, nodes, n, damping)
-
-
-def _power_iteration(edges: DataFrame, nodes: DataFrame, n: int, damping: float) -> DataFrame:
-    """Spark power iteration for large node sets; lineage cut by checkpoints."""
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    dangling = nodes.join(out_w, nodes["id"] == out_w["src"], "left_anti").select("id").checkpoint()
-    rank = nodes.select("id", F.lit(1.0 / n).alias("r")).checkpoint()
-    for i in range(MAX_ITERATIONS):
-        dmass = rank.join(dangling, "id", "left_semi").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-        flow = rank.join(trans, rank["id"] == trans["src"]).groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("f"))
-        base = (1.0 - damping) / n + damping * dmass / n
-        new = (
-            nodes.join(flow, nodes["id"] == flow["dst"], "left")
-            .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("f", F.lit(0.0))).alias("r"))
-            .checkpoint()
-        )
-        delta = new.join(rank.withColumnRenamed("r", "r0"), "id").agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0]
-        rank = new
-        if delta < TOLERANCE:
+    leaving = edges.groupBy("src").agg(F.sum("w").alias("leaving"))
+    shares = edges.join(leaving, "src").select(
+        F.col("src").alias("id"), "dst", (F.lit(damping) * F.col("w") / F.col("leaving")).alias("share")
+    )
+    shares = shares.checkpoint()
+    ranks = nodes.select("id", F.lit(1.0 / max(n, 1)).alias("rank"), F.lit(0.0).alias("flow"))
+    for _ in range(MAX_ITERATIONS if n else 0):
+        arriving = ranks.join(shares, "id").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("arriving"))
+        moved = ranks.join(arriving, "id", "left").select("id", "flow", F.coalesce("arriving", F.lit(0.0)).alias("arriving")).checkpoint()
+        carried, change = moved.agg(F.sum("arriving"), F.sum(F.abs(F.col("arriving") - F.col("flow")))).first()
+        ranks = moved.select("id", (F.col("arriving") + F.lit((1.0 - carried) / n)).alias("rank"), F.col("arriving").alias("flow"))
+        if change < TOLERANCE:
             break
-    return rank.select(F.col("id").cast("bigint").alias("LocationID"), F.col("r").alias("flow_rank"))
+    else:
+        if n:
+            raise RuntimeError(f"zone flow ranks did not settle within {MAX_ITERATIONS} iterations")
+    return ranks.select(F.col("id").cast("bigint").alias("LocationID"), F.col("rank").alias("flow_rank"))
