@@ -18,6 +18,8 @@ CASES = {
     "trip_duration_analysis": ref.TRIP_DURATION_ANALYSIS,
     "hourly_demand_by_weekday": ref.HOURLY_DEMAND_BY_WEEKDAY,
     "top_routes_by_month": ref.TOP_ROUTES_BY_MONTH,
+    "holiday_demand_effect": ref.HOLIDAY_DEMAND_EFFECT,
+    "peak_trips_under_way": ref.PEAK_TRIPS_UNDER_WAY,
     "monthly_demand_growth": ref.MONTHLY_DEMAND_GROWTH,
     "total_fare_revenue_over_time": ref.TOTAL_FARE_REVENUE_OVER_TIME,
     "avg_fare_analysis": ref.AVG_FARE_ANALYSIS,

@@ -7,6 +7,8 @@ any other value. Every integer part is returned as BIGINT.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def weekday_number(ts: Column | str = PICKUP) -> Column:
     return F.dayofweek(_c(ts)).cast("bigint")
 
 
+#: Public holidays on a fixed date: (month, day).
+FIXED_HOLIDAYS = [(1, 1), (6, 19), (7, 4), (11, 11), (12, 25)]
+#: Public holidays on a weekday: (month, weekday number, first and last day of the month it can fall on).
+WEEKDAY_HOLIDAYS = [(1, 2, 15, 21), (2, 2, 15, 21), (5, 2, 25, 31), (9, 2, 1, 7), (10, 2, 8, 14), (11, 5, 22, 28)]
+
+
+def is_holiday(ts: Column | str = PICKUP) -> Column:
+    """Whether the date is a public holiday in the United States."""
+    fixed = [(month(ts) == m) & (day(ts) == d) for m, d in FIXED_HOLIDAYS]
+    moving = [(month(ts) == m) & (weekday_number(ts) == w) & day(ts).between(a, b) for m, w, a, b in WEEKDAY_HOLIDAYS]
+    return reduce(lambda x, y: x | y, fixed + moving)
+
+
 def sunday_week(ts: Column | str = PICKUP) -> Column:
     """Week of year 0-53 with weeks starting on Sunday.
 

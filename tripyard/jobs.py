@@ -70,6 +70,16 @@ def top_routes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.top_routes_by_month(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
 
 
+def holiday_demand_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each public holiday's trips against ordinary days of its month and weekday."""
+    return demand.holiday_demand_effect(_clean(spark, tables_dir))
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at one instant of each date."""
+    return demand.peak_trips_under_way(_clean(spark, tables_dir))
+
+
 def monthly_demand_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trips against the same month a year earlier."""
     return demand.monthly_demand_growth(_clean(spark, tables_dir))

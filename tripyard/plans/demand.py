@@ -228,3 +228,59 @@ def average_speed_by_hour(trips: DataFrame) -> DataFrame:
     mph = F.try_divide(F.col("miles") * F.lit(3600.0), F.col("seconds").cast("double"))
     return agg.select("hour", "trips", mph.alias("avg_mph"))
 
+
+
+def holiday_demand_effect(trips: DataFrame) -> DataFrame:
+    """Each public holiday's trips against ordinary days of the same month and weekday.
+
+    usual_trips is the mean over the days with trips that are not holidays, NULL if there are
+    none. Trips without a pickup time are left out.
+    """
+    daily = trips.where(F.col(cal.PICKUP).isNotNull()).groupBy(cal.trip_date().alias("trip_date")).agg(total_trips())
+    alike = Window.partitionBy(cal.year("trip_date"), cal.month("trip_date"), cal.weekday_number("trip_date"))
+    ordinary = F.when(~cal.is_holiday("trip_date"), F.col("total_trips"))
+    change = F.lit(100.0) * (F.col("total_trips") - F.col("usual_trips")) / F.col("usual_trips")
+    return (
+        daily.withColumn("usual_trips", F.avg(ordinary).over(alike))
+        .where(cal.is_holiday("trip_date"))
+        .select("trip_date", "total_trips", "usual_trips", change.alias("change_pct"))
+    )
+
+
+def peak_trips_under_way(trips: DataFrame) -> DataFrame:
+    """The most trips under way at one instant of each date, and the first such instant.
+
+    A trip is under way from its pickup up to, not including, its dropoff. Starts and ends are
+    first summed per instant. Each date then starts from the trips carried over midnight, so
+    dates are counted apart from each other; only one row per date passes through a single task.
+    """
+    moving = trips.where(F.col(cal.DROPOFF) > F.col(cal.PICKUP))
+    start = F.struct(F.col(cal.PICKUP).alias("at"), F.lit(1).alias("change"))
+    end = F.struct(F.col(cal.DROPOFF).alias("at"), F.lit(-1).alias("change"))
+    instants = moving.select(F.inline(F.array(start, end))).groupBy("at").agg(F.sum("change").alias("change"))
+    by_date = Window.orderBy("trip_date")
+    daily = (
+        instants.groupBy(F.to_date("at").alias("trip_date"))
+        .agg(F.sum("change").alias("net"))
+        .select(
+            "trip_date",
+            "net",
+            F.sum("net").over(by_date).alias("left_over"),
+            F.date_sub(F.lead("trip_date").over(by_date), 1).alias("until"),
+        )
+    )
+    # Dates without a start or an end still hold the trips left over from the date before.
+    dates = daily.select(
+        F.explode(F.sequence("trip_date", F.coalesce("until", "trip_date"))).alias("at"), "trip_date", "net", "left_over"
+    )
+    midnights = dates.select(
+        F.col("at").cast("timestamp_ntz").alias("at"),
+        F.when(F.col("at") == F.col("trip_date"), F.col("left_over") - F.col("net")).otherwise(F.col("left_over")).alias("change"),
+    )
+    # Rows of one instant are peers in the window, so each sees the instant's full count.
+    so_far = F.sum("change").over(Window.partitionBy("trip_date").orderBy("at"))
+    counted = instants.unionByName(midnights).withColumn("trip_date", F.to_date("at")).withColumn("under_way", so_far)
+    best = counted.groupBy("trip_date").agg(F.min(F.struct((-F.col("under_way")).alias("fewer"), "at")).alias("best"))
+    return best.where(F.col("best.fewer") < 0).select(
+        "trip_date", (-F.col("best.fewer")).cast("bigint").alias("peak_trips"), F.col("best.at").alias("peak_time")
+    )

@@ -413,3 +413,38 @@ SELECT a.Source_data AS first_file, b.Source_data AS second_file, a.rows
 FROM files a JOIN files b ON a.content = b.content AND a.Source_data < b.Source_data
 WHERE a.rows > 0
 """
+
+HOLIDAY_DEMAND_EFFECT = TRIPS + """,
+daily AS (
+    SELECT trip_date, count(*) AS n,
+           strftime(trip_date, '%m-%d') IN ('01-01', '06-19', '07-04', '11-11', '12-25')
+           OR (wd = 2 AND mo IN (1, 2) AND (dy + 6) // 7 = 3)
+           OR (wd = 2 AND mo = 5 AND month(trip_date + 7) = 6)
+           OR (wd = 2 AND mo = 9 AND (dy + 6) // 7 = 1)
+           OR (wd = 2 AND mo = 10 AND (dy + 6) // 7 = 2)
+           OR (wd = 5 AND mo = 11 AND (dy + 6) // 7 = 4) AS holiday
+    FROM t WHERE trip_date IS NOT NULL GROUP BY trip_date, mo, dy, wd
+),
+compared AS (
+    SELECT h.trip_date, h.n,
+           (SELECT avg(o.n) FROM daily o
+            WHERE NOT o.holiday AND date_trunc('month', o.trip_date) = date_trunc('month', h.trip_date)
+              AND dayofweek(o.trip_date) = dayofweek(h.trip_date)) AS usual
+    FROM daily h WHERE h.holiday
+)
+SELECT trip_date, n, usual, 100.0 * (n - usual) / usual FROM compared
+"""
+
+PEAK_TRIPS_UNDER_WAY = TRIPS + """,
+m AS (
+    SELECT tpep_pickup_datetime AS b, tpep_dropoff_datetime AS e FROM t WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+),
+moments AS (
+    SELECT b AS moment FROM m
+    UNION
+    SELECT unnest(generate_series(date_trunc('day', b)::TIMESTAMP, e, INTERVAL 1 DAY)) FROM m
+),
+counts AS (SELECT moment, count(*) AS n FROM moments JOIN m ON b <= moment AND e > moment GROUP BY moment)
+SELECT CAST(moment AS DATE), n, moment FROM counts
+QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
+"""
