@@ -176,3 +176,16 @@ def test_sums_and_means_count_amounts_finer_than_cents(spark):
     rows = spark.createDataFrame([(0.004,), (0.004,), (0.007,)], "x double")
     total, mean = rows.agg(exact_sum("x"), exact_mean("x")).first()
     assert total == pytest.approx(0.015) and mean == pytest.approx(0.005)
+
+
+def test_only_superseded_snapshots_of_the_same_run_are_removed(spark, root):
+    place = os.path.join(root, "clean-retention")
+    rows = [_trips(spark, month, 5 + month, f"f{month}.parquet") for month in (1, 2, 3)]
+    sources = lambda df: df.select(F.col("Source_data").alias("source_file")).distinct()
+    earlier = SnapshotTable(spark, place).replace(rows[0], sources(rows[0]))
+    clean = SnapshotTable(spark, place)
+    superseded, current = (clean.replace(df, sources(df)) for df in rows[1:])
+    assert clean.remove_superseded() == [superseded]
+    assert clean.remove_superseded() == []
+    assert sorted(os.listdir(place)) == sorted(os.path.basename(loc) for loc in (earlier, current))
+    assert_same_rows(spark_rows(clean.read()), spark_rows(rows[2]))

@@ -136,6 +136,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: list[str] = []
 
     def _snapshots(self) -> list[str]:
         names = sorted(e.name for e in fsys.list_dir(self.spark, self.root) if e.is_dir and e.name.startswith("v"))
@@ -164,6 +165,7 @@ class SnapshotTable:
         """
         name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         loc = f"{self.root}/{name}"
+        self._written.append(loc)
         try:
             sources.select(F.col("source_file").cast("string")).distinct().coalesce(1).write.parquet(
                 f"{loc}/_sources"
@@ -178,6 +180,19 @@ class SnapshotTable:
             fsys.touch(self.spark, f"{loc}/_SUCCESS")
         return loc
 
+    def remove_superseded(self) -> list[str]:
+        """Delete the snapshots this object wrote that are no longer current; returns their locations.
+
+        Snapshots of other runs stay, as their readers are unknown here. What a stopped rebuild left
+        behind goes too. The current snapshot is never touched, so a repeated call changes nothing.
+        """
+        current = self.current()
+        removed = [loc for loc in self._written if loc != current and fsys.exists(self.spark, loc)]
+        for loc in removed:
+            fsys.delete_tree(self.spark, loc)
+        self._written = [loc for loc in self._written if loc == current]
+        return removed
+
     def add_files(self, rows: DataFrame, sources: DataFrame) -> None:
         """Add (or replace) whole file partitions in the current snapshot, then record them.
 
