@@ -27,11 +27,15 @@ def hour_of_week():
 
 
 def demand_profiles(trips: DataFrame, zones: Zones) -> DataFrame:
-    """One row per pickup zone ID: trips and 168 hour-of-week shares (h000..h167)."""
+    """One row per pickup zone ID: trips and 168 hour-of-week shares (h000..h167).
+
+    The trips are read once: their counts per zone and hour are saved by a checkpoint.
+    """
     counts = (
         with_pickup_zone(trips.where(F.col(cal.PICKUP).isNotNull()), zones)
         .groupBy("PULocationID", "Borough", "Zone", hour_of_week().alias("how"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
     total = F.sum("n").over(Window.partitionBy("PULocationID"))
     shares = counts.select("PULocationID", "Borough", "Zone", "how", "n", (F.col("n") / total).alias("share"))
