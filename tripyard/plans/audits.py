@@ -146,8 +146,8 @@ def _equal_contents(raw: DataFrame, pairs: list[tuple[str, str]]) -> set[str]:
     return {r[0] for r in same.select(SOURCE_COLUMN).collect()}
 
 
-def redelivered_files(raw: DataFrame) -> DataFrame:
-    """Unordered pairs of nonempty files whose row multisets (Source_data aside) are equal.
+def equal_files(raw: DataFrame) -> DataFrame:
+    """(grp, file, rows): nonempty files whose row multisets (Source_data aside) equal another's.
 
     One pass fingerprints every file. Only files sharing a fingerprint are then
     read again and verified row by row (a null-safe join of their (row, count)
@@ -183,7 +183,12 @@ def redelivered_files(raw: DataFrame) -> DataFrame:
             failed += [(n, key) for n in names[1:] if n not in equal]
         pending = failed
     rows = [(g, name, size) for g, (names, size) in enumerate(groups) for name in names]
-    members = spark.createDataFrame(rows, "grp int, file string, rows bigint")
+    return spark.createDataFrame(rows, "grp int, file string, rows bigint")
+
+
+def redelivered_files(raw: DataFrame) -> DataFrame:
+    """Unordered pairs of nonempty files with equal rows, and how many rows each holds."""
+    members = equal_files(raw)
     a = members.select("grp", F.col("file").alias("first_file"), "rows")
     b = members.select(F.col("grp").alias("grp_b"), F.col("file").alias("second_file"))
     return a.join(b, (a["grp"] == b["grp_b"]) & (a["first_file"] < b["second_file"])).select(

@@ -2,7 +2,7 @@
 
 Each pickup zone's profile is its share of trips in each of the 168 hours of
 the week (Sunday 00:00 first). Profiles are built by one aggregation over all
-clean trips and a pivot over the bounded hour-of-week axis; zones are then
+clean trips and held as one array per zone; zones are then
 clustered with Spark ML k-means on those shares, so zones with similar daily
 and weekly rhythms (commuter, nightlife, airport) fall together regardless of
 their volume.
@@ -11,7 +11,7 @@ their volume.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,29 +27,23 @@ def hour_of_week():
 
 
 def demand_profiles(trips: DataFrame, zones: Zones) -> DataFrame:
-    """One row per pickup zone ID: trips and 168 hour-of-week shares (h000..h167).
+    """One row per pickup zone: its names, trips and ``profile``, the share of each hour of the week.
 
-    The trips are read once: their counts per zone and hour are saved by a checkpoint.
+    The profiles, one row per zone, are saved by a checkpoint, so the trips are read once.
     """
     counts = (
         with_pickup_zone(trips.where(F.col(cal.PICKUP).isNotNull()), zones)
-        .groupBy("PULocationID", "Borough", "Zone", hour_of_week().alias("how"))
+        .groupBy("PULocationID", "Borough", "Zone", hour_of_week().alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint()
     )
-    total = F.sum("n").over(Window.partitionBy("PULocationID"))
-    shares = counts.select("PULocationID", "Borough", "Zone", "how", "n", (F.col("n") / total).alias("share"))
-    wide = (
-        shares.groupBy("PULocationID", "Borough", "Zone")
-        .pivot("how", list(range(HOURS_OF_WEEK)))
-        .agg(F.first("share"))
-        .na.fill(0.0)
+    # At most 168 entries per zone.
+    by_hour = counts.groupBy("PULocationID", "Borough", "Zone").agg(
+        F.sum("n").alias("trips"), F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("hours")
     )
-    totals = counts.groupBy("PULocationID").agg(F.sum("n").cast("bigint").alias("trips"))
-    renamed = wide.select(
-        "PULocationID", "Borough", "Zone", *[F.col(str(h)).alias(f"h{h:03d}") for h in range(HOURS_OF_WEEK)]
+    share = F.transform(
+        F.sequence(F.lit(0), F.lit(HOURS_OF_WEEK - 1)), lambda hour: F.coalesce(F.col("hours")[hour] / F.col("trips"), F.lit(0.0))
     )
-    return renamed.join(totals, "PULocationID")
+    return by_hour.select("PULocationID", "Borough", "Zone", "trips", share.alias("profile")).checkpoint()
 
 
 def zone_demand_clusters(trips: DataFrame, zones: Zones, k: int = CLUSTERS, seed: int = 11) -> DataFrame:
@@ -58,21 +52,17 @@ def zone_demand_clusters(trips: DataFrame, zones: Zones, k: int = CLUSTERS, seed
     Output: LocationID, Borough, Zone, trips, cluster, peak_hour_of_week (0 =
     Sunday 00:00), peak_share, cluster_zones (zones in the same cluster).
     """
-    profiles = demand_profiles(trips, zones)
-    cols = [f"h{h:03d}" for h in range(HOURS_OF_WEEK)]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(profiles)
-    n = vec.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec)
-    best = F.greatest(*[F.struct(F.col(c).alias("s"), F.lit(-i).alias("neg_h")) for i, c in enumerate(cols)])
-    out = assigned.select(
+    profiles = demand_profiles(trips, zones).withColumn("features", array_to_vector("profile"))
+    model = KMeans(k=max(1, min(k, profiles.count())), seed=seed, featuresCol="features", predictionCol="cluster").fit(profiles)
+    peak = F.array_max("profile")
+    out = model.transform(profiles).select(
         F.col("PULocationID").cast("bigint").alias("LocationID"),
         "Borough",
         "Zone",
         "trips",
         F.col("cluster").cast("bigint").alias("cluster"),
-        (-best["neg_h"]).cast("bigint").alias("peak_hour_of_week"),
-        best["s"].alias("peak_share"),
+        (F.array_position("profile", peak) - 1).alias("peak_hour_of_week"),
+        peak.alias("peak_share"),
     )
     size = F.count(F.lit(1)).over(Window.partitionBy("cluster")).cast("bigint")
     return out.select("*", size.alias("cluster_zones"))

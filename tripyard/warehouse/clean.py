@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tripyard.operators.quality import quality_filter, rejected_trips
 from tripyard.operators.zones import Zones, with_route_zones
 from tripyard.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA, SOURCE_COLUMN
-from tripyard.warehouse.tables import RawTripTable, SnapshotTable
+from tripyard.warehouse.tables import COVERED_SCHEMA, RawTripTable, SnapshotTable
 
 QUARANTINE_SCHEMA = T.StructType(
     [f for f in CANONICAL_SCHEMA.fields if f.name != SOURCE_COLUMN]
@@ -49,29 +49,40 @@ def rebuild_clean(raw_rows: DataFrame, clean: SnapshotTable, sources: DataFrame
 
 def rebuild_clean_from(raw: RawTripTable, clean: SnapshotTable) -> DataFrame:
     """Full rebuild from the raw table; the ledger names the files covered."""
-    return rebuild_clean(raw.read(), clean, raw.ledger().select("source_file"))
+    return rebuild_clean(raw.read(), clean, raw.latest_loads())
+
+
+def outdated_files(raw: RawTripTable, clean: SnapshotTable) -> DataFrame:
+    """(source_file, loaded_at, replaced): loaded files whose latest load the clean table lacks.
+
+    ``replaced`` tells files it holds from an earlier load from those it never held.
+    """
+    any_load = F.lit("9999-12-31").cast("timestamp_ntz")
+    covered = clean.sources().groupBy("source_file").agg(F.max(F.coalesce("loaded_at", any_load)).alias("covered_at"))
+    return (
+        raw.latest_loads()
+        .join(covered, "source_file", "left")
+        .where("covered_at is null or covered_at < loaded_at")
+        .select("source_file", "loaded_at", F.col("covered_at").isNotNull().alias("replaced"))
+    )
 
 
 def incremental_clean(raw: RawTripTable, clean: SnapshotTable) -> list[str]:
-    """Filter and add only raw files the clean table does not cover yet.
+    """Bring the clean table up to date with the raw table; returns the files added or replaced.
 
-    Returns the file names added. A rerun with nothing new adds nothing; each
-    file's partition is added whole.
+    Only files it does not hold yet are filtered and added, each partition whole. Where a file
+    it holds was loaded anew or withdrawn, the table is rebuilt, so readers never see a mix of
+    old and new rows. A rerun with nothing new changes nothing.
     """
-    spark = raw.spark
-    new = [
-        r.source_file
-        for r in raw.ledger()
-        .select("source_file")
-        .distinct()
-        .join(clean.sources(), "source_file", "left_anti")
-        .collect()
-    ]
-    if not new:
-        return []
-    rows = quality_filter(raw.read(new)).select(*CANONICAL_COLUMNS)
-    clean.add_files(rows, spark.createDataFrame([(n,) for n in new], "source_file string"))
-    return sorted(new)
+    # One row per new file.
+    outdated = outdated_files(raw, clean).collect()
+    names = sorted(r.source_file for r in outdated)
+    if any(r.replaced for r in outdated):
+        rebuild_clean_from(raw, clean)
+    elif outdated:
+        rows = quality_filter(raw.read(names)).select(*CANONICAL_COLUMNS)
+        clean.add_files(rows, raw.spark.createDataFrame([(r.source_file, r.loaded_at) for r in outdated], COVERED_SCHEMA))
+    return names
 
 
 def write_quarantine(raw_rows: DataFrame, quarantine: SnapshotTable, sources: DataFrame | None = None) -> DataFrame:

@@ -97,7 +97,7 @@ class FileContributionStore:
 
     def refresh_from(self, raw) -> int:
         """Fold in the raw table's files not counted yet (a RawTripTable)."""
-        new = [r.source_file for r in raw.ledger().join(self.files(), "source_file", "left_anti").collect()]
+        new = [r.source_file for r in raw.latest_loads().join(self.files(), "source_file", "left_anti").collect()]
         if not new:
             return 0
         touched = self.refresh(raw.read(new))

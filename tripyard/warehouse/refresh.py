@@ -6,7 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.warehouse.clean import ENRICHED_SCHEMA, QUARANTINE_SCHEMA, incremental_clean, rebuild_clean_from
+from tripyard.operators.zones import Zones
+from tripyard.plans.views import publish
+from tripyard.warehouse.clean import (
+    ENRICHED_SCHEMA,
+    QUARANTINE_SCHEMA,
+    incremental_clean,
+    outdated_files,
+    rebuild_clean_from,
+)
 from tripyard.warehouse.demand_store import DemandStore
 from tripyard.warehouse.ingest import load_incremental
 from tripyard.warehouse.tables import RawTripTable, SnapshotTable
@@ -41,7 +49,7 @@ class Warehouse:
 
 
 def refresh(
-    spark: SparkSession, landing: str, warehouse_root: str, incremental: bool = False
+    spark: SparkSession, landing: str, warehouse_root: str, incremental: bool = False, zones: Zones | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Load pending landed files, then bring the clean table up to date with the raw table.
 
@@ -49,15 +57,16 @@ def refresh(
     snapshot. With ``incremental`` only raw files the current snapshot does not
     cover are filtered and added, which ends in the same rows while reading
     only the new files. When the clean table already covers every loaded file,
-    neither table changes. Returns (load report, clean table).
+    neither table changes. With ``zones`` the analytical views of this session are
+    published again, so they show the new rows. Returns (load report, clean table).
     """
     wh = Warehouse(spark, warehouse_root.rstrip("/"))
     report = load_incremental(spark, landing, wh.raw.root)
-    loaded = {r.source_file for r in wh.raw.ledger().select("source_file").collect()}
-    covered = {r.source_file for r in wh.clean.sources().collect()}
-    if wh.clean.current() is not None and loaded == covered:
-        return report, wh.clean.read()
     if incremental and wh.clean.current() is not None:
         incremental_clean(wh.raw, wh.clean)
-        return report, wh.clean.read()
-    return report, rebuild_clean_from(wh.raw, wh.clean)
+    elif wh.clean.current() is None or not outdated_files(wh.raw, wh.clean).isEmpty():
+        rebuild_clean_from(wh.raw, wh.clean)
+    clean = wh.clean.read()
+    if zones is not None:
+        publish(spark, clean, zones)
+    return report, clean

@@ -8,7 +8,7 @@ canonical schema, so an empty table still has its columns.
 Raw table (append-only, one partition per loaded file)::
 
     <root>/Source_data=<file>/part-*.parquet
-    <root>/_ledger/part-*.parquet          file name, loaded_at, rows
+    <root>/_ledger/part-*.parquet          file name, loaded_at, rows (a file's latest entry counts)
 
 A file counts as loaded only once its ledger row is committed, and the ledger
 row is written after the file's partition. A run stopped in between leaves the
@@ -46,6 +46,8 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 SOURCES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType(), False)])
+#: Files a snapshot covers, each with the load it was built from; NULL covers any load.
+COVERED_SCHEMA = T.StructType([*SOURCES_SCHEMA.fields, T.StructField("loaded_at", T.TimestampNTZType(), True)])
 
 
 def write_partitions(df: DataFrame, root: str) -> None:
@@ -63,6 +65,15 @@ def write_partitions(df: DataFrame, root: str) -> None:
     )
 
 
+def _covered(sources: DataFrame) -> DataFrame:
+    loaded_at = F.col("loaded_at") if "loaded_at" in sources.columns else F.lit(None)
+    return (
+        sources.select(F.col("source_file").cast("string"), loaded_at.cast("timestamp_ntz").alias("loaded_at"))
+        .distinct()
+        .coalesce(1)
+    )
+
+
 def read_canonical(
     spark: SparkSession,
     location: str | None,
@@ -97,10 +108,11 @@ class RawTripTable:
     def read(self, files: list[str] | None = None) -> DataFrame:
         """Rows of loaded files, all of them or those in ``files``.
 
-        The ledger decides: a partition that a stopped load left behind is not read.
+        The ledger decides: a partition that a stopped load left behind is not read, nor is
+        one whose file was withdrawn.
         """
         # One name per landed file.
-        loaded = [r.file_name for r in self.loaded_names().collect()]
+        loaded = [r.source_file for r in self.latest_loads().where("rows > 0").collect()]
         return self.read_written([f for f in loaded if files is None or f in set(files)])
 
     def read_written(self, files: list[str]) -> DataFrame:
@@ -112,6 +124,11 @@ class RawTripTable:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
+    def latest_loads(self) -> DataFrame:
+        """The latest ledger entry of every file; 0 rows mark a file that no longer has any."""
+        last = F.max_by(F.struct("loaded_at", "rows"), "loaded_at").alias("last")
+        return self.ledger().groupBy("source_file").agg(last).select("source_file", "last.*")
+
     def loaded_names(self) -> DataFrame:
         """Distinct loaded file names, as column ``file_name``."""
         return self.ledger().select(F.col("source_file").alias("file_name")).distinct()
@@ -151,11 +168,11 @@ class SnapshotTable:
         return read_canonical(self.spark, self.current(), files, self.schema)
 
     def sources(self) -> DataFrame:
-        """Raw file names the current snapshot covers, as column ``source_file``."""
+        """Raw files the current snapshot covers: (source_file, loaded_at)."""
         loc = self.current()
         if loc is None or not fsys.exists(self.spark, f"{loc}/_sources"):
-            return self.spark.createDataFrame([], SOURCES_SCHEMA)
-        return self.spark.read.schema(SOURCES_SCHEMA).parquet(f"{loc}/_sources")
+            return self.spark.createDataFrame([], COVERED_SCHEMA)
+        return self.spark.read.schema(COVERED_SCHEMA).parquet(f"{loc}/_sources")
 
     def replace(self, rows: DataFrame, sources: DataFrame) -> str:
         """Write ``rows`` as a new snapshot covering ``sources``; readers switch when it commits.
@@ -167,9 +184,7 @@ class SnapshotTable:
         loc = f"{self.root}/{name}"
         self._written.append(loc)
         try:
-            sources.select(F.col("source_file").cast("string")).distinct().coalesce(1).write.parquet(
-                f"{loc}/_sources"
-            )
+            _covered(sources).write.parquet(f"{loc}/_sources")
             rows.write.mode("append").partitionBy(SOURCE_COLUMN).parquet(loc)
         except Exception:
             # The snapshot was never published; remove the folder this call created.
@@ -205,7 +220,5 @@ class SnapshotTable:
             self.replace(rows, sources)
             return
         write_partitions(rows, loc)
-        sources.select(F.col("source_file").cast("string")).distinct().coalesce(1).write.mode("append").parquet(
-            f"{loc}/_sources"
-        )
+        _covered(sources).write.mode("append").parquet(f"{loc}/_sources")
 
