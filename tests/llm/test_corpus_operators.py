@@ -234,3 +234,55 @@ def test_languages_use_host_and_markup_where_text_is_short(spark):
     got = {(r.host, r.declared): r.lang for r in rows.collect()}
     assert got[("de.example", None)] == "de" and got[("en.example", None)] == "en"
     assert languages.identified(frame.limit(0), names, table).count() == 0
+
+
+ODD_SCHEMA = (
+    "doc_id long, text string, source string, url string, host string, declared string, lang string, score string, probability string, "
+    "fingerprint string, component_id string, spans string, terms string, base string, found string, near string, sequence_id string, "
+    "range string, _rules string, _url string, _place string, template string, tokens string, `a.b` string"
+)
+ODD_COLUMNS = [field.strip("`") for field in re.findall(r"(\S+) (?:long|string)", ODD_SCHEMA)]
+
+
+def odd_operators(spark, tmp_path):
+    """Every operator over documents or pages, by name, with small models."""
+    tokenizer = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
+    tokenizer.save(str(tmp_path / "odd.json"))
+    names, table = languages.language_tables(spark.createDataFrame([("the cat", "en"), ("die katze", "de")], "text string, label string"))
+    toxic = toxicity.ToxicityModel({"bad$": 5.0}, 0.1, 1.0, 0.01)
+    additive = quality_model.fit(np.zeros((0, len(quality_model.FEATURES))), np.zeros(0))
+    return {
+        "quality rules": quality_rules.judged,
+        "clean lines": quality_rules.cleaned,
+        "near duplicates": lambda d: simhash.near_duplicates(d, 3, 2),
+        "deduplicated": lambda d: simhash.deduplicated(d, 3, 2),
+        "quality model": lambda d: d.select("doc_id", quality_model.quality(additive, F.col("text"))),
+        "private spans": privacy.private_spans,
+        "sanitised": privacy.sanitised,
+        "urls": lambda d: judged(d, [Rule(True, "org")]),
+        "mixture": mixture.mixed,
+        "text hashes": text_hashes.edited_copies,
+        "toxicity": lambda d: d.select("doc_id", toxicity.toxicity(toxic, F.col("text")).alias("found")),
+        "languages": lambda d: languages.identified(d, names, table),
+        "packing": lambda d: packing.packed(d, str(tmp_path / "odd.json"), 1),
+    }
+
+
+def test_nulls_repeated_rows_and_clashing_names(spark, tmp_path):
+    row = lambda doc_id, value: (doc_id, *[value] * (len(ODD_COLUMNS) - 1))
+    rows = [row(None, None), row(None, None), row(1, None), row(2, "one x@example.com two"), row(2, "one x@example.com two"), row(None, "three")]
+    frame = spark.createDataFrame(rows, ODD_SCHEMA)
+    counts = {}
+    for name, operator in odd_operators(spark, tmp_path).items():
+        result = operator(frame)
+        assert len(set(result.columns)) == len(result.columns), name
+        counts[name] = len(result.collect())
+    # All are too short for the quality rules; rows without an id, or repeating one, stay.
+    assert counts.pop("clean lines") == 0 and counts.pop("deduplicated") == 6 and counts.pop("mixture") >= 6
+    assert set(counts.values()) == {6}, counts
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    frame = spark.createDataFrame([], ODD_SCHEMA)
+    for name, operator in odd_operators(spark, tmp_path).items():
+        assert operator(frame).count() == 0, name

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import saved, spread_join, whole_text
+from tripyard.llm.tables import carried, saved, spread_join, whole_text
 
 CODES = 1 << 16
 #: Neighbouring letter sequences overlap and say less than independent ones; each counts this much.
@@ -96,7 +96,7 @@ def identified(pages: DataFrame, languages: list[str], table: np.ndarray) -> Dat
     ``host`` and ``declared`` may be NULL and then say nothing. Empty texts are judged by the
     other evidence. Repeated rows count each. All other columns stay as they are.
     """
-    kept = [name for name in pages.columns if name != "text"]
+    kept = carried(pages, "text", "lang", "probability")
     size = len(languages)
     rows = saved(
         pages.select(

@@ -149,6 +149,9 @@ def judged(
 
 
 def cleaned(documents: DataFrame, **limits: float) -> DataFrame:
-    """The documents that pass, without their boilerplate lines."""
+    """The documents that pass, without their boilerplate lines.
+
+    A column ``_rules`` of the documents is replaced by that of ``judged``.
+    """
     passed = judged(documents, **limits).where("_rules.kept")
-    return passed.withColumn("text", F.col("_rules.kept_text")).select(documents.columns)
+    return passed.withColumn("text", F.col("_rules.kept_text")).select(carried(documents))

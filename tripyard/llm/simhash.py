@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.tables import saved, spread_join
+from tripyard.llm.tables import carried, saved, spread_join
 
 SEED = 42
 BITS = 64
@@ -179,4 +179,4 @@ def deduplicated(documents: DataFrame, shingle_words: int, max_bits: int) -> Dat
     """
     groups = near_duplicates(documents, shingle_words, max_bits)
     surplus = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "simhash-surplus")
-    return documents.join(surplus, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(surplus, "doc_id", "left_anti").select(carried(documents))

@@ -58,6 +58,6 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, limit: i
     return documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
 
 
-def carried(df: DataFrame, result: str) -> list[Column]:
-    """All columns of ``df`` but one named like the operator's ``result``, which replaces it."""
-    return [F.col(f"`{name}`") for name in df.columns if name != result]
+def carried(df: DataFrame, *results: str) -> list[Column]:
+    """All columns of ``df`` but those named like the operator's ``results``, which replace them."""
+    return [F.col(f"`{name}`") for name in df.columns if name not in results]

@@ -133,12 +133,12 @@ def judged(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "url-purity",
     )
     known = spread_join(placed.select("host", "path", "template"), purity, ["host", "template"], F.col("path")).select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), "template", "purity"
+        F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("template").alias("_template"), F.col("purity").alias("_purity")
     )
     found = spread_join(parsed, known, ["_host", "_path"], F.monotonically_increasing_id())
-    judged_block = F.when(F.col("_rule") >= 0, blocked == 1).otherwise(F.col("purity") >= BLOCK_FROM)
+    judged_block = F.when(F.col("_rule") >= 0, blocked == 1).otherwise(F.col("_purity") >= BLOCK_FROM)
     result = F.struct(
         host.alias("host"), path.alias("path"), F.get(names, F.col("_rule")).alias("rule"),
-        F.when(judged_block, "block").otherwise("allow").alias("verdict"), F.col("template"), F.col("purity"),
+        F.when(judged_block, "block").otherwise("allow").alias("verdict"), F.col("_template").alias("template"), F.col("_purity").alias("purity"),
     )
     return found.select(*carried(urls, "_url"), result.alias("_url"))
