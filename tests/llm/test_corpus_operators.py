@@ -121,6 +121,19 @@ def test_words_that_identify_a_value_are_replaced(spark):
     assert "zanzibar" not in rows[0] and "the " in rows[0] and rows[10] == texts[10]
 
 
+def test_every_mention_of_a_revealing_word_goes_also_for_rare_values(spark):
+    far = "plain words of no account " * 8
+    twice = [f"quetzal {far} x@one.example {far} Quetzal" for _ in range(2)]
+    once = [f"{name}@two.example {far} okapi" for name in ("ann", "bob", "eve")]
+    chance = [f"c@three.example {far} tapir"]
+    texts = twice + once + chance + [f"{far} others" for _ in range(600)]
+    rows = {r.doc_id: r.text for r in privacy.sanitised(documents(spark, texts)).collect()}
+    assert rows[0] == rows[1] == f"<WORD> {far} <EMAIL> {far} <WORD>"
+    # Each address is in one document only, but the word goes with its domain.
+    assert all(rows[i] == f"<EMAIL> {far} <WORD>" for i in (2, 3, 4))
+    assert rows[5] == f"<EMAIL> {far} tapir" and rows[6] == texts[6]
+
+
 def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     sources = ["big"] * 4000 + ["small"] * 400 + [None] * 100
     docs = documents(spark, ["one two three"] * 4500, sources)

@@ -2,14 +2,17 @@
 
 Four kinds of personal data are matched by pattern and checked (address parts, card checksum,
 number of digits). Removing a value may not be enough: a word that occurs with one protected value
-and hardly elsewhere still reveals it. So words near the values are weighed by what they disclose,
+and hardly elsewhere still reveals it. So all words of the documents that hold a value are weighed by
+what they disclose,
 
-    disclosure(word, value) = PMI(word, value) / information(value),
+    disclosure(word, value) = support * PMI(word, value) / information(value),
 
-where both come from document counts over the whole corpus: 1 means that the word alone identifies
-the value. Words from ``generalise_from`` on are replaced by a general term and those from
-``remove_from`` on are removed, in the documents that hold the value. A pair must occur together in
-``min_documents`` documents, since a smaller sample says nothing about the association.
+where PMI and information come from document counts over the whole corpus: their ratio is 1 when the
+word alone identifies the value. ``support`` tells habit from chance. It grows towards 1 with the documents
+that hold both, and a rare value borrows support from the documents that hold the word with other values
+of its family: the addresses of its email domain or network, or else all values of its kind. Every mention of a
+word from ``generalise_from`` on is replaced by a general term and from ``remove_from`` on removed,
+in the documents that hold the value.
 """
 
 from __future__ import annotations
@@ -36,10 +39,11 @@ PATTERNS = {
 #: A text without this character or pattern holds no match.
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 WORD = r"\p{L}{3,}+"
-MATCH_FIELDS = ("start", "end", "value", "before", "after")
-MATCH_TYPE = "start:int,end:int,value:string,before:string,after:string"
-#: Code points on either side of a value that count as its surroundings.
-SURROUNDINGS = 64
+MATCH_FIELDS = ("start", "end", "value")
+MATCH_TYPE = "start:int,end:int,value:string"
+TERM_TYPE = "kind:string,start:int,end:int,remove:boolean"
+#: Documents without an association that every pair of word and value is taken to have besides its own.
+PRIOR_DOCUMENTS = 0.5
 #: Long texts are cut up in blocks of this many code points, so that taking a piece reads few of them.
 BLOCK = 4096
 
@@ -68,33 +72,25 @@ def _passes_luhn(reversed_digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(reversed_digits)), F.lit(0), step) % 10 == 0
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value, before, after) for every match of ``pattern``, left to right.
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column]) -> Column:
+    """Array of (start, end, value) for the matches of ``pattern`` that are ``wanted``, left to right.
 
-    Positions count code points from 0, end exclusive. ``before`` and ``after`` are the text up
-    to the neighbouring matches, cut to ``SURROUNDINGS``. Positions add up the lengths of the
-    matches and of the text between them.
+    Positions count code points from 0, end exclusive. They add up the lengths of the matches and
+    of the text between them.
     """
 
     def located(found: Column, between: Column) -> Column:
         rows = F.transform(
             found,
-            lambda value, i: F.struct(
-                value.alias("value"), F.element_at(between, i + 1).alias("gap"), F.element_at(between, i + 2).alias("next")
-            ),
+            lambda value, i: F.struct(value.alias("value"), F.length(F.element_at(between, i + 1)).alias("gap")),
         )
 
         def step(state: Column, row: Column) -> Column:
-            start = state["at"] + F.length(row["gap"])
+            start = state["at"] + row["gap"]
             end = start + F.length(row["value"])
-            match = F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                row["value"].alias("value"),
-                F.right(row["gap"], F.lit(SURROUNDINGS)).alias("before"),
-                F.left(row["next"], F.lit(SURROUNDINGS)).alias("after"),
-            )
-            return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+            match = F.struct(start.alias("start"), end.alias("end"), row["value"].alias("value"))
+            found = F.when(wanted(row["value"]), F.concat(state["found"], F.array(match))).otherwise(state["found"])
+            return F.struct(end.alias("at"), found.alias("found"))
 
         start = F.struct(F.lit(0).alias("at"), none.alias("found"))
         return F.aggregate(rows, start, step, lambda state: state["found"])
@@ -109,7 +105,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def _personal_data_of(kind: str, text: Column) -> Column:
-    checked = F.filter(matches(text, PATTERNS[kind]), lambda m: _checked(kind, m["value"]))
+    checked = matches(text, PATTERNS[kind], lambda value: _checked(kind, value))
     named = F.transform(checked, lambda m: F.struct(F.lit(kind).alias("kind"), *(m[x].alias(x) for x in MATCH_FIELDS)))
     if not NEEDED[kind]:
         return named
@@ -117,7 +113,7 @@ def _personal_data_of(kind: str, text: Column) -> Column:
 
 
 def personal_data(text: Column) -> Column:
-    """Array of (kind, start, end, value, before, after): all personal data in a text, kind by kind."""
+    """Array of (kind, start, end, value): all personal data in a text, kind by kind."""
     return F.concat(*(_personal_data_of(kind, text) for kind in PATTERNS))
 
 
@@ -139,74 +135,93 @@ def span_count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def _surrounding_words(found: DataFrame) -> DataFrame:
-    """(doc_id, text_key, entity, word, start, end) for the words next to each protected value."""
-    spans = found.select("doc_id", "text_key", F.explode("found").alias("m"), F.col("found").alias("all"))
-    before = F.transform(
-        # A word that the cut may have shortened is left out.
-        F.filter(matches(F.col("m.before"), WORD), lambda w: (w["start"] > 0) | (F.length("m.before") < SURROUNDINGS)),
-        lambda w: F.struct(
-            F.lower(w["value"]).alias("word"),
-            (F.col("m.start") - F.length("m.before") + w["start"]).alias("start"),
-            (F.col("m.start") - F.length("m.before") + w["end"]).alias("end"),
-        ),
-    )
-    after = F.transform(
-        F.filter(matches(F.col("m.after"), WORD), lambda w: w["end"] < SURROUNDINGS),
-        lambda w: F.struct(F.lower(w["value"]).alias("word"), (F.col("m.end") + w["start"]).alias("start"), (F.col("m.end") + w["end"]).alias("end")),
-    )
-    words = F.filter(F.concat(before, after), lambda w: ~F.exists("all", lambda m: (w["start"] < m["end"]) & (m["start"] < w["end"])))
-    return spans.select(
-        "doc_id", "text_key", F.concat_ws(":", "m.kind", F.lower("m.value")).alias("entity"), F.explode(words).alias("w")
-    ).select("doc_id", "text_key", "entity", "w.*")
-
-
-def revealing_words(
-    documents: DataFrame, found: DataFrame, generalise_from: float, remove_from: float, min_documents: int
-) -> DataFrame:
-    """(doc_id, text_key, terms): the words of each document that give a protected value away."""
-    near = saved(_surrounding_words(found), "privacy-words")
-    by_document = near.select("entity", "word", "doc_id", "text_key").distinct()
-    together = by_document.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_documents)
-    near_any = near.select("word", "doc_id", "text_key").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
-    values = (
-        found.select(F.explode(F.array_distinct(F.transform("found", lambda m: F.concat_ws(":", m["kind"], F.lower(m["value"]))))).alias("entity"))
-        .groupBy("entity").agg(F.count("*").alias("with_value"))
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
+def _base_spans(found: Column) -> Column:
+    return F.transform(found, lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(False).alias("remove")))
+
+
+def _entity(match: Column) -> Column:
+    return F.concat_ws(":", match["kind"], F.lower(match["value"]))
+
+
+def _family(entity: Column) -> Column:
+    """The email domain or the network of an address, or else the kind of the value."""
+    return (
+        F.when(entity.startswith("email:"), F.regexp_extract(entity, "@.*", 0))
+        .when(entity.startswith("ip:"), F.regexp_extract(entity, r"^(.*)\.", 1))
+        .otherwise(F.substring_index(entity, ":", 1))
     )
-    total = F.lit(found.count())
-    information = F.log(total / F.col("with_value"))
-    disclosure = F.log(total * F.col("together") / (F.col("with_value") * F.col("with_word"))) / information
-    # A word is in at least the documents that have it near some value, which bounds what it can
-    # disclose. Common words fall short already, so only the others are counted in all texts.
-    possible = saved(
-        together.join(values, "entity").join(near_any, "word").where((information > 0) & (disclosure >= generalise_from)).drop("with_word"),
-        "privacy-pairs",
+
+
+def revealing_words(documents: DataFrame, found: DataFrame, generalise_from: float, remove_from: float) -> DataFrame:
+    """(doc_id, text_key, terms): every mention of the words that give a document's values away."""
+    total = found.count()
+    values = saved(
+        found.select(F.explode(F.array_distinct(F.transform("found", _entity))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_value")),
+        "privacy-values",
     )
+    most = values.agg(F.max("with_value")).first()[0]
+    if most is None:
+        return found.select("doc_id", "text_key", F.array().cast(f"array<struct<{TERM_TYPE}>>").alias("terms")).limit(0)
+    # A word discloses most if it is always with the most frequent value. What falls short even then, and
+    # a word of a single document if one is too little support, need not be paired with the values.
     words = (
-        documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), F.lit(0)))).alias("word"))
-        .join(possible.select("word").distinct(), "word", "left_semi")
+        documents.select(F.explode(_words(whole_text())).alias("word"))
         .groupBy("word").agg(F.count("*").alias("with_word"))
+        .where(F.log(total / F.col("with_word")) >= generalise_from * F.log(F.lit(total / most)) - 1e-9)
+        .where((F.col("with_word") > 1) | F.lit(1 / (1 + PRIOR_DOCUMENTS) >= generalise_from))
     )
+    held = found.where(F.size("found") > 0).select(
+        "doc_id", "text_key", F.array_distinct(F.transform("found", _entity)).alias("entities"), F.explode("words").alias("word")
+    )
+    held = saved(spread_join(held, words, ["word"], F.col("text_key"), "inner"), "privacy-words")
+    pairs = held.select("doc_id", "text_key", "word", "with_word", F.explode("entities").alias("entity"))
+    families = held.select("word", F.explode(F.array_distinct(F.transform("entities", _family))).alias("family"))
+    with_family = families.groupBy("family", "word").agg(F.count("*").alias("with_family"))
+    together = pairs.groupBy("entity", "word", "with_word").agg(F.count("*").alias("together"))
+    information = F.log(total / F.col("with_value"))
+    identified = F.log(total * F.col("together") / (F.col("with_value") * F.col("with_word"))) / information
+    others = F.col("with_family") - F.col("together")
+    support = (F.col("together") + PRIOR_DOCUMENTS * others / (others + PRIOR_DOCUMENTS)) / (F.col("together") + PRIOR_DOCUMENTS)
     revealing = (
-        possible.join(words, "word")
-        .select("entity", "word", disclosure.alias("disclosure"))
+        spread_join(together, values, ["entity"], F.col("word"), "inner")
+        .where(information > 0)
+        .withColumn("identified", identified)
+        .where(F.col("identified") >= generalise_from)
+        .withColumn("family", _family(F.col("entity")))
+        .join(with_family, ["family", "word"])
+        .select("entity", "word", (F.col("identified") * support).alias("disclosure"))
         .where(F.col("disclosure") >= generalise_from)
     )
-    return (
-        spread_join(near, revealing, ["entity", "word"], F.col("doc_id"), "inner")
-        .groupBy("doc_id", "text_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    by_document = saved(
+        spread_join(pairs, revealing, ["entity", "word"], F.col("doc_id"), "inner")
+        .groupBy("doc_id", "text_key", "word").agg(F.max("disclosure").alias("disclosure"))
         .groupBy("doc_id", "text_key")
         .agg(
-            F.collect_list(
-                F.struct(F.lit("term").alias("kind"), "start", "end", (F.col("disclosure") >= remove_from).alias("remove"))
-            ).alias("terms")
-        )
+            F.collect_list("word").alias("revealing"),
+            F.collect_list(F.when(F.col("disclosure") >= remove_from, F.col("word"))).alias("removed"),
+        ),
+        "privacy-revealing",
+    )
+    mentions = matches(whole_text(), WORD, lambda word: F.array_contains("revealing", F.lower(word)))
+    terms = F.transform(
+        mentions,
+        lambda w: F.struct(
+            F.lit("term").alias("kind"), w["start"].alias("start"), w["end"].alias("end"), F.array_contains("removed", F.lower(w["value"])).alias("remove")
+        ),
+    )
+    return (
+        found.where(F.size("found") > 0)
+        .join(by_document, ["doc_id", "text_key"])
+        .select("doc_id", "text_key", terms.alias("terms"))
+        .dropDuplicates(["doc_id", "text_key"])
     )
 
 
-def private_spans(
-    documents: DataFrame, generalise_from: float = 0.75, remove_from: float = 0.95, min_documents: int = 3
-) -> DataFrame:
+def private_spans(documents: DataFrame, generalise_from: float = 0.75, remove_from: float = 0.95) -> DataFrame:
     """(doc_id, text_key, base, spans) for every row of ``documents`` (doc_id, text).
 
     ``base`` holds the personal data found by pattern and ``spans`` also the revealing words;
@@ -214,20 +229,27 @@ def private_spans(
     the text that tells rows repeating a doc_id apart. A NULL text is empty and holds no spans.
     Rows with a NULL doc_id get their base spans only. Other columns are ignored.
     """
+    text = whole_text()
+    matched = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"), personal_data(text).alias("found"))
+    # Only texts that hold a value are needed again. Words are those outside the values, which a blank parts from their neighbours.
+    outside = rewritten(F.col("text"), ordered(_base_spans(F.col("found"))), dict.fromkeys(KINDS, " "))
     found = saved(
-        documents.select("doc_id", F.xxhash64(whole_text()).alias("text_key"), personal_data(whole_text()).alias("found")),
+        matched.select("doc_id", "text_key", "found", *(F.when(F.size("found") > 0, x).alias(name) for x, name in ((_words(outside), "words"), (F.col("text"), "text")))),
         "privacy-found",
     )
-    terms = revealing_words(documents, found, generalise_from, remove_from, min_documents)
-    base = F.transform("found", lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(False).alias("remove")))
-    every = F.concat(base, F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,end:int,remove:boolean>>")))
+    terms = revealing_words(documents, found, generalise_from, remove_from)
+    base = _base_spans(F.col("found"))
+    apart = F.filter(
+        F.coalesce("terms", F.array().cast(f"array<struct<{TERM_TYPE}>>")),
+        lambda w: ~F.exists("found", lambda m: (w["start"] < m["end"]) & (m["start"] < w["end"])),
+    )
     return found.join(terms, ["doc_id", "text_key"], "left").select(
-        "doc_id", "text_key", ordered(base).alias("base"), ordered(every).alias("spans")
+        "doc_id", "text_key", ordered(base).alias("base"), ordered(F.concat(base, apart)).alias("spans")
     )
 
 
-def rewritten(text: Column, spans: Column) -> Column:
-    """``text`` with its ordered ``spans`` replaced by general terms or removed.
+def rewritten(text: Column, spans: Column, terms: dict[str, str] = GENERAL_TERMS) -> Column:
+    """``text`` with its ordered ``spans`` replaced by the general ``terms`` of their kinds or removed.
 
     Overlapping spans are replaced as one, under the name of the first.
     """
@@ -235,7 +257,7 @@ def rewritten(text: Column, spans: Column) -> Column:
     def merge(state: Column, s: Column) -> Column:
         last = F.element_at(state, -1)
         joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["put"].alias("put"))
-        general = F.create_map(*(F.lit(x) for pair in GENERAL_TERMS.items() for x in pair))
+        general = F.create_map(*(F.lit(x) for pair in terms.items() for x in pair))
         put = F.when(s["remove"], "").otherwise(F.element_at(general, s["kind"]))
         fresh = F.struct(s["start"].alias("start"), s["end"].alias("end"), put.alias("put"))
         return F.when((F.size(state) > 0) & (s["start"] < F.try_element_at(state, F.lit(-1))["end"]), F.concat(F.slice(state, 1, F.greatest(F.size(state) - 1, F.lit(0))), F.array(joined))).otherwise(
