@@ -238,6 +238,17 @@ def test_url_rules_and_templates(spark):
     assert (rows[90]._url.host, rows[90]._url.path, rows[90]._url.verdict) == ("", "", "allow") and rows[96]._url.path == "/a/b/c/d/e/f/g"
 
 
+def test_templates_block_urls_that_no_rule_decides(spark):
+    rules = [Rule(True, "org"), Rule(False, "a.org", "/spam/")]
+    urls = [f"https://a.org/{part}/{i}" for part in ("spam", "read", "news") for i in range(40)]
+    undecided = [f"https://{host}/{part}/{i}" for host in ("b.net", "c.com") for part in ("spam", "read") for i in range(30)]
+    frame = spark.createDataFrame([(u,) for u in urls + undecided], "url string")
+    for volume in (1, 10):
+        rows = judged(frame.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(volume)))), rules).where("_url.rule is null").collect()
+        assert len(rows) == 120 * volume
+        assert all(r._url.verdict == ("block" if "/spam/" in r.url else "allow") for r in rows)
+
+
 def test_languages_use_host_and_markup_where_text_is_short(spark):
     known = [("the cat and the dog with that thing " * 3, "en"), ("der hund und die katze mit dem ding " * 3, "de")] * 20
     names, table = languages.language_tables(spark.createDataFrame(known, "text string, label string"))

@@ -1,8 +1,9 @@
 """URL verdicts from path templates, learnt from the URLs that given rules decide.
 
-Every host has a tree of path segments. Segments that vary (numbers, and positions with many values)
-become wildcards. Sibling branches are merged into the wildcard when their share of blocked URLs does
-not differ from their siblings' beyond chance, and kept apart when it does. The resulting templates are
+Every host has a tree of path segments. Segments that vary (numbers and long identifiers)
+become wildcards. Sibling branches are merged into the wildcard when their share of blocked URLs, among
+those a rule decides, does not differ from their siblings' beyond chance, and kept apart when it does. Where
+a host has too few decided URLs to tell, the same branch on all hosts together decides. The resulting templates are
 judged by purity: the share of blocked URLs among those a rule decides, smoothed towards the same
 template on all hosts and that towards the whole. URLs without a rule take their template's verdict.
 """
@@ -19,10 +20,10 @@ from tripyard.llm.tables import carried, saved, spread_join
 
 #: Segments below this depth count as one, so any path has a place in the tree.
 DEPTH = 4
-#: A position with more distinct values than this under one parent is variable.
-MAX_VALUES = 50
 #: Standard errors between a branch and its siblings that keep it apart.
 APART = 3.0
+#: Decided URLs that a branch and its siblings each need before they are compared.
+COMPARED_URLS = 10
 #: URLs that a prior is worth before a template has labels of its own.
 PRIOR_URLS = 10.0
 BLOCK_FROM = 0.7
@@ -65,6 +66,23 @@ def _segments(path: Column) -> Column:
     return F.when(F.size(parts) >= DEPTH, F.concat(head, F.array(tail))).otherwise(head)
 
 
+def _compared(branches: DataFrame, parent: list[str]) -> DataFrame:
+    """(parent, segment, apart, sure) for branches with ``n`` decided and ``b`` blocked URLs.
+
+    ``apart`` says whether a branch stands for itself, and ``sure`` whether the URLs suffice to tell.
+    """
+    parents = branches.groupBy(*parent).agg(F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
+    others_n, others_b = F.col("all_n") - F.col("n"), F.col("all_b") - F.col("b")
+    one = lambda count: F.greatest(count, F.lit(1))
+    pooled = (F.col("all_b") + 1) / (F.col("all_n") + 2)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / one(F.col("n")) + 1 / one(others_n)))
+    differs = F.abs(F.col("b") / one(F.col("n")) - others_b / one(others_n)) > APART * error
+    sure = (F.col("n") >= COMPARED_URLS) & (others_n >= COMPARED_URLS)
+    return spread_join(branches, parents, parent, F.col("segment"), "inner").select(
+        *parent, "segment", ((sure & differs) | (F.col("values") == 1)).alias("apart"), sure.alias("sure")
+    )
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
     """``paths`` (host, path, urls, labelled, blocked) with the ``template`` of each path.
 
@@ -76,19 +94,13 @@ def path_templates(paths: DataFrame) -> DataFrame:
         segment = F.get("segments", F.lit(depth))
         rows = saved(rows.withColumn("segment", F.when(segment.rlike(VARIABLE), WILDCARD).otherwise(segment)), "url-level")
         branches = rows.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("urls").alias("n"), F.sum("blocked").alias("b")
-        )
-        parents = branches.groupBy("host", "template").agg(
-            F.count("*").alias("values"), F.sum("n").alias("all_n"), F.sum("b").alias("all_b")
+            F.sum("labelled").alias("n"), F.sum("blocked").alias("b")
         )
-        others_n, others_b = F.col("all_n") - F.col("n"), F.col("all_b") - F.col("b")
-        pooled = (F.col("all_b") + 1) / (F.col("all_n") + 2)
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.greatest(others_n, F.lit(1))))
-        differs = F.abs(F.col("b") / F.col("n") - others_b / F.greatest(others_n, F.lit(1))) > APART * error
-        literal = (F.col("segment") != WILDCARD) & (others_n > 0) & (F.col("values") <= MAX_VALUES) & differs
+        everywhere = _compared(branches.groupBy("template", "segment").agg(F.sum("n").alias("n"), F.sum("b").alias("b")), ["template"])
+        shared = everywhere.select("template", "segment", F.col("apart").alias("apart_everywhere"))
         kept = (
-            spread_join(branches, parents, ["host", "template"], F.col("segment"), "inner")
-            .where(literal | ((F.col("values") == 1) & (F.col("segment") != WILDCARD)))
+            spread_join(_compared(branches, ["host", "template"]), shared, ["template", "segment"], F.col("host"), "inner")
+            .where((F.col("segment") != WILDCARD) & F.when(F.col("sure"), F.col("apart")).otherwise(F.col("apart_everywhere")))
             .select("host", "template", "segment", F.lit(True).alias("literal"))
         )
         rows = spread_join(rows, kept, ["host", "template", "segment"], F.col("path")).withColumn(
