@@ -61,6 +61,13 @@ def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     assert not any(rows[i].kept for i in range(30, 35))
 
 
+def test_lines_of_many_documents_are_boilerplate_in_a_large_source(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    texts = [f"{own(i)}\nAll rights reserved" if i < 1100 else own(i) for i in range(1200)]
+    rows = quality_rules.judged(documents(spark, texts), max_share=0.95).select("doc_id", "_rules.kept_text").collect()
+    assert len(rows) == 1200 and all(r.kept_text == own(r.doc_id) for r in rows)
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_texts):
     prints = [simhash.fingerprint(t or "", 3) for t in odd_texts]
     group = list(range(len(prints)))

@@ -5,9 +5,9 @@ Lines are normalised and hashed, and the documents holding each line are counted
 above the limits are removed, and a document that loses most of its text is rejected. Further rules
 reject documents that are short or repeat themselves.
 
-The limits bound the list of boilerplate lines per source: a line counts from ``max_share`` of the
-source's documents on, so there are at most (mean lines per document / max_share) of them, whatever the
-size of the source.
+A line is boilerplate above a share of its source's documents or above a fixed number of them, whichever
+is less, so that a large source hides no line that thousands of documents repeat. Documents meet the
+boilerplate lines in a join, line by line, so a source may have any number of them.
 """
 
 from __future__ import annotations
@@ -92,14 +92,17 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
-def frequent_lines(documents: DataFrame, max_share: float, min_documents: int) -> DataFrame:
-    """(key, frequent): per source, the hashes of lines that too many of its documents hold.
+def _line_hashes() -> Column:
+    return F.transform(_lines(whole_text()), lambda line: line["hash"])
+
+
+def frequent_lines(documents: DataFrame, max_share: float, min_documents: int, max_documents: int) -> DataFrame:
+    """(key, hash) of the lines that too many documents of a source hold.
 
     A pseudo line 0 in every document counts the documents themselves.
     """
-    hashes = F.transform(_lines(whole_text()), lambda line: line["hash"])
     counts = saved(
-        documents.select(_source_key(F.col("source")).alias("key"), F.explode(F.array_distinct(F.concat(F.array(F.lit(0)), hashes))).alias("hash"))
+        documents.select(_source_key(F.col("source")).alias("key"), F.explode(F.array_distinct(F.concat(F.array(F.lit(0)), _line_hashes()))).alias("hash"))
         .groupBy("key", "hash")
         .agg(F.count("*").alias("documents"))
         .where(f"documents >= {int(min_documents)} or hash = 0"),
@@ -108,44 +111,53 @@ def frequent_lines(documents: DataFrame, max_share: float, min_documents: int) -
     sizes = counts.where("hash = 0").select("key", F.col("documents").alias("all"))
     return (
         spread_join(counts.where("hash <> 0"), sizes, ["key"], F.col("hash"), "inner")
-        .where(F.col("documents") > max_share * F.col("all"))
-        .groupBy("key")
-        .agg(F.collect_list("hash").alias("frequent"))
+        .where(F.col("documents") > F.least(max_share * F.col("all"), F.lit(max_documents)))
+        .select("key", "hash")
     )
 
 
 def judged(
-    documents: DataFrame, max_share: float = 0.01, min_documents: int = 20, min_kept: float = 0.5
+    documents: DataFrame, max_share: float = 0.01, min_documents: int = 20, min_kept: float = 0.5, max_documents: int = 1000
 ) -> DataFrame:
     """``documents`` (text, source, ...) with a struct ``_rules`` of measures and the verdict.
 
     ``_rules`` holds the fields of ``text_measures``, ``base_failed`` (too short or repetitive),
-    ``kept_text`` (the text without lines that over ``max_share`` of the source's documents, and
-    at least ``min_documents``, hold) and ``kept``: false if ``base_failed`` or if under
+    ``kept_text`` (the text without lines that over ``max_share`` of the source's documents or over
+    ``max_documents``, and at least ``min_documents``, hold) and ``kept``: false if ``base_failed`` or if under
     ``min_kept`` of the text is left. NULL texts count as empty and fail, a NULL source is a source of
     its own, and repeated rows count as documents of their own. All other columns stay as they are.
     """
-    frequent = saved(frequent_lines(documents, max_share, min_documents), "frequent-lines").select(
-        F.col("key").alias("_key"), F.col("frequent").alias("_frequent")
+    frequent = saved(frequent_lines(documents, max_share, min_documents, max_documents), "frequent-lines")
+    key, text_hash = _source_key(F.col("source")), F.xxhash64(whole_text())
+    lines = documents.select(key.alias("key"), text_hash.alias("_text_hash"), F.explode(F.array_distinct(_line_hashes())).alias("hash"))
+    held = saved(
+        spread_join(lines, frequent, ["key", "hash"], F.col("_text_hash"), "inner")
+        .groupBy(F.col("key").alias("_key"), "_text_hash")
+        .agg(F.collect_set("hash").alias("_frequent")),
+        "boilerplate",
     )
-    text_hash = F.xxhash64(whole_text())
-    joined = spread_join(documents.withColumn("_key", _source_key(F.col("source"))), frequent, ["_key"], text_hash)
+    # Measured before the join, so that the texts themselves only move if they are asked for.
+    measured = documents.withColumns({
+        "_key": key,
+        "_text_hash": text_hash,
+        "_measures": text_measures(whole_text()),
+        "_sizes": F.transform(_lines(whole_text()), lambda line: F.struct(line["hash"].alias("hash"), line["chars"].alias("chars"))),
+    })
+    joined = spread_join(measured, held, ["_key", "_text_hash"], F.monotonically_increasing_id())
     chars = lambda lines: F.aggregate(lines, F.lit(0), lambda n, line: n + line["chars"])
 
-    def verdict(measures: Column) -> Column:
-        failed = (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * measures["n_words"])
-        return let(_lines(whole_text()), lambda lines: let(_without(lines), lambda left: F.struct(
-            *(measures[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-            failed.alias("base_failed"),
-            F.array_join(F.transform(left, lambda line: line["line"]), "\n").alias("kept_text"),
-            (~failed & (chars(left) >= min_kept * chars(lines))).alias("kept"),
-        )))
+    def without(lines: Column) -> Column:
+        return F.when(F.col("_frequent").isNull(), lines).otherwise(F.filter(lines, lambda line: ~F.array_contains("_frequent", line["hash"])))
 
-    def _without(lines: Column) -> Column:
-        found = F.array_intersect(F.transform(lines, lambda line: line["hash"]), F.coalesce("_frequent", F.array().cast("array<long>")))
-        return let(found, lambda hits: F.when(F.size(hits) == 0, lines).otherwise(F.filter(lines, lambda line: ~F.array_contains(hits, line["hash"]))))
-
-    return joined.select(*carried(documents, "_rules"), let(text_measures(whole_text()), verdict).alias("_rules"))
+    measures, sizes = F.col("_measures"), F.col("_sizes")
+    failed = (measures["n_words"] < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * measures["n_words"])
+    rules = F.struct(
+        *(measures[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        failed.alias("base_failed"),
+        F.array_join(F.transform(without(_lines(whole_text())), lambda line: line["line"]), "\n").alias("kept_text"),
+        (~failed & (chars(without(sizes)) >= min_kept * chars(sizes))).alias("kept"),
+    )
+    return joined.select(*carried(documents, "_rules"), rules.alias("_rules"))
 
 
 def cleaned(documents: DataFrame, **limits: float) -> DataFrame:
