@@ -56,16 +56,18 @@ def test_boilerplate_lines_go_and_depleted_documents_fail(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
     menu = " ".join(f"menu{k}" for k in range(50))
     texts = [f"{own(i)}\n{menu.upper() if i % 2 else menu}" for i in range(30)] + [f"{menu}\nlittle {i}" for i in range(5)]
-    rows = {r.doc_id: r._rules for r in quality_rules.judged(documents(spark, texts), max_share=0.1, min_documents=10).collect()}
-    assert all(rows[i].kept and rows[i].kept_text == own(i) for i in range(30))
+    judged_rows = quality_rules.judged(documents(spark, texts), max_share=0.1, min_documents=10).collect()
+    rows = {r.doc_id: r._rules for r in judged_rows}
+    kept_texts = {r.doc_id: r._kept_text for r in judged_rows}
+    assert all(rows[i].kept and kept_texts[i] == own(i) for i in range(30))
     assert not any(rows[i].kept for i in range(30, 35))
 
 
 def test_lines_of_many_documents_are_boilerplate_in_a_large_source(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
     texts = [f"{own(i)}\nAll rights reserved" if i < 1100 else own(i) for i in range(1200)]
-    rows = quality_rules.judged(documents(spark, texts), max_share=0.95).select("doc_id", "_rules.kept_text").collect()
-    assert len(rows) == 1200 and all(r.kept_text == own(r.doc_id) for r in rows)
+    rows = quality_rules.judged(documents(spark, texts), max_share=0.95).select("doc_id", "_kept_text").collect()
+    assert len(rows) == 1200 and all(r._kept_text == own(r.doc_id) for r in rows)
 
 
 def test_near_duplicates_match_all_pairs(spark, odd_texts):

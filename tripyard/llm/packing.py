@@ -11,23 +11,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from tripyard.llm.tables import whole_text
+from tripyard.llm.tokens import Encoder, encoder, in_groups
 
 LINEAR_COST = 1.0
 #: Attention work per pair of tokens, relative to the work per token.
 QUADRATIC_COST = 1 / 4096
 GROUP_TOKENS = 1 << 20
 ID_BYTES = 4
-#: Characters handed to the tokenizer at once.
-ENCODED_CHARS = 1 << 17
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple[int, int, np.ndarray, int]
@@ -70,21 +67,10 @@ def packed_group(documents: list[tuple[int, np.ndarray]], capacity: int, first:
     return rows, first + used
 
 
-@cache
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
-def _encoded(texts: list[str], tokenizer: Tokenizer, end_id: int) -> Iterator[np.ndarray]:
-    at = 0
-    while at < len(texts):
-        upto, chars = at, 0
-        while upto < len(texts) and (upto == at or chars + len(texts[upto]) <= ENCODED_CHARS):
-            chars += len(texts[upto])
-            upto += 1
-        for encoding in tokenizer.encode_batch_fast(texts[at:upto], add_special_tokens=False):
-            yield np.array([*encoding.ids, end_id], dtype="<u4")
-        at = upto
+def _encoded(texts: list[str], encode: Encoder, end_id: int) -> Iterator[np.ndarray]:
+    for group in in_groups(texts):
+        for ids in encode(texts[group]):
+            yield np.array([*ids, end_id], dtype="<u4")
 
 
 def packed(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -101,12 +87,12 @@ def packed(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Spark runs one task per core; threads of the tokenizer's own would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _tokenizer(definition)
+        encode = encoder(definition)
         group: list[tuple[int, np.ndarray]] = []
         size, sequence = 0, TaskContext.get().partitionId() << 32
         columns = [field.split()[0] for field in SCHEMA.split(", ")]
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], _encoded(batch["text"].tolist(), tokenizer, end_id)):
+            for doc_id, ids in zip(batch["doc_id"], _encoded(batch["text"].tolist(), encode, end_id)):
                 group.append((None if pd.isna(doc_id) else int(doc_id), ids))
                 size += len(ids)
                 if size >= GROUP_TOKENS:

@@ -119,13 +119,14 @@ def frequent_lines(documents: DataFrame, max_share: float, min_documents: int, m
 def judged(
     documents: DataFrame, max_share: float = 0.01, min_documents: int = 20, min_kept: float = 0.5, max_documents: int = 1000
 ) -> DataFrame:
-    """``documents`` (text, source, ...) with a struct ``_rules`` of measures and the verdict.
-
-    ``_rules`` holds the fields of ``text_measures``, ``base_failed`` (too short or repetitive),
-    ``kept_text`` (the text without lines that over ``max_share`` of the source's documents or over
-    ``max_documents``, and at least ``min_documents``, hold) and ``kept``: false if ``base_failed`` or if under
-    ``min_kept`` of the text is left. NULL texts count as empty and fail, a NULL source is a source of
-    its own, and repeated rows count as documents of their own. All other columns stay as they are.
+    """``documents`` (text, source, ...) with a struct ``_rules`` of measures and the verdict, and ``_kept_text``.
+
+    ``_kept_text`` is the text without lines that over ``max_share`` of the source's documents or over
+    ``max_documents``, and at least ``min_documents``, hold. ``_rules`` holds the fields of ``text_measures``,
+    ``base_failed`` (too short or repetitive) and ``kept``: false if ``base_failed`` or if under
+    ``min_kept`` of the text is left. Texts are shuffled only where ``_kept_text`` or the text is asked for.
+    NULL texts count as empty and fail, a NULL source is a source of its own, and repeated rows count as
+    documents of their own. All other columns stay as they are.
     """
     frequent = saved(frequent_lines(documents, max_share, min_documents, max_documents), "frequent-lines")
     key, text_hash = _source_key(F.col("source")), F.xxhash64(whole_text())
@@ -154,16 +155,16 @@ def judged(
     rules = F.struct(
         *(measures[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         failed.alias("base_failed"),
-        F.array_join(F.transform(without(_lines(whole_text())), lambda line: line["line"]), "\n").alias("kept_text"),
         (~failed & (chars(without(sizes)) >= min_kept * chars(sizes))).alias("kept"),
     )
-    return joined.select(*carried(documents, "_rules"), rules.alias("_rules"))
+    kept_text = F.array_join(F.transform(without(_lines(whole_text())), lambda line: line["line"]), "\n")
+    return joined.select(*carried(documents, "_rules", "_kept_text"), rules.alias("_rules"), kept_text.alias("_kept_text"))
 
 
 def cleaned(documents: DataFrame, **limits: float) -> DataFrame:
     """The documents that pass, without their boilerplate lines.
 
-    A column ``_rules`` of the documents is replaced by that of ``judged``.
+    Columns ``_rules`` and ``_kept_text`` of the documents are replaced by those of ``judged``.
     """
     passed = judged(documents, **limits).where("_rules.kept")
-    return passed.withColumn("text", F.col("_rules.kept_text")).select(carried(documents))
+    return passed.withColumn("text", F.col("_kept_text")).select(carried(documents))

@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import (
+    infilling,
     languages,
     mixture,
     packing,
     privacy,
     quality_model,
     quality_rules,
+    repeats,
     simhash,
     text_hashes,
     toxicity,
     url_templates,
 )
-from tripyard.llm.tables import hash_bucket, labelled_texts
+from tripyard.llm.alignment import Aligner
+from tripyard.llm.tables import hash_bucket, labelled_texts, saved
 
 #: Labelled documents a classifier learns from, at most.
 TRAINING_DOCUMENTS = 20_000
@@ -28,7 +31,10 @@ GOOD_FROM = 0.3
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_BITS = 2
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
+#: Bytes that must recur together before they are taken out.
+REPEATED_BYTES = 200
 #: Which hosts and paths to take or leave, whatever their templates say.
 URL_RULES = (
     url_templates.Rule(True, "org"),
@@ -45,7 +51,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measures and whether it passes the quality rules."""
-    return quality_rules.judged(table(spark, tables_dir, "documents")).select("doc_id", "_rules.*").drop("kept_text")
+    return quality_rules.judged(table(spark, tables_dir, "documents")).select("doc_id", "_rules.*")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,3 +160,59 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return languages.identified(texts, known, letters)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens fall together in every document, and how usual its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = Aligner(f"{folder}/{TOKENIZER}", f"{folder}/{PIECE_TOKENIZER}")
+    aligned = aligner.aligned(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    texts = F.col("_aligned.groups")
+    documents = saved(
+        aligned.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            "_aligned.n_a",
+            "_aligned.n_b",
+            "_aligned.links",
+            F.when(texts == "", "").otherwise(F.sha2(texts, 256)).alias("groups_sha256"),
+        ),
+        "token-links",
+    )
+    n_links = F.octet_length("links").cast("long") / 4
+    return documents.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        n_links.cast("long").alias("n_groups"),
+        n_links.cast("long").alias("n_links"),
+        aligner.link_counts(documents).of(F.col("links")).alias("usual"),
+        "groups_sha256",
+    ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "usual.*", "groups_sha256")
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, by digest, and the digest of the text rebuilt from it."""
+    text, form = F.col("_infill.text"), F.col("_infill.form")
+    return infilling.infilled(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("_infill.units").alias("n"),
+        form.alias("form"),
+        "_infill.prefix_chars",
+        "_infill.middle_chars",
+        F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(infilling.restored(text, form), 256).alias("restored_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when all copies of any recurring 200 bytes go, by count and digest."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = repeats.without_repeats(documents, REPEATED_BYTES, keep_first=False)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("_repeats.kept")).cast("long").alias("n_removed"),
+        F.size("_repeats.spans").cast("long").alias("n_spans"),
+        F.sha2(F.col("_repeats.kept"), 256).alias("kept_sha256"),
+    )
