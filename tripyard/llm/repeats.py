@@ -10,7 +10,8 @@ windows always meet, without moving every suffix of the corpus:
 3. Tasks put the windows of each anchor's segments in suffix order. The nearest smaller positions before and after
    a window in that order hold its longest previous factor: the longest match that starts earlier in the corpus.
    Where it covers the window, the window is a later copy, and the match it came from is the first one.
-4. An anchor with more differing segments than one task should hold has its windows dealt out by their own hash.
+4. An anchor with more differing segments than one task should hold is dealt out by more of the text around it: by
+   what some neighbouring windows have in common, and, only where texts differ beyond that, by single windows.
 
 "Earlier" means a smaller doc_id, then a smaller hash of doc_id and text, then a smaller offset.
 """
@@ -18,6 +19,7 @@ windows always meet, without moving every suffix of the corpus:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,7 @@ ARRAY_BYTES = 1 << 20
 #: A position and two ranks share one 64-bit sort key.
 RANK_BITS = 21
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
-SEGMENTS = "_id long, _hash long, start long, windows int, anchor long, segment long"
+SEGMENTS = "_id long, _hash long, start long, windows int, anchor_at int, anchor long, segment long"
 SPANS = "array<struct<from:long,to:long>>"
 MATCHED = {
     "anchor": "long",
@@ -47,13 +49,17 @@ MATCHED = {
     "start": "long",
     "later": SPANS,
     "copied": SPANS,
-    "single": "array<struct<high:long,low:long>>",
+    "parts": "array<struct<common:struct<high:long,low:long>,whole:long,from:long,windows:array<struct<high:long,low:long>>>>",
 }
 
 
-def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segments of a text of at least ``min_bytes``: first window, window after the last, anchor hash."""
-    length = 1 << max(0, (min_bytes // 4).bit_length() - 1)
+def anchor_length(min_bytes: int) -> int:
+    return 1 << max(0, (min_bytes // 4).bit_length() - 1)
+
+
+def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """Segments of a text of at least ``min_bytes``: first window, window after the last, anchor's place and hash."""
+    length = anchor_length(min_bytes)
     hashes = (data.astype(np.uint64) + np.uint64(1)) * MIX[0]
     covered = 1
     while covered < length:
@@ -71,15 +77,15 @@ def anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, n
     smallest = np.minimum(smallest[:windows], smallest[span - covered : span - covered + windows])
     places = (smallest & low).astype(np.int64)
     first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-    return first, np.r_[first[1:], windows], hashes[places[first]].view(np.int64)
+    return first, np.r_[first[1:], windows], places[first], hashes[places[first]].view(np.int64)
 
 
 def _segments_of(text: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
     for block in range(0, len(text) - min_bytes + 1, BLOCK):
         part = text[block : block + BLOCK + min_bytes - 1]
-        first, after, anchor = anchors(np.frombuffer(part, dtype=np.uint8), min_bytes)
+        first, after, place, anchor = anchors(np.frombuffer(part, dtype=np.uint8), min_bytes)
         hashes = [xxhash.xxh3_64_intdigest(part[i:j]) for i, j in zip(first.tolist(), (after + min_bytes - 1).tolist())]
-        yield first + block, after - first, anchor, np.array(hashes, dtype=np.uint64).view(np.int64)
+        yield first + block, after - first, place - first, anchor, np.array(hashes, dtype=np.uint64).view(np.int64)
 
 
 def longest_previous_factors(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,22 +164,43 @@ def _matched(rows: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
     length, source = longest_previous_factors(data, starts, min_bytes)
     copied = np.zeros(len(starts), dtype=bool)
     copied[source[length > 0]] = True
-    found = rows.drop(columns=["bytes", "spread"])
+    found = rows.drop(columns="bytes")
     for name, marked in (("later", length > 0), ("copied", copied)):
         spans = _spans(marked, owner, first)
         found[name] = [spans.get(i, []) for i in range(len(rows))]
-    found["single"] = None
+    found["parts"] = None
     return found[(found["copies"] > 1) | (found["later"].str.len() > 0) | (found["copied"].str.len() > 0)]
 
 
-def _single_windows(rows: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
-    """The segments with the 128-bit hash of each of their windows."""
+def _hash_128(data: bytes, seed: int = 0) -> dict:
+    digest = xxhash.xxh3_128_digest(data, seed)
+    return {"high": int.from_bytes(digest[:8], "big", signed=True), "low": int.from_bytes(digest[8:], "big", signed=True)}
 
-    def hashes(data: bytes) -> list[dict]:
-        whole = (xxhash.xxh3_128_digest(data[i : i + min_bytes]) for i in range(len(data) - min_bytes + 1))
-        return [{"high": int.from_bytes(h[:8], "big", signed=True), "low": int.from_bytes(h[8:], "big", signed=True)} for h in whole]
 
-    return rows.drop(columns=["bytes", "spread"]).assign(later=None, copied=None, single=rows["bytes"].map(hashes))
+def _parts(data: bytes, anchor_at: int, min_bytes: int) -> list[dict]:
+    """A segment's windows in parts, by their distance to the anchor: equal windows fall into the same part.
+
+    ``common`` names the bytes that all windows at the part's distances share, ``whole`` all bytes of the part.
+    """
+    width = isqrt(min_bytes - anchor_length(min_bytes)) + 1
+    parts, start, windows = [], 0, len(data) - min_bytes + 1
+    while start < windows:
+        part = (anchor_at - start) // width
+        after = min(windows, anchor_at - part * width + 1)
+        common = data[anchor_at - part * width : anchor_at - (part + 1) * width + 1 + min_bytes]
+        parts.append({
+            "common": _hash_128(common, part),
+            "whole": xxhash.xxh3_64_intdigest(data[start : after + min_bytes - 1], anchor_at - start) - (1 << 63),
+            "from": start,
+            "windows": [_hash_128(data[i : i + min_bytes]) for i in range(start, after)],
+        })
+        start = after
+    return parts
+
+
+def _dealt_parts(rows: pd.DataFrame, min_bytes: int) -> pd.DataFrame:
+    parts = [_parts(data, at, min_bytes) for data, at in zip(rows["bytes"], rows["anchor_at"].tolist())]
+    return rows.assign(later=None, copied=None, parts=parts)
 
 
 def _matches(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.DataFrame]:
@@ -189,7 +216,7 @@ def _matches(batches: Iterator[pd.DataFrame], min_bytes: int) -> Iterator[pd.Dat
         batch = batch[~repeated]
         spread = batch["spread"] > 0
         if spread.any():
-            yield _single_windows(batch[spread], min_bytes)[columns]
+            yield _dealt_parts(batch[spread], min_bytes)[columns]
             batch = batch[~spread]
         # An anchor's segments take ANCHOR_BYTES at most, so cutting at every such size keeps arrays in bounds.
         filled = (batch["bytes"].str.len().cumsum() // ANCHOR_BYTES).to_numpy()
@@ -232,7 +259,8 @@ def _segments(documents: DataFrame, min_bytes: int) -> DataFrame:
 def _repeated_segments(documents: DataFrame, min_bytes: int) -> DataFrame:
     """The segments whose anchor occurs elsewhere too."""
     segments = _segments(documents, min_bytes)
-    again = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Saved, so that the join deals out an anchor of many segments by its measured size.
+    again = saved(segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeat-anchors")
     return saved(segments.join(again, "anchor"), "repeat-segments")
 
 
@@ -240,13 +268,13 @@ def _matched_segments(documents: DataFrame, segments: DataFrame, min_bytes: int)
     """One of each group of equal segments, with the windows that recur in other segments."""
     place = F.struct("_id", "_hash", "start")
     distinct = saved(
-        segments.groupBy("anchor", "segment", "windows").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "repeat-distinct"
+        segments.groupBy("anchor", "segment", "windows", "anchor_at").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "repeat-distinct"
     )
     crowded = distinct.groupBy("anchor").agg(F.sum(F.col("windows") + min_bytes).alias("bytes")).where(F.col("bytes") > ANCHOR_BYTES)
     wanted = (
         distinct.join(crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left")
         .groupBy("place._id", "place._hash")
-        .agg(F.collect_list(F.struct("place.start", "windows", "anchor", "segment", "copies", "crowded")).alias("wanted"))
+        .agg(F.collect_list(F.struct("place.start", "windows", "anchor_at", "anchor", "segment", "copies", "crowded")).alias("wanted"))
     )
     cut = F.expr(f"substring(cast(text as binary), cast(wanted.start + 1 as int), wanted.windows + {min_bytes - 1})")
     texts = (
@@ -262,17 +290,28 @@ def _matched_segments(documents: DataFrame, segments: DataFrame, min_bytes: int)
 
 
 def _crowded_matches(matched: DataFrame) -> DataFrame:
-    """Later and copied windows of segments whose windows were dealt out singly."""
-    single = matched.where("single is not null").dropDuplicates(["anchor", "segment"])
-    windows = single.select("*", F.posexplode("single").alias("at", "window")).drop("single")
-    place = F.struct("_id", "_hash", "start", "at")
-    shared = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    span = F.struct(F.col("at").cast("long").alias("from"), (F.col("at") + 1).cast("long").alias("to"))
-    later = F.col("first") < place
-    return (
-        windows.join(shared, "window")
-        .groupBy("anchor", "segment")
-        .agg(F.collect_list(F.when(later, span)).alias("later"), F.collect_list(F.when(~later, span)).alias("copied"))
+    """Later and copied windows of segments that were dealt out in parts."""
+    segments = matched.where("parts is not null").dropDuplicates(["anchor", "segment"])
+    parts = segments.select("anchor", "segment", "_id", "_hash", "start", F.explode("parts").alias("part")).select(
+        "anchor", "segment", F.struct("_id", "_hash", (F.col("start") + F.col("part.from")).alias("start")).alias("place"), "part.*"
+    )
+    shared = (
+        parts.groupBy("common")
+        .agg(F.count("*").alias("n"), F.min("place").alias("first"), (F.min("whole") < F.max("whole")).alias("differ"))
+        .where("n > 1")
+        .drop("n")
+    )
+    shared_parts = saved(parts.join(shared, "common").drop("common", "whole"), "repeat-parts")
+    alike = shared_parts.where("not differ").select("anchor", "segment", "place", "first", "from", F.size("windows").alias("size"))
+    windows = shared_parts.where("differ").select("anchor", "segment", "place", "from", F.posexplode("windows").alias("at", "window"))
+    windows = windows.select(
+        "anchor", "segment", "window", F.struct("place._id", "place._hash", (F.col("place.start") + F.col("at")).alias("start")).alias("place"), (F.col("from") + F.col("at")).alias("from")
+    )
+    again = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
+    found = alike.unionByName(windows.join(again, "window").drop("window").withColumn("size", F.lit(1)))
+    span, later = F.struct("from", (F.col("from") + F.col("size")).alias("to")), F.col("first") < F.col("place")
+    return found.groupBy("anchor", "segment").agg(
+        F.collect_list(F.when(later, span)).alias("later"), F.collect_list(F.when(~later, span)).alias("copied")
     )
 
 
