@@ -46,6 +46,9 @@ CASES = {
     "unmatched_zone_trips": ref.UNMATCHED_ZONE_TRIPS,
     "zone_dimension_audit": ref.ZONE_DIMENSION_AUDIT,
     "fare_component_mismatch": ref.FARE_COMPONENT_MISMATCH,
+    "pickup_wait_by_zone": ref.PICKUP_WAIT_BY_ZONE,
+    "shared_ride_potential": ref.SHARED_RIDE_POTENTIAL,
+    "revenue_cube": ref.REVENUE_CUBE,
 }
 
 

@@ -10,11 +10,12 @@ enrichment, stores, streams) write beneath the shared folder named by
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans import audits, clusters, demand, forecast, graph, models, operations, revenue, views
+from tripyard.plans import audits, availability, clusters, demand, forecast, graph, levels, models, operations, revenue, route_sets, views
 from tripyard.operators.ordering import order_by_source
 from tripyard.schema import CANONICAL_COLUMNS
 from tripyard.sources import filesystem as fsys
@@ -23,6 +24,10 @@ from tripyard.warehouse.clean import ZONE_COLUMNS, rebuild_clean, write_enriched
 from tripyard.warehouse.refresh import Warehouse
 
 
+#: The dates that the landed monthly files cover.
+FIRST_DATE, LAST_DATE = dt.date(2021, 1, 1), dt.date(2024, 11, 30)
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.clean_trips(spark, tables_dir)
 
@@ -249,6 +254,34 @@ def files_changed_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Availability, demand levels, routes and travel times.
+
+
+def pickup_wait_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median wait in each zone from the last dropoff to the next pickup, per month."""
+    return availability.pickup_wait_by_zone(_clean(spark, tables_dir))
+
+
+def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with one passenger per date, and how many pairs of them could have shared a taxi."""
+    return availability.shared_ride_potential(_clean(spark, tables_dir))
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of level daily demand per pickup borough."""
+    return levels.demand_change_points(_clean(spark, tables_dir), landed.zones(spark, tables_dir), FIRST_DATE, LAST_DATE)
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest travel time between any two zones that trips connect."""
+    return graph.zone_travel_times(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue by pickup borough, payment type and month, with all subtotals."""
+    return revenue.revenue_cube(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
 # Jobs that write tables beneath the shared work folder.
 
 
@@ -277,6 +310,13 @@ def enrich_trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*CANONICAL_COLUMNS, *ZONE_COLUMNS)
 
 
+def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each month's routes as a sketch; about how many are new or gone against every earlier month."""
+    stored = f"{_job_root(spark, 'monthly-routes')}/months"
+    route_sets.monthly_routes(_clean(spark, tables_dir)).write.parquet(stored)
+    return route_sets.route_changes(spark.read.parquet(stored))
+
+
 def publish_analytics_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the fourteen views over clean trips and zones; list them with their columns."""
     return views.publish(spark, _clean(spark, tables_dir), landed.zones(spark, tables_dir))

@@ -91,13 +91,13 @@ def late_trip_rows(raw: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def _row_hash_chunks(prefix: str, seed_cols) -> list:
+def row_hash_chunks(prefix: str, seed_cols) -> list:
     """A 64-bit row hash split into four 16-bit chunks, so per-file sums never overflow."""
     h = F.xxhash64(*seed_cols)
     return [F.shiftrightunsigned(h, 16 * k).bitwiseAND(F.lit(0xFFFF)).alias(f"{prefix}{k}") for k in range(4)]
 
 
-def _hash_inputs(raw: DataFrame) -> list:
+def row_hash_inputs(raw: DataFrame) -> list:
     """Trip columns with -0.0 read as 0.0, so rows that group together hash alike."""
     doubles = {f.name for f in raw.schema.fields if f.dataType.typeName() == "double"}
     return [
@@ -115,7 +115,7 @@ def file_fingerprints(raw: DataFrame) -> DataFrame:
     a per-file aggregate, combined map-side, so only one small row per file and
     task is shuffled.
     """
-    hashed = raw.select(SOURCE_COLUMN, *_row_hash_chunks("h", _hash_inputs(raw)))
+    hashed = raw.select(SOURCE_COLUMN, *row_hash_chunks("h", row_hash_inputs(raw)))
     sums = [F.sum(f"h{k}").alias(f"h{k}") for k in range(4)]
     return hashed.groupBy(SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rows"), *sums)
 

@@ -448,3 +448,36 @@ counts AS (SELECT moment, count(*) AS n FROM moments JOIN m ON b <= moment AND e
 SELECT CAST(moment AS DATE), n, moment FROM counts
 QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
 """
+
+PICKUP_WAIT_BY_ZONE = TRIPS + """,
+p AS (SELECT PULocationID AS zone, tpep_pickup_datetime AS moment FROM t WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND PULocationID IS NOT NULL),
+d AS (SELECT DISTINCT DOLocationID AS zone, tpep_dropoff_datetime AS moment FROM t WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+w AS (
+    SELECT p.zone, year(p.moment) AS y, month(p.moment) AS m, date_diff('microsecond', d.moment, p.moment) AS wait
+    FROM p ASOF LEFT JOIN d ON p.zone = d.zone AND p.moment >= d.moment
+)
+SELECT zone, y, m, count(*), count(wait), list_sort(list(wait) FILTER (wait IS NOT NULL))[(count(wait) + 1) // 2] / 60e6
+FROM w GROUP BY zone, y, m
+"""
+
+SHARED_RIDE_POTENTIAL = TRIPS + """,
+s AS (SELECT DISTINCT * EXCLUDE (Source_data) FROM clean WHERE passenger_count = 1 AND tpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+o AS (
+    SELECT CAST(tpep_pickup_datetime AS DATE) AS day, PULocationID AS a, DOLocationID AS b, tpep_pickup_datetime AS moment,
+           row_number() OVER (PARTITION BY day, a, b ORDER BY moment) AS place,
+           coalesce(moment - lag(moment) OVER (PARTITION BY day, a, b ORDER BY moment) > INTERVAL 5 MINUTE, true) AS begins
+    FROM s
+),
+r AS (SELECT *, max(CASE WHEN begins THEN place END) OVER (PARTITION BY day, a, b ORDER BY place) AS run FROM o)
+SELECT day, count(*), count(*) FILTER ((place - run) % 2 = 1) FROM r GROUP BY day
+"""
+
+REVENUE_CUBE = TRIPS + """
+SELECT grouping(pickup_borough) = 1, grouping(payment_type) = 1, grouping(yr) = 1, pickup_borough, payment_type, yr, mo,
+       count(*), sum(total_c) / 100
+FROM t JOIN pz ON PULocationID = pid
+GROUP BY GROUPING SETS (
+    (pickup_borough, payment_type, yr, mo), (pickup_borough, payment_type), (pickup_borough, yr, mo), (payment_type, yr, mo),
+    (pickup_borough), (payment_type), (yr, mo), ()
+)
+"""

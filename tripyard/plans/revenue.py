@@ -23,6 +23,7 @@ from tripyard.functions.measures import (
     units,
     units_mean,
     units_rounded_sum,
+    units_sum,
 )
 from tripyard.operators.quality import card_trips
 from tripyard.operators.zones import Zones, with_pickup_zone, with_route_zones
@@ -186,3 +187,21 @@ def monthly_borough_kpis(trips: DataFrame, zones: Zones) -> DataFrame:
             percentage(count_if(F.col("payment_type") == CARD_PAYMENT), F.count(F.lit(1))).alias("card_share_pct"),
         )
     )
+
+
+def revenue_cube(trips: DataFrame, zones: Zones) -> DataFrame:
+    """Trips and revenue by pickup borough, payment type and month, with every subtotal and the grand total.
+
+    ``all_boroughs``, ``all_payment_types`` and ``all_months`` tell a total from a group whose value is NULL. Trips are
+    aggregated once to the finest groups, and only those are repeated for the eight ways to total them.
+    """
+    finest = (
+        with_pickup_zone(trips, zones, "pickup")
+        .groupBy("pickup_borough", "payment_type", F.struct(cal.year().alias("year"), cal.month().alias("month")).alias("period"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(units("total_amount")).alias("revenue"))
+    )
+    return finest.cube("pickup_borough", "payment_type", "period").agg(
+        *(F.grouping(column).cast("boolean").alias(name) for column, name in (("pickup_borough", "all_boroughs"), ("payment_type", "all_payment_types"), ("period", "all_months"))),
+        F.sum("trips").cast("bigint").alias("total_trips"),
+        units_sum(F.col("revenue")).alias("total_revenue"),
+    ).select("all_boroughs", "all_payment_types", "all_months", "pickup_borough", "payment_type", "period.year", "period.month", "total_trips", "total_revenue")
