@@ -10,15 +10,20 @@ import os
 
 import pyarrow.parquet as pq
 
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, spark_rows
 from tests.test_ingest_scenarios import folders, raw_counts, write_v1
+from tripyard.plans import demand, revenue
+from tripyard.plans.views import view_frames
 from tripyard.sources import landed
 from tripyard.sources.listing import LISTING_SCHEMA
 from tripyard.streaming import ingest
+from tripyard.streaming.aggregates import start_store_refresh
 from tripyard.streaming.ingest import load_report, start_landing_load
 from tripyard.warehouse.corrections import reload_changed, withdraw_redelivered
+from tripyard.warehouse.demand_store import DemandStore, daily_revenue_store
 from tripyard.warehouse.ingest import list_landed, load_files, load_incremental, read_landed_files
 from tripyard.warehouse.refresh import Warehouse, refresh
+from tripyard.warehouse.stored_views import refresh_stored_views, stored_views
 
 __all__ = ["folders"]
 JANUARY, FEBRUARY, MARCH = (f"yellow_tripdata_2023-0{month}.parquet" for month in (1, 2, 3))
@@ -126,3 +131,72 @@ def test_published_views_show_the_rows_of_a_refresh(spark, folders):
     write_v1(f"{landing}/{FEBRUARY}", 4, 2)
     refresh(spark, landing, root, zones=zones)
     assert spark.sql(total).first()[0] == 9
+
+
+def test_stored_daily_views_follow_withdrawals_and_reloads(spark, folders):
+    landing, root = folders
+    for name in (JANUARY, "copy.parquet"):
+        write_v1(f"{landing}/{name}", 300, 1)
+    warehouse = Warehouse(spark, root)
+    refresh(spark, landing, root)
+    stores = {
+        demand.demand_over_time: DemandStore(spark, f"{root}/stores/demand"),
+        revenue.total_fare_revenue_over_time: daily_revenue_store(spark, f"{root}/stores/revenue"),
+    }
+
+    def follow(trips):
+        for i, (view, store) in enumerate(stores.items()):
+            start_store_refresh(spark, warehouse.raw.root, store, f"{root}/follow-{i}").awaitTermination()
+            got = spark_rows(store.view())
+            assert_same_rows(got, spark_rows(view(warehouse.clean.read())))
+            assert sum(r[-1] for r in got) == trips or view is not demand.demand_over_time
+            assert store.refresh_from(warehouse.raw) == 0
+
+    follow(600)
+    listing = spark.createDataFrame([(f"landing/{JANUARY}", 1, dt.datetime(2023, 2, 1))], LISTING_SCHEMA)
+    assert withdraw_redelivered(warehouse, listing).count() == 1
+    follow(300)
+    # The new content covers the first of the two dates only.
+    write_v1(f"{landing}/{JANUARY}", 1, 1)
+    reload_changed(warehouse, landing)
+    follow(1)
+    keep_schema_only(f"{landing}/{JANUARY}")
+    reload_changed(warehouse, landing)
+    follow(0)
+
+
+def test_streaming_load_takes_up_files_delivered_again(spark, folders):
+    landing, root = folders
+    write_v1(f"{landing}/{JANUARY}", 4, 1)
+    write_v1(f"{landing}/{FEBRUARY}", 3, 2)
+    whole = open(f"{landing}/{FEBRUARY}", "rb").read()
+    with open(f"{landing}/{FEBRUARY}", "wb") as cut_off:
+        cut_off.write(whole[: len(whole) // 2])
+    raw, checkpoint = Warehouse(spark, root).raw, os.path.join(os.path.dirname(root), "checkpoint")
+    start_landing_load(spark, landing, raw.root, checkpoint).awaitTermination()
+    assert {r.file_name: r.status for r in load_report(spark, raw.root).collect()} == {JANUARY: "loaded", FEBRUARY: "failed"}
+    with open(f"{landing}/{FEBRUARY}", "wb") as again:
+        again.write(whole)
+    start_landing_load(spark, landing, raw.root, checkpoint).awaitTermination()
+    assert {r.file_name: r.row_count for r in load_report(spark, raw.root).collect()} == {JANUARY: 4, FEBRUARY: 3}
+    assert raw.read().count() == 7
+
+
+def test_stored_views_follow_the_landing_folder(spark, folders):
+    landing, root = folders
+    zones = landed.zones(spark, data_dir("sf0.001"))
+    write_v1(f"{landing}/{JANUARY}", 5, 1)
+    warehouse, views = Warehouse(spark, root), stored_views(Warehouse(spark, root))
+    assert len(refresh_stored_views(warehouse, landing, zones)) == 14
+    opened = views.read("demand_over_time")
+
+    write_v1(f"{landing}/{JANUARY}", 3, 1, seed=1)
+    for name in (FEBRUARY, MARCH):
+        write_v1(f"{landing}/{name}", 4, 2)
+    assert len(refresh_stored_views(warehouse, landing, zones)) == 14
+    assert clean_counts(warehouse) == {JANUARY: 3, FEBRUARY: 4}
+    for name, view in view_frames(warehouse.clean.read(), zones).items():
+        assert_same_rows(spark_rows(views.read(name)), spark_rows(view))
+    assert refresh_stored_views(warehouse, landing, zones) == []
+    # Readers of the copy before keep it.
+    assert opened.agg({"total_trips": "sum"}).first()[0] == 5

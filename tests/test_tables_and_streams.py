@@ -68,25 +68,6 @@ def test_failed_rebuild_keeps_the_published_snapshot(spark, root):
     assert_same_rows(spark_rows(clean.read()), spark_rows(good))
 
 
-def test_streamed_daily_views_equal_batch_views(spark, root):
-    raw = RawTripTable(spark, os.path.join(root, "raw"))
-    parts = [_trips(spark, m, 25, f"yellow_tripdata_2023-{m:02d}.parquet", late_month=m - 1 or None) for m in (1, 2, 3)]
-    checkpoint = os.path.join(root, "chk")
-    out = os.path.join(root, "out")
-    for i, part in enumerate(parts):
-        raw.write_files(part)
-        query = aggregates.start_complete_output(
-            aggregates.daily_revenue(aggregates.trip_row_stream(spark, raw.root, max_files_per_trigger=1)),
-            out,
-            checkpoint,
-        )
-        query.awaitTermination()
-    streamed = aggregates.read_latest(spark, out)
-    written = raw.read_written([f"yellow_tripdata_2023-{m:02d}.parquet" for m in (1, 2, 3)])
-    batch = revenue.total_fare_revenue_over_time(quality_filter(written))
-    assert_same_rows(spark_rows(streamed.select(*batch.columns)), spark_rows(batch))
-
-
 def test_ledger_fed_demand_store_counts_each_file_once(spark, root):
     raw = RawTripTable(spark, os.path.join(root, "raw"))
     store_root = os.path.join(root, "daily")

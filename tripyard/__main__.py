@@ -6,6 +6,8 @@ Commands:
   the raw table, then rebuild (or extend) the clean table; prints the load report.
 * ``views WAREHOUSE ZONES OUTPUT``: compute the fourteen views over the clean
   table and write each as Parquet under OUTPUT/<view name>.
+* ``refresh-views LANDING WAREHOUSE ZONES``: load pending and changed files, withdraw repeated
+  ones, and bring the stored copies of the views (under WAREHOUSE/views) up to date.
 * ``stream-load LANDING WAREHOUSE CHECKPOINT [--poll SECONDS]``: run the
   streaming load; without --poll it drains what has landed and stops.
 * ``stream-stores WAREHOUSE ZONES CHECKPOINT [--poll SECONDS]``: keep the
@@ -25,6 +27,7 @@ from tripyard.streaming.aggregates import start_store_refresh
 from tripyard.streaming.ingest import start_landing_load
 from tripyard.warehouse.demand_store import DemandStore, daily_revenue_store, zone_hour_store
 from tripyard.warehouse.refresh import Warehouse, refresh
+from tripyard.warehouse.stored_views import refresh_stored_views
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,6 +41,10 @@ def main(argv: list[str] | None = None) -> None:
     v.add_argument("warehouse")
     v.add_argument("zones")
     v.add_argument("output")
+    rv = sub.add_parser("refresh-views")
+    rv.add_argument("landing")
+    rv.add_argument("warehouse")
+    rv.add_argument("zones")
     s = sub.add_parser("stream-load")
     s.add_argument("landing")
     s.add_argument("warehouse")
@@ -59,6 +66,10 @@ def main(argv: list[str] | None = None) -> None:
         zones = zone_dimension(spark.read.parquet(args.zones))
         for name, df in view_frames(trips, zones).items():
             df.write.mode("overwrite").parquet(f"{args.output.rstrip('/')}/{name}")
+    elif args.command == "refresh-views":
+        zones = zone_dimension(spark.read.parquet(args.zones))
+        for name in refresh_stored_views(Warehouse(spark, args.warehouse.rstrip("/")), args.landing, zones):
+            print(name)
     elif args.command == "stream-load":
         raw_root = Warehouse(spark, args.warehouse).raw.root
         if args.poll is None:

@@ -8,11 +8,19 @@ is configured for (file, hdfs, s3a, gs, abfs) works.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 
+def utc_time(seconds: float | None = None) -> datetime:
+    """The time so many seconds after 1970, or now, in UTC and without a zone.
+
+    Load and modification times are kept this way, so they compare alike wherever a job runs.
+    """
+    return (datetime.now(UTC) if seconds is None else datetime.fromtimestamp(seconds, UTC)).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class FileEntry:
     path: str
@@ -46,7 +54,7 @@ def list_dir(spark: SparkSession, uri: str) -> list[FileEntry]:
                 path=p.toString(),
                 name=p.getName(),
                 size=int(st.getLen()),
-                modified=datetime.fromtimestamp(st.getModificationTime() / 1000.0),
+                modified=utc_time(st.getModificationTime() / 1000.0),
                 is_dir=bool(st.isDirectory()),
             )
         )
@@ -68,7 +76,7 @@ def list_tree(spark: SparkSession, uri: str) -> list[FileEntry]:
                 path=p.toString(),
                 name=p.getName(),
                 size=int(st.getLen()),
-                modified=datetime.fromtimestamp(st.getModificationTime() / 1000.0),
+                modified=utc_time(st.getModificationTime() / 1000.0),
                 is_dir=False,
             )
         )

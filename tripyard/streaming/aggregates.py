@@ -1,141 +1,17 @@
-"""Daily views kept current as trip rows stream in.
+"""Daily views kept current as trip files load.
 
-Trip rows stream from the raw table's files (canonical schema, so a fixed
-Parquet file stream reads them), pass the quality filter and feed a stateful
-aggregation. No watermark is set: late rows, whose pickup precedes rows already
-seen, must still count, and the state is one row per group (days, or hours and
-zones), which grows with the calendar, not with the trips.
-
-Results are written by ``foreachBatch`` in complete mode, each micro-batch as a
-new committed version of the output table (``v<batch id>/``); readers take the
-newest version with a ``_SUCCESS`` marker. A replayed batch rewrites its own
-version, so results are exactly-once across restarts from the checkpoint.
+The stream reads the raw table's load ledger. Late rows, whose pickup precedes rows already seen, always count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripyard.functions import calendar as cal
-from tripyard.functions.measures import exact_sum
-from tripyard.operators.quality import quality_filter
-from tripyard.operators.zones import Zones, with_pickup_zone
-from tripyard.schema import CANONICAL_SCHEMA
-from tripyard.sources import filesystem as fsys
 from tripyard.streaming.ingest import MAX_FILE_AGE
 from tripyard.warehouse.demand_store import DemandStore, FileContributionStore
 from tripyard.warehouse.tables import LEDGER_SCHEMA, RawTripTable
 
-# Published result versions kept per running query.
-KEEP_VERSIONS = 2
-# Partitions of the aggregation state; its size is bounded by days and zones.
-STATE_PARTITIONS = 8
-
-
-def trip_row_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """Canonical trip rows of the raw table's files, as they appear, oldest first."""
-    return (
-        spark.readStream.schema(CANONICAL_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(raw_root)
-    )
-
-
-def _daily_keys():
-    return [
-        cal.trip_date().alias("trip_date"),
-        cal.year().alias("year"),
-        cal.month().alias("month"),
-        cal.sunday_week().alias("week"),
-        cal.weekday_number().alias("weekday"),
-    ]
-
-
-def daily_demand(rows: DataFrame) -> DataFrame:
-    """Streaming daily trip counts; equals the batch daily demand view once drained."""
-    return quality_filter(rows).groupBy(*_daily_keys()).agg(F.count(F.lit(1)).cast("bigint").alias("total_trips"))
-
-
-def daily_revenue(rows: DataFrame) -> DataFrame:
-    """Streaming daily revenue sums, exact on the stored decimals."""
-    return (
-        quality_filter(rows)
-        .groupBy(*_daily_keys())
-        .agg(
-            exact_sum("total_amount").alias("total_revenue"),
-            exact_sum("fare_amount").alias("fare_revenue"),
-            exact_sum("tip_amount").alias("tip_revenue"),
-            exact_sum("tolls_amount").alias("tolls_revenue"),
-            exact_sum("congestion_surcharge").alias("congestion_revenue"),
-        )
-    )
-
-
-def peak_hours_by_zone(rows: DataFrame, zones: Zones) -> DataFrame:
-    """Streaming trips per pickup hour and pickup zone, joined to the static zone table."""
-    return (
-        with_pickup_zone(quality_filter(rows), zones)
-        .groupBy(cal.hour().alias("pickup_hour"), F.col("Borough"), F.col("Zone"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("total_trips"))
-    )
-
-
-def start_complete_output(
-    aggregated: DataFrame,
-    output: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    state_partitions: int = STATE_PARTITIONS,
-) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, publishing each batch as a table version.
-
-    Versions this query wrote earlier in the same run are removed once two newer
-    ones are committed, so a long-running stream keeps a bounded history.
-
-    The state holds one row per group (bounded by the calendar and the zones),
-    so it is kept in ``state_partitions`` partitions. Spark fixes that number
-    when a query first starts and records it in the checkpoint; the session
-    setting is applied only while the query starts.
-    """
-    written: list[str] = []
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        loc = f"{output}/v{batch_id:020d}"
-        batch.write.mode("overwrite").parquet(loc)
-        if loc not in written:
-            written.append(loc)
-        spark = batch.sparkSession
-        while len(written) > KEEP_VERSIONS:
-            fsys.delete_tree(spark, written.pop(0))
-
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", checkpoint
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=processing_time or "1 minute")
-    spark = aggregated.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def read_latest(spark: SparkSession, output: str) -> DataFrame | None:
-    """The newest committed version of a streamed result, or None before the first batch."""
-    versions = sorted(e.name for e in fsys.list_dir(spark, output) if e.is_dir and e.name.startswith("v"))
-    versions = [v for v in versions if fsys.exists(spark, f"{output}/{v}/_SUCCESS")]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{output}/{versions[-1]}")
-
 
 def start_store_refresh(
     spark: SparkSession,
@@ -149,17 +25,14 @@ def start_store_refresh(
 
     The stream reads ledger rows, which the load writes only after a file's
     partition is committed, so every file is read complete. Each micro-batch
-    folds the newly recorded files into the store, which replaces a file's
-    contribution rather than adding to it: a replayed micro-batch, or a load
-    rerun after a stop, never counts a file twice.
+    counts the files whose latest ledger entry the store lacks: new ones, those loaded again
+    and those withdrawn. The store replaces a file's contribution rather than adding to it,
+    so a replayed micro-batch, or a load rerun after a stop, never counts a file twice.
     """
     raw = RawTripTable(spark, raw_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        # One row per newly recorded file: file names only.
-        names = sorted({r.source_file for r in batch.select("source_file").distinct().collect()})
-        if names:
-            store.refresh(raw.read(names))
+        store.refresh_from(raw)
 
     ledger = spark.readStream.schema(LEDGER_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(raw.ledger_path)
     writer = ledger.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)

@@ -2,19 +2,18 @@
 
 The load takes up each file name once. When a landed object changes later, or the same content
 arrives again under another name, these jobs mend the raw table and then the clean table. Both
-work through the load ledger, whose latest entry for a file decides what readers see.
-Stored daily views keep what they counted; build them anew after a withdrawal.
+work through the load ledger, whose latest entry for a file decides what readers see. Stores of
+``demand_store`` follow the same entries.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.files import base_name, parent_prefix
 from tripyard.plans.audits import equal_files
+from tripyard.sources import filesystem as fsys
 from tripyard.sources.listing import LANDING_PREFIX
 from tripyard.warehouse.clean import incremental_clean
 from tripyard.warehouse.ingest import EMPTY, REPORT_SCHEMA, list_landed, load_files
@@ -26,16 +25,17 @@ ENTRY = "source_file string, loaded_at timestamp_ntz, rows bigint"
 def _record_without_rows(warehouse: Warehouse, files: list[str]) -> None:
     """Ledger entries that hide the files' rows and keep their names from loading again."""
     if files:
-        now = dt.datetime.now()
+        now = fsys.utc_time()
         warehouse.raw.record_loaded(warehouse.spark.createDataFrame([(f, now, 0) for f in files], ENTRY))
 
 
-def reload_changed(warehouse: Warehouse, landing: str) -> DataFrame:
+def reload_changed(warehouse: Warehouse, landing: str, update_clean: bool = True) -> DataFrame:
     """Load again the files whose landed object changed after they were loaded.
 
     Each file's rows are replaced as a whole and its new load time is recorded, so a second run
     reloads nothing. A file that can't be read keeps its rows and is tried again next time; one
-    that no longer holds rows loses them. Returns the load report of the changed files.
+    that no longer holds rows loses them. The clean table follows, unless a later correction of the same run
+    will see to it. Returns the load report of the changed files.
     """
     spark, raw = warehouse.spark, warehouse.raw
     # One load time per file.
@@ -43,7 +43,8 @@ def reload_changed(warehouse: Warehouse, landing: str) -> DataFrame:
     changed = [f for f in list_landed(spark, landing) if f.name in loaded_at and f.modified > loaded_at[f.name]]
     report = load_files(spark, changed, raw) if changed else spark.createDataFrame([], REPORT_SCHEMA)
     _record_without_rows(warehouse, [r.file_name for r in report.where(F.col("status") == EMPTY).collect()])
-    incremental_clean(raw, warehouse.clean)
+    if update_clean:
+        incremental_clean(raw, warehouse.clean)
     return report
 
 

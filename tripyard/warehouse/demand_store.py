@@ -1,10 +1,10 @@
-"""Stored views refreshed from newly loaded files only, keeping each file's contribution.
+"""Stored views refreshed from newly loaded, reloaded or withdrawn files only, keeping each file's contribution.
 
 A store keeps, per partition (a pickup date, or a pickup hour), the partial
 aggregates of a view's groups *per source file*. Keeping the file in the row
 makes a refresh idempotent: refreshing a set of files rewrites only the
-partitions those files touch, replacing any earlier contribution of the same
-files, so a rerun after a stop never double counts. Late rows (pickups in an
+partitions those files touch or touched before, replacing any earlier contribution
+of the same files, so a rerun after a stop never double counts. Late rows (pickups in an
 earlier month than their file) simply touch older partitions. The view is the
 sum over files, a small aggregate over the store. Every measure kept is
 decomposable: trip counts and exact sums in small units.
@@ -29,7 +29,7 @@ from tripyard.operators.quality import quality_filter
 from tripyard.operators.zones import Zones, with_pickup_zone
 from tripyard.schema import SOURCE_COLUMN
 from tripyard.sources import filesystem as fsys
-from tripyard.warehouse.tables import SOURCES_SCHEMA
+from tripyard.warehouse.tables import COVERED_SCHEMA
 
 GROUP_KEYS = ["trip_date", "year", "month", "week", "weekday"]
 REVENUE_MEASURES = [
@@ -41,7 +41,7 @@ REVENUE_MEASURES = [
 ]
 
 
-#: Folder listing the files a store has counted, beside its partitions.
+#: Folder listing the loads a store has counted, beside its partitions.
 COUNTED = "_files"
 
 
@@ -74,57 +74,64 @@ class FileContributionStore:
         return any(e.is_dir and e.name.startswith(prefix) for e in fsys.list_dir(self.spark, self.root))
 
     def rows(self) -> DataFrame:
+        """Every file's share. Rows without a file only keep a partition in place that lost all others."""
         if not self._exists():
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root).where(F.col(SOURCE_COLUMN).isNotNull())
 
     def files(self) -> DataFrame:
-        """Source files counted in full, as column ``source_file``.
+        """(source_file, loaded_at): the latest load of each file counted in full.
 
         A refresh lists its files here after all its partitions are in place, so files of a
         stopped refresh are counted again.
         """
         if not fsys.exists(self.spark, f"{self.root}/{COUNTED}"):
-            return self.spark.createDataFrame([], SOURCES_SCHEMA)
-        return self.spark.read.schema(SOURCES_SCHEMA).parquet(f"{self.root}/{COUNTED}").distinct()
-
-    def _record(self, files: list[str]) -> None:
-        names = self.spark.createDataFrame([(f,) for f in files], SOURCES_SCHEMA)
-        names.coalesce(1).write.mode("append").parquet(f"{self.root}/{COUNTED}")
+            return self.spark.createDataFrame([], COVERED_SCHEMA)
+        counted = self.spark.read.schema(COVERED_SCHEMA).parquet(f"{self.root}/{COUNTED}")
+        return counted.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
 
     def view(self) -> DataFrame:
         return self._finish(self.rows())
 
-    def refresh_from(self, raw) -> int:
-        """Fold in the raw table's files not counted yet (a RawTripTable)."""
-        new = [r.source_file for r in raw.latest_loads().join(self.files(), "source_file", "left_anti").collect()]
-        if not new:
+    def refresh_from(self, raw, files: list[str] | None = None) -> int:
+        """Count the raw table's files (a RawTripTable) as last loaded or withdrawn; returns the partitions rewritten.
+
+        Only files with a ledger entry later than the one counted are read, or those of them in ``files``.
+        """
+        counted = self.files().withColumnRenamed("loaded_at", "counted_at")
+        later = raw.latest_loads().join(counted, "source_file", "left").where("counted_at is null or counted_at < loaded_at")
+        # One row per new load.
+        loads = [(r.source_file, r.loaded_at) for r in later.collect() if files is None or r.source_file in files]
+        if not loads:
             return 0
-        touched = self.refresh(raw.read(new))
-        # Files without a clean trip leave no contribution and are listed here.
-        self._record(new)
+        names = [name for name, _ in loads]
+        touched = self.refresh(raw.read(names), names)
+        self.spark.createDataFrame(loads, COVERED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{COUNTED}")
         return touched
 
-    def refresh(self, new_rows: DataFrame) -> int:
+    def refresh(self, new_rows: DataFrame, files: list[str] | None = None) -> int:
         """Fold raw rows of some files into the store; returns the partitions rewritten.
 
-        Only partitions the new rows touch are read and rewritten. Earlier rows
-        of the same files in those partitions are replaced, not added to.
+        The rows replace all that the store holds of ``files`` (default: the files of the clean rows), on
+        every partition. Only partitions that these files touch, or touched before, are read and rewritten.
         """
         new = self._contributions(new_rows).select(*[f.name for f in self.schema.fields]).cache()
         try:
+            if files is None:
+                files = [r[0] for r in new.select(SOURCE_COLUMN).distinct().collect()]
+            replaced = F.col(SOURCE_COLUMN).isin(files)
             # Touched partitions are bounded by the calendar (or the clock), not by the data.
-            values = [r[0] for r in new.select(self.partition).distinct().collect()]
+            held = [r[0] for r in self.rows().where(replaced).select(self.partition).distinct().collect()]
+            values = {r[0] for r in new.select(self.partition).distinct().collect()} | set(held)
             if not values:
                 return 0
             known = [v for v in values if v is not None]
             touched = F.col(self.partition).isin(known) if known else F.lit(False)
             if None in values:
                 touched = touched | F.col(self.partition).isNull()
-            new_files = [r[0] for r in new.select(SOURCE_COLUMN).distinct().collect()]
-            old = self.rows().where(touched)
-            old_kept = old.where(~F.coalesce(F.col(SOURCE_COLUMN).isin(new_files), F.lit(False)))
-            merged = old_kept.unionByName(new)
+            # A partition without rows would not be overwritten.
+            marks = self.spark.createDataFrame([(v,) for v in held], T.StructType([self.schema[self.partition]]))
+            merged = self.rows().where(touched & ~replaced).unionByName(new).unionByName(marks, allowMissingColumns=True)
             # Cut the lineage to the partitions about to be overwritten.
             staged = merged.checkpoint(eager=True)
             (
@@ -133,7 +140,6 @@ class FileContributionStore:
                 .partitionBy(self.partition)
                 .parquet(self.root)
             )
-            self._record(new_files)
             return len(values)
         finally:
             new.unpersist()
