@@ -157,6 +157,23 @@ def test_mixture_keeps_every_document_and_meets_its_weights(spark):
     assert mixture.mixed(docs.limit(0)).count() == 0
 
 
+def test_blocks_keep_every_source_to_its_budget(spark, monkeypatch):
+    """With 1,000 blocks, the blocks of every source match a running total in plain Python."""
+    monkeypatch.setattr(mixture, "RANGE_DOCUMENTS", 300)
+    draw = random.Random(3)
+    sources = draw.choices(["big", "middle", "small", None], [20, 5, 2, 1], k=4000)
+    docs = documents(spark, ["word " * draw.choice([0, 1, 5, 30]) for _ in sources], sources)
+    rows = mixture.mixed(docs, block_tokens=35).select("doc_id", "source", "_place.*").toPandas()
+    blocks = rows["block"].max() + 1
+    assert blocks > 1000
+    for _, of_source in rows.groupby(rows["source"].fillna("none")):
+        per_block = of_source.groupby("block")["tokens"].sum().reindex(range(blocks), fill_value=0)
+        # A block starts with the first document that begins in it.
+        drift = (per_block.cumsum() - per_block.sum() / blocks * (per_block.index + 1)).abs()
+        assert drift.max() <= 2 * 30
+        assert (of_source["turn"] == 0).sum() == of_source["doc_id"].nunique()
+
+
 def test_packing_places_every_token_once(spark, tmp_path, odd_texts):
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "a": 5}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
@@ -247,10 +264,11 @@ def test_url_rules_and_templates(spark):
     assert (rows[90]._url.host, rows[90]._url.path, rows[90]._url.verdict) == ("", "", "allow") and rows[96]._url.path == "/a/b/c/d/e/f/g"
 
 
-def test_templates_block_urls_that_no_rule_decides(spark):
-    rules = [Rule(True, "org"), Rule(False, "a.org", "/spam/")]
-    urls = [f"https://a.org/{part}/{i}" for part in ("spam", "read", "news") for i in range(40)]
-    undecided = [f"https://{host}/{part}/{i}" for host in ("b.net", "c.com") for part in ("spam", "read") for i in range(30)]
+@pytest.mark.parametrize("above", ["", "one/two/three/", "1/2/3/4/5/"])
+def test_templates_block_urls_that_no_rule_decides(spark, above):
+    rules = [Rule(True, "org"), Rule(False, "a.org", f"/{above}spam/")]
+    urls = [f"https://a.org/{above}{part}/{i}" for part in ("spam", "read", "news") for i in range(40)]
+    undecided = [f"https://{host}/{above}{part}/{i}" for host in ("b.net", "c.com") for part in ("spam", "read") for i in range(30)]
     frame = spark.createDataFrame([(u,) for u in urls + undecided], "url string")
     for volume in (1, 10):
         rows = judged(frame.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(volume)))), rules).where("_url.rule is null").collect()
@@ -269,6 +287,38 @@ def test_languages_use_host_and_markup_where_text_is_short(spark):
     assert languages.identified(frame.limit(0), names, table).count() == 0
 
 
+def test_language_evidence_counts_once(spark):
+    """Against Bayes' rule in plain Python, each page's own text left out of its priors."""
+    known = [("the cat and the dog with that thing", "en"), ("der hund und die katze mit dem ding", "de")]
+    names, table = languages.language_tables(spark.createDataFrame(known * 5, "text string, label string"))
+    pages = [(known[i % 10 < 3][0], "news", None) for i in range(200)] + [("", "news", None), ("", None, "de"), (known[1][0], "a.b.de", "de"), ("die", "c.b.de", "de"), ("cat", "x.de", "de")]
+    frame = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "n long, text string, host string, declared string")
+    spoken = frame.select("n", languages.text_evidence(table, F.col("text")).alias("e")).orderBy("n").collect()
+    evidence = np.array([r.e for r in spoken])
+    corpus = evidence.sum(axis=0) / evidence.sum()
+
+    def shrunk(i, same, prior):
+        sums = sum((evidence[j] for j, page in enumerate(pages) if j != i and same(page)), np.zeros(len(names)))
+        share = sums + languages.PRIOR_PAGES * prior
+        return share / share.sum()
+
+    got = {r.n: r for r in languages.identified(frame, names, table).collect()}
+    for i, (_, host, declared) in enumerate(pages):
+        if 0 < i < 195:
+            continue
+        prior, lift = corpus, 1.0
+        for parts in (1, 2, 9) if host else ():
+            prior = shrunk(i, lambda page: page[1] and page[1].split(".")[-parts:] == host.split(".")[-parts:], prior)
+        if declared:
+            lift = shrunk(i, lambda page: page[2] == declared, corpus) / corpus
+        posterior = evidence[i] * prior * lift
+        posterior /= posterior.sum()
+        assert got[i].probability == pytest.approx(posterior.max(), rel=1e-9) and got[i].lang == names[posterior.argmax()]
+    # A text that says nothing gets its host's share.
+    assert got[200].lang == "en" and got[200].probability == pytest.approx(0.7, abs=0.01)
+    assert languages.identified(frame, [], np.zeros((languages.CODES, 0))).where("lang is null").count() == len(pages)
+
+
 ODD_SCHEMA = (
     "doc_id long, text string, source string, url string, host string, declared string, lang string, score string, probability string, "
     "fingerprint string, component_id string, spans string, terms string, base string, found string, near string, sequence_id string, "

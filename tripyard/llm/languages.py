@@ -1,9 +1,10 @@
 """Language identification that weighs a text against what its page and host say.
 
-Four kinds of evidence are combined by Bayes' rule: the text's likelihood under each language's letter
-sequences, the language the markup declares, the suffix of the address, and how common each language is
-on the host. Host priors are shrunk towards their domain's, and those towards the whole corpus, so that a
-host with few pages leans on its relatives. All priors are grouped sums of the pages' text evidence.
+Three kinds of evidence are combined by Bayes' rule: the text's likelihood under each language's letter
+sequences, the language the markup declares, and how common each language is on the host. Host priors are
+shrunk towards their domain's, those towards the address suffix's, and those towards the whole corpus, so that a
+host with few pages leans on its relatives. All priors are grouped sums of the pages' text evidence, and a
+page's own text is left out of those it meets, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -94,43 +95,48 @@ def identified(pages: DataFrame, languages: list[str], table: np.ndarray) -> Dat
     """``pages`` (text, host, declared) without ``text``, and with ``lang`` and ``probability``.
 
     ``host`` and ``declared`` may be NULL and then say nothing. Empty texts are judged by the
-    other evidence. Repeated rows count each. All other columns stay as they are.
+    other evidence. Without any known language both results are NULL. Repeated rows count each.
+    All other columns stay as they are.
     """
     kept = carried(pages, "text", "lang", "probability")
     size = len(languages)
+    if not size:
+        return pages.select(*kept, F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
+    host = F.coalesce("host", F.lit(""))
     rows = saved(
         pages.select(
             F.struct(*kept).alias("page"),
-            F.coalesce("host", F.lit("")).alias("host"),
-            F.substring_index(F.coalesce("host", F.lit("")), ".", -2).alias("domain"),
-            F.substring_index(F.coalesce("host", F.lit("")), ".", -1).alias("suffix"),
+            host.alias("host"),
+            F.substring_index(host, ".", -2).alias("domain"),
+            F.substring_index(host, ".", -1).alias("suffix"),
             F.lower(F.coalesce("declared", F.lit(""))).alias("declared"),
             text_evidence(table, whole_text()).alias("evidence"),
         ),
         "language-evidence",
     )
-    everywhere = _shares(rows, [], size).first()
-    total = everywhere["sums"]
+    total = _shares(rows, [], size).first()["sums"]
     if not total or total[0] is None:
         return rows.select("page.*", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     corpus = F.array(*(F.lit(x / sum(total)) for x in total))
-    hosts = _shares(rows, ["host", "domain"], size)
-    domains = hosts.groupBy("domain").agg(F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(size))).alias("domain_sums"))
-    host_priors = (
-        spread_join(hosts, domains, ["domain"], F.col("host"), "inner")
-        .select("host", _shrunk(F.col("sums"), _shrunk(F.col("domain_sums"), corpus)).alias("host_prior"))
-    )
-    # How much likelier a declared language or suffix is on pages of each language than overall.
-    lift = lambda sums: F.zip_with(_shrunk(sums, corpus), corpus, lambda share, p: share / p)
-    declared = _shares(rows.where("declared <> ''"), ["declared"], size).select("declared", lift(F.col("sums")).alias("declared_lift"))
-    suffixes = _shares(rows.where("suffix <> ''"), ["suffix"], size).select("suffix", lift(F.col("sums")).alias("suffix_lift"))
+    hosts = _shares(rows.where("host <> ''"), ["host", "domain", "suffix"], size)
+    summed = F.array(*(F.sum(F.get("sums", F.lit(i))) for i in range(size)))
+    domains = hosts.groupBy("domain").agg(summed.alias("domain_sums"))
+    suffixes = hosts.groupBy("suffix").agg(summed.alias("suffix_sums"))
+    relatives = spread_join(spread_join(hosts, domains, ["domain"], F.col("host")), suffixes, ["suffix"], F.col("host"))
+    priors = relatives.select("host", F.col("sums").alias("host_sums"), "domain_sums", "suffix_sums")
+    declared = _shares(rows.where("declared <> ''"), ["declared"], size).withColumnRenamed("sums", "declared_sums")
     joined = rows
-    for priors, key in ((host_priors, "host"), (declared, "declared"), (suffixes, "suffix")):
-        joined = spread_join(joined, saved(priors, f"language-{key}"), [key], F.monotonically_increasing_id())
-    even = F.array(*[F.lit(1.0)] * size)
-    product = F.col("evidence")
-    for factor in ("host_prior", "declared_lift", "suffix_lift"):
-        product = F.zip_with(product, F.coalesce(factor, even), lambda a, b: a * b)
+    for found, key in ((priors, "host"), (declared, "declared")):
+        joined = spread_join(joined, saved(found, f"language-{key}"), [key], F.monotonically_increasing_id())
+    # Sums of others: rounding must not leave less than nothing.
+    others = lambda sums: F.zip_with(sums, "evidence", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+    prior = corpus
+    for level in ("suffix_sums", "domain_sums", "host_sums"):
+        prior = _shrunk(others(F.col(level)), prior)
+    # How much likelier the declared language is on pages of each language than overall.
+    lift = F.zip_with(_shrunk(others(F.col("declared_sums")), corpus), corpus, lambda share, p: share / p)
+    product = F.zip_with("evidence", F.coalesce(prior, corpus), lambda a, b: a * b)
+    product = F.zip_with(product, F.coalesce(lift, F.array(*[F.lit(1.0)] * size)), lambda a, b: a * b)
     return joined.select("page", _scaled(product).alias("posterior")).select(
         "page.*",
         F.element_at(F.array(*map(F.lit, languages)), F.array_position("posterior", F.array_max("posterior")).cast("int")).alias("lang"),

@@ -7,22 +7,24 @@ largest one. The largest source is passed over once and the others as often as t
 so every document stays in the mixture.
 
 The mixture is a series of blocks, each with every source's budget of tokens. Each pass over a source
-permutes its documents anew by hash and deals them over the blocks in that order. A source's
-cumulative token shares at ``KNOTS`` points of the hash range turn a document's hash into its place in
-the pass, so placing a document takes no shuffle and no running total over a source.
+permutes its documents anew by hash and deals them over the blocks by an exact running total of tokens, so a
+source misses its budget in a block by one document at most. The total is kept per range of hashes, with
+more ranges the more documents a source has: each range adds up its own, starting from the sum of those before it.
+Only ids and token counts are sorted for this. Texts meet the hashes at which each block begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import carried, saved, spread_join, whole_text
+from tripyard.llm.tables import carried, saved, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
-KNOTS = 64
+#: Documents whose tokens one task adds up in order.
+RANGE_DOCUMENTS = 5_000
 #: Exponents tried at once; each round narrows the interval this many times.
 BRANCHES = 16
 ROUNDS = 5
@@ -43,28 +45,53 @@ def _draw(doc_id: Column, turn: Column, key: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id, turn, key), 11) / float(1 << 53)
 
 
-def source_sizes(documents: DataFrame) -> DataFrame:
-    """(key, tokens, knots): every source's tokens and their cumulative shares along the hash range."""
-    slots = (
-        documents.select(
-            _source_key(F.col("source")).alias("key"),
-            F.floor(_draw(F.col("doc_id"), F.lit(0), F.xxhash64(whole_text())) * KNOTS).cast("int").alias("slot"),
-            token_count(whole_text()).alias("tokens"),
-        )
-        .groupBy("key", "slot")
-        .agg(F.sum("tokens").alias("tokens"))
+def _measured(documents: DataFrame) -> DataFrame:
+    """(key, doc_id, text_key, tokens) of every document."""
+    return documents.select(
+        _source_key(F.col("source")).alias("key"), "doc_id", F.xxhash64(whole_text()).alias("text_key"), token_count(whole_text()).alias("tokens")
     )
-    by_source = slots.groupBy("key").agg(
-        F.sum("tokens").alias("tokens"), F.map_from_entries(F.collect_list(F.struct("slot", "tokens"))).alias("slots")
+
+
+def _sizes(measured: DataFrame) -> DataFrame:
+    return measured.groupBy("key").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents"))
+
+
+def source_sizes(documents: DataFrame) -> DataFrame:
+    """(key, tokens, documents) of every source."""
+    return _sizes(_measured(documents))
+
+
+def _drawn(rows: DataFrame, doc_id: str, text_key: str, plan: DataFrame) -> DataFrame:
+    """Rows of (_key, ...) once per pass over their source, with ``_turn``, ``_draw`` and the range of hashes it falls into."""
+    draws = F.transform(F.sequence(F.lit(0), F.ceil(F.col("_plan.turns")).cast("int") - 1), lambda i: _draw(F.col(doc_id), i, F.col(text_key)))
+    return (
+        rows.join(plan, "_key")
+        .select("*", F.posexplode(draws).alias("_turn", "_draw"))
+        .withColumn("_range", F.floor(F.col("_draw") * F.col("_plan.ranges")).cast("long"))
     )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(KNOTS)),
-        lambda knot: F.aggregate(
-            F.map_values(F.map_filter("slots", lambda slot, _: slot < knot)), F.lit(0).cast("long"), lambda total, n: total + n
-        )
-        / F.col("tokens"),
+
+
+def block_starts(measured: DataFrame, plan: DataFrame, blocks: int) -> DataFrame:
+    """(_key, _turn, _range, starts): the draws at which blocks begin within each range, with the blocks' numbers."""
+    place = ["_key", "_turn", "_range"]
+    drawn = _drawn(measured.withColumnRenamed("key", "_key"), "doc_id", "text_key", plan)
+    sums = drawn.groupBy(*place).agg(F.sum("tokens").alias("tokens"))
+    earlier = Window.partitionBy("_key", "_turn").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*place, F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
+    # Equal draws belong to repeated rows, which are placed alike.
+    within = Window.partitionBy(*place).orderBy("_draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same = Window.partitionBy(*place, "_draw")
+    before = F.sum("tokens").over(within) - F.sum("tokens").over(same)
+    passed = F.col("_turn") * F.col("_plan.tokens") + F.col("offset") + F.col("before")
+    block = F.floor(passed * blocks / (F.col("_plan.turns") * F.col("_plan.tokens"))).cast("long")
+    return (
+        drawn.withColumn("before", before)
+        .join(offsets, place)
+        .groupBy(*place, block.alias("block"))
+        .agg(F.min("_draw").alias("draw"))
+        .groupBy(*place)
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "block"))).alias("starts"))
     )
-    return by_source.select("key", "tokens", shares.alias("knots"))
 
 
 def _bisected(sizes: DataFrame, measure: Callable[[Column], Column], meets: Callable[[float], bool], low_meets: bool) -> float:
@@ -119,7 +146,8 @@ def mixed(
     repeating a doc_id and text are placed alike. All other columns stay as
     they are. No documents give no rows.
     """
-    sizes = saved(source_sizes(documents), "mixture-sources")
+    measured = saved(_measured(documents), "mixture-documents")
+    sizes = saved(_sizes(measured), "mixture-sources")
     largest = sizes.agg(F.max("tokens")).first()[0]
     if largest is None:
         empty = "cast(null as struct<turn:int,block:long,draw:double,tokens:long,weight:double>)"
@@ -127,27 +155,23 @@ def mixed(
     power = exponent(sizes, target_entropy, max_repetition)
     turns = F.pow(F.col("tokens") / F.lit(largest), F.lit(power - 1))
     total = sizes.agg(F.sum(turns * F.col("tokens"))).first()[0]
-    plan = sizes.select(
-        F.col("key").alias("_key"),
-        F.struct("knots", turns.alias("turns"), (turns * F.col("tokens") / total).alias("weight")).alias("_plan"),
-    )
+    weight, ranges = turns * F.col("tokens") / total, F.ceil(F.col("documents") / RANGE_DOCUMENTS)
+    plan = sizes.select(F.col("key").alias("_key"), F.struct("tokens", turns.alias("turns"), weight.alias("weight"), ranges.alias("ranges")).alias("_plan"))
     blocks = max(round(total / block_tokens), 1)
-    text_key = F.xxhash64(whole_text())
-    rows = spread_join(documents.withColumn("_key", _source_key(F.col("source"))), plan, ["_key"], F.col("doc_id"))
-    # Turn 0 and the turns after it draw anew; the share of the pass before a draw is read off the knots.
-    turn = F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.ceil(F.col("_plan.turns")).cast("int") - 1), lambda i: _draw(F.col("doc_id"), i, text_key))
+    starts = saved(block_starts(measured, plan, blocks), "mixture-blocks")
+    rows = documents.select(
+        F.struct(*carried(documents, "_place")).alias("_row"),
+        _source_key(F.col("source")).alias("_key"),
+        F.xxhash64(whole_text()).alias("_text_key"),
+        token_count(whole_text()).alias("_tokens"),
     )
-    rows = rows.select("*", turn.alias("_turn", "_draw"))
-    knot = F.floor(F.col("_draw") * KNOTS).cast("int")
-    before, after = F.element_at("_plan.knots", knot + 1), F.element_at("_plan.knots", knot + 2)
-    share = F.when(F.col("_turn") == 0, before + (after - before) * (F.col("_draw") * KNOTS - knot)).otherwise(F.col("_draw"))
-    passed = (F.col("_turn") + share) / F.col("_plan.turns")
+    begun = F.filter("starts", lambda start: start["draw"] <= F.col("_draw"))
     place = F.struct(
         F.col("_turn").alias("turn"),
-        F.floor(passed * blocks).cast("long").alias("block"),
-        _draw(F.col("doc_id"), F.col("_turn"), F.lit(1)).alias("draw"),
-        token_count(whole_text()).alias("tokens"),
+        F.element_at(begun, -1)["block"].alias("block"),
+        _draw(F.col("_row.doc_id"), F.col("_turn"), F.lit(1)).alias("draw"),
+        F.col("_tokens").alias("tokens"),
         F.col("_plan.weight").alias("weight"),
     )
-    return rows.where(passed < 1).select(*carried(documents, "_place"), place.alias("_place"))
+    placed = _drawn(rows, "_row.doc_id", "_text_key", plan).join(starts, ["_key", "_turn", "_range"]).select("_row", place.alias("_place"))
+    return placed.where(F.col("_place.block") < blocks).select("_row.*", "_place")

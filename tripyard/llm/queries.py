@@ -143,10 +143,11 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every page and document; a document's source stands for its host.
 
-    Letter sequences are learnt from documents of known language.
+    Letter sequences are learnt from documents of known language outside the held-out fifth.
     """
     documents, pages = table(spark, tables_dir, "documents"), table(spark, tables_dir, "pages")
-    known, letters = languages.language_tables(labelled_texts(documents, documents, "lang", TRAINING_DOCUMENTS))
+    labels = documents.where(hash_bucket("doc_id", 5) != 0)
+    known, letters = languages.language_tables(labelled_texts(documents, labels, "lang", TRAINING_DOCUMENTS))
     html = F.coalesce("html", F.lit(""))
     texts = pages.select(
         F.lit(None).cast("long").alias("doc_id"),

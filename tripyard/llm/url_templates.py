@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.tables import carried, saved, spread_join
+from tripyard.llm.tables import carried, saved
 
-#: Segments below this depth count as one, so any path has a place in the tree.
-DEPTH = 4
 #: Standard errors between a branch and its siblings that keep it apart.
 APART = 3.0
 #: Decided URLs that a branch and its siblings each need before they are compared.
@@ -59,15 +58,8 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _segments(path: Column) -> Column:
-    parts = F.array_remove(F.split(path, "/", -1), "")
-    head = F.slice(parts, 1, DEPTH - 1)
-    tail = F.array_join(F.slice(parts, DEPTH, F.greatest(F.size(parts), F.lit(1))), "/")
-    return F.when(F.size(parts) >= DEPTH, F.concat(head, F.array(tail))).otherwise(head)
-
-
 def _compared(branches: DataFrame, parent: list[str]) -> DataFrame:
-    """(parent, segment, apart, sure) for branches with ``n`` decided and ``b`` blocked URLs.
+    """(parent, segment, paths, apart, sure) for branches with ``n`` decided and ``b`` blocked URLs.
 
     ``apart`` says whether a branch stands for itself, and ``sure`` whether the URLs suffice to tell.
     """
@@ -78,38 +70,51 @@ def _compared(branches: DataFrame, parent: list[str]) -> DataFrame:
     error = F.sqrt(pooled * (1 - pooled) * (1 / one(F.col("n")) + 1 / one(others_n)))
     differs = F.abs(F.col("b") / one(F.col("n")) - others_b / one(others_n)) > APART * error
     sure = (F.col("n") >= COMPARED_URLS) & (others_n >= COMPARED_URLS)
-    return spread_join(branches, parents, parent, F.col("segment"), "inner").select(
-        *parent, "segment", ((sure & differs) | (F.col("values") == 1)).alias("apart"), sure.alias("sure")
+    return branches.join(parents, parent).select(
+        *parent, "segment", "paths", ((sure & differs) | (F.col("values") == 1)).alias("apart"), sure.alias("sure")
     )
 
 
+def _generalised(segment: Column) -> Column:
+    return F.when(segment.rlike(VARIABLE), WILDCARD).otherwise(segment)
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (host, path, urls, labelled, blocked) with the ``template`` of each path.
+    """``paths`` (host, path, labelled, blocked), each pair of host and path once, with the ``template`` of each.
 
-    Goes down the tree one level at a time. ``template`` holds the segments generalised so far,
-    so each level's branches are counted under their generalised parent.
+    Goes down the tree one level at a time, to its deepest path. ``template`` holds the segments generalised so far,
+    so each level's branches are counted under their generalised parent. A path that is alone below its branch on all
+    hosts has no siblings to merge with, so the rest of its template follows at once.
     """
-    rows = paths.withColumn("segments", _segments(F.col("path"))).withColumn("template", F.lit("/"))
-    for depth in range(DEPTH):
-        segment = F.get("segments", F.lit(depth))
-        rows = saved(rows.withColumn("segment", F.when(segment.rlike(VARIABLE), WILDCARD).otherwise(segment)), "url-level")
-        branches = rows.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("labelled").alias("n"), F.sum("blocked").alias("b")
+    segments = F.transform(F.array_remove(F.split("path", "/", -1), ""), _generalised)
+    rows = saved(paths.select("host", "path", "labelled", "blocked", segments.alias("segments"), F.lit("/").alias("template")), "url-level")
+    finished = [rows.where("size(segments) = 0")]
+    while not (rows := rows.where("size(segments) > 0")).isEmpty():
+        rows = rows.withColumn("segment", F.get("segments", F.lit(0)))
+        branches = rows.groupBy("host", "template", "segment").agg(
+            F.sum("labelled").alias("n"), F.sum("blocked").alias("b"), F.count("*").alias("paths")
         )
-        everywhere = _compared(branches.groupBy("template", "segment").agg(F.sum("n").alias("n"), F.sum("b").alias("b")), ["template"])
-        shared = everywhere.select("template", "segment", F.col("apart").alias("apart_everywhere"))
-        kept = (
-            spread_join(_compared(branches, ["host", "template"]), shared, ["template", "segment"], F.col("host"), "inner")
-            .where((F.col("segment") != WILDCARD) & F.when(F.col("sure"), F.col("apart")).otherwise(F.col("apart_everywhere")))
-            .select("host", "template", "segment", F.lit(True).alias("literal"))
+        pooled = branches.groupBy("template", "segment").agg(*(F.sum(c).alias(c) for c in ("n", "b", "paths")))
+        shared = _compared(pooled, ["template"]).select(
+            "template", "segment", F.col("apart").alias("apart_everywhere"), (F.col("paths") == 1).alias("alone")
         )
-        rows = spread_join(rows, kept, ["host", "template", "segment"], F.col("path")).withColumn(
-            "template",
-            F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.when(F.col("literal"), F.col("segment")).otherwise(WILDCARD), F.lit("/"))
+        literal = (F.col("segment") != WILDCARD) & F.when(F.col("sure"), F.col("apart")).otherwise(F.col("apart_everywhere"))
+        known = _compared(branches, ["host", "template"]).join(shared, ["template", "segment"])
+        verdicts = known.select("host", "template", "segment", literal.alias("literal"), "alone")
+        added = F.when(F.col("alone"), F.array_join(F.slice("segments", 2, F.size("segments")), "/")).otherwise("")
+        rows = saved(
+            rows.join(verdicts, ["host", "template", "segment"]).select(
+                "host",
+                "path",
+                "labelled",
+                "blocked",
+                F.when(F.col("alone"), F.array().cast("array<string>")).otherwise(F.slice("segments", 2, F.size("segments"))).alias("segments"),
+                F.concat("template", F.when(F.col("literal"), F.col("segment")).otherwise(WILDCARD), F.lit("/"), added, F.when(added != "", "/").otherwise("")).alias("template"),
             ),
-        ).drop("segment", "literal")
-    return rows.drop("segments")
+            "url-level",
+        )
+        finished.append(rows.where("size(segments) = 0"))
+    return reduce(DataFrame.unionByName, finished).drop("segments")
 
 
 def judged(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -130,7 +135,7 @@ def judged(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     paths = (
         parsed.select(host.alias("host"), path.alias("path"), (F.col("_rule") >= 0).cast("long").alias("labelled"), blocked.alias("blocked"))
         .groupBy("host", "path")
-        .agg(F.count("*").alias("urls"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+        .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     )
     placed = saved(path_templates(paths), "url-templates")
     own = placed.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
@@ -139,15 +144,16 @@ def judged(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     base = ((total[1] or 0) + 1) / ((total[0] or 0) + 2)
     prior = (F.col("all_b") + PRIOR_URLS * base) / (F.col("all_n") + PRIOR_URLS)
     purity = saved(
-        spread_join(own, shared, ["template"], F.col("host"), "inner").select(
+        own.join(shared, "template").select(
             "host", "template", ((F.col("b") + PRIOR_URLS * prior) / (F.col("n") + PRIOR_URLS)).alias("purity")
         ),
         "url-purity",
     )
-    known = spread_join(placed.select("host", "path", "template"), purity, ["host", "template"], F.col("path")).select(
+    known = placed.select("host", "path", "template").join(purity, ["host", "template"]).select(
         F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("template").alias("_template"), F.col("purity").alias("_purity")
     )
-    found = spread_join(parsed, known, ["_host", "_path"], F.monotonically_increasing_id())
+    # Saved, so that the join splits a URL that very many rows repeat.
+    found = parsed.join(saved(known, "url-known"), ["_host", "_path"], "left")
     judged_block = F.when(F.col("_rule") >= 0, blocked == 1).otherwise(F.col("_purity") >= BLOCK_FROM)
     result = F.struct(
         host.alias("host"), path.alias("path"), F.get(names, F.col("_rule")).alias("rule"),
