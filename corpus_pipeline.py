@@ -48,7 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of even attention cost: one row per piece of a document."""
+    """Token sequences of even attention cost, in the order of the mixture's blocks: one row per piece of a document.
+
+    Files are not read back in the order they were written in, so it is restored from their numbers.
+    """
+    file = docs.metadataColumn("_metadata")
+    number = F.regexp_extract(file["file_name"], r"part-(\d+)", 1).cast("long")
+    in_order = docs.select("doc_id", "text", number.alias("file"), file["row_index"].alias("row"))
+    docs = in_order.repartitionByRange("file", "row").sortWithinPartitions("file", "row")
     return packing.packed(docs, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_OF_DOCUMENT)
 
 
