@@ -290,25 +290,35 @@ def _matched_segments(documents: DataFrame, segments: DataFrame, min_bytes: int)
 
 
 def _crowded_matches(matched: DataFrame) -> DataFrame:
-    """Later and copied windows of segments that were dealt out in parts."""
+    """Later and copied windows of segments that were dealt out in parts.
+
+    Equal parts are told by their hash and the first of them goes on alone, so windows are compared one by one only
+    where parts with common bytes differ, and once for each differing content.
+    """
     segments = matched.where("parts is not null").dropDuplicates(["anchor", "segment"])
+    place = F.struct("_id", "_hash", (F.col("start") + F.col("part.from")).alias("start"))
     parts = segments.select("anchor", "segment", "_id", "_hash", "start", F.explode("parts").alias("part")).select(
-        "anchor", "segment", F.struct("_id", "_hash", (F.col("start") + F.col("part.from")).alias("start")).alias("place"), "part.*"
+        "part.common", "part.whole", F.struct(place.alias("place"), "anchor", "segment", "part.from", "part.windows").alias("at")
     )
-    shared = (
-        parts.groupBy("common")
-        .agg(F.count("*").alias("n"), F.min("place").alias("first"), (F.min("whole") < F.max("whole")).alias("differ"))
-        .where("n > 1")
-        .drop("n")
-    )
-    shared_parts = saved(parts.join(shared, "common").drop("common", "whole"), "repeat-parts")
-    alike = shared_parts.where("not differ").select("anchor", "segment", "place", "first", "from", F.size("windows").alias("size"))
-    windows = shared_parts.where("differ").select("anchor", "segment", "place", "from", F.posexplode("windows").alias("at", "window"))
-    windows = windows.select(
-        "anchor", "segment", "window", F.struct("place._id", "place._hash", (F.col("place.start") + F.col("at")).alias("start")).alias("place"), (F.col("from") + F.col("at")).alias("from")
+    contents = parts.groupBy("common", "whole").agg(F.count("*").alias("copies"), F.min("at").alias("at"))
+    shared = contents.groupBy("common").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n")).where("n > 1").drop("n")
+    firsts = saved(contents.join(shared, "common"), "repeat-parts")
+
+    first_place = firsts.where("copies > 1").select("common", "whole", F.col("at.place").alias("first"))
+    copies = parts.join(first_place, ["common", "whole"]).where("at.place > first").select("at.*", "first")
+    alone = firsts.where("kinds = 1").select("at.*", F.col("at.place").alias("first"))
+    alike = copies.unionByName(alone).select("anchor", "segment", "place", "first", "from", F.size("windows").alias("size"))
+
+    windows = firsts.where("kinds > 1").select("copies", "at.*").select("*", F.posexplode("windows").alias("nth", "window")).select(
+        "anchor",
+        "segment",
+        "window",
+        "copies",
+        F.struct("place._id", "place._hash", (F.col("place.start") + F.col("nth")).alias("start")).alias("place"),
+        (F.col("from") + F.col("nth")).alias("from"),
     )
-    again = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
-    found = alike.unionByName(windows.join(again, "window").drop("window").withColumn("size", F.lit(1)))
+    again = windows.groupBy("window").agg(F.sum("copies").alias("n"), F.min("place").alias("first")).where("n > 1").drop("n")
+    found = alike.unionByName(windows.join(again, "window").drop("window", "copies").withColumn("size", F.lit(1)))
     span, later = F.struct("from", (F.col("from") + F.col("size")).alias("to")), F.col("first") < F.col("place")
     return found.groupBy("anchor", "segment").agg(
         F.collect_list(F.when(later, span)).alias("later"), F.collect_list(F.when(~later, span)).alias("copied")
@@ -321,7 +331,7 @@ def _repeated_spans(documents: DataFrame, min_bytes: int, keep_first: bool) -> D
     matched = _matched_segments(documents, segments, min_bytes)
     crowded = _crowded_matches(matched).withColumnsRenamed({"later": "more_later", "copied": "more_copied"})
     none = F.array().cast(SPANS)
-    verdicts = matched.join(crowded, ["anchor", "segment"], "left").select(
+    found = matched.join(crowded, ["anchor", "segment"], "left").select(
         "anchor",
         "segment",
         "copies",
@@ -329,6 +339,8 @@ def _repeated_spans(documents: DataFrame, min_bytes: int, keep_first: bool) -> D
         F.coalesce("more_later", "later", none).alias("later"),
         F.coalesce("more_copied", "copied", none).alias("copied"),
     )
+    # Saved, so that the join below splits a segment that very many texts share.
+    verdicts = saved(found, "repeat-verdicts")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("windows").cast("long").alias("to")))
     if keep_first:
         windows = F.when(F.struct("_id", "_hash", "start") == F.col("first"), F.col("later")).otherwise(whole)
