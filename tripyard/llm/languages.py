@@ -86,9 +86,9 @@ def _shares(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
     return rows.groupBy(*keys).agg(sums.alias("sums"))
 
 
-def _shrunk(sums: Column, prior: Column) -> Column:
-    """Group sums as shares, with the prior worth ``PRIOR_PAGES`` pages."""
-    return _scaled(F.zip_with(sums, prior, lambda n, p: n + PRIOR_PAGES * p))
+def _with_prior(sums: Column, prior: Column) -> Column:
+    """Group sums with the prior worth ``PRIOR_PAGES`` pages."""
+    return F.zip_with(sums, prior, lambda n, p: n + PRIOR_PAGES * p)
 
 
 def identified(pages: DataFrame, languages: list[str], table: np.ndarray) -> DataFrame:
@@ -130,14 +130,17 @@ def identified(pages: DataFrame, languages: list[str], table: np.ndarray) -> Dat
         joined = spread_join(joined, saved(found, f"language-{key}"), [key], F.monotonically_increasing_id())
     # Sums of others: rounding must not leave less than nothing.
     others = lambda sums: F.zip_with(sums, "evidence", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+    # One column a step, so that Spark computes each once.
     prior = corpus
     for level in ("suffix_sums", "domain_sums", "host_sums"):
-        prior = _shrunk(others(F.col(level)), prior)
+        joined = joined.withColumn(level, _with_prior(others(F.col(level)), prior)).withColumn(level, _scaled(F.col(level)))
+        prior = F.col(level)
+    joined = joined.withColumn("declared_sums", _with_prior(others(F.col("declared_sums")), corpus)).withColumn("declared_sums", _scaled(F.col("declared_sums")))
     # How much likelier the declared language is on pages of each language than overall.
-    lift = F.zip_with(_shrunk(others(F.col("declared_sums")), corpus), corpus, lambda share, p: share / p)
+    lift = F.zip_with("declared_sums", corpus, lambda share, p: share / p)
     product = F.zip_with("evidence", F.coalesce(prior, corpus), lambda a, b: a * b)
     product = F.zip_with(product, F.coalesce(lift, F.array(*[F.lit(1.0)] * size)), lambda a, b: a * b)
-    return joined.select("page", _scaled(product).alias("posterior")).select(
+    return joined.select("page", product.alias("posterior")).select("page", _scaled(F.col("posterior")).alias("posterior")).select(
         "page.*",
         F.element_at(F.array(*map(F.lit, languages)), F.array_position("posterior", F.array_max("posterior")).cast("int")).alias("lang"),
         F.array_max("posterior").alias("probability"),
