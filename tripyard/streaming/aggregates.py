@@ -32,7 +32,8 @@ def start_store_refresh(
     raw = RawTripTable(spark, raw_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        store.refresh_from(raw)
+        if not batch.isEmpty():
+            store.refresh_from(raw)
 
     ledger = spark.readStream.schema(LEDGER_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(raw.ledger_path)
     writer = ledger.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
