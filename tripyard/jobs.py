@@ -15,12 +15,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.plans import audits, availability, clusters, demand, forecast, graph, levels, models, operations, revenue, route_sets, views
+from tripyard.plans import audits, availability, clusters, communities, demand, dropped_columns, forecast, graph, levels, models, operations, revenue, route_sets, views
 from tripyard.operators.ordering import order_by_source
 from tripyard.schema import CANONICAL_COLUMNS
 from tripyard.sources import filesystem as fsys
 from tripyard.sources import landed, listing
 from tripyard.warehouse.clean import ZONE_COLUMNS, rebuild_clean, write_enriched, write_quarantine
+from tripyard.warehouse.clustered import file_ranges, write_clustered
 from tripyard.warehouse.refresh import Warehouse
 
 
@@ -317,6 +318,19 @@ def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_sets.route_changes(spark.read.parquet(stored))
 
 
+def dropped_trip_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all landed trips with the columns that the canonical schema drops; report those columns per file."""
+    stored = f"{_job_root(spark, 'dropped-columns')}/trips"
+    versions = [landed.table(spark, tables_dir, name) for name in landed.TRIP_TABLES]
+    dropped_columns.with_dropped_values(versions, landed.LANDED_SOURCE_COLUMN).write.parquet(stored)
+    return dropped_columns.dropped_trip_columns(spark.read.parquet(stored))
+
+
+def clustered_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean table clustered by pickup date and zone; the ranges of each of its files."""
+    return file_ranges(write_clustered(_clean(spark, tables_dir), f"{_job_root(spark, 'clustered-clean')}/trips"))
+
+
 def publish_analytics_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the fourteen views over clean trips and zones; list them with their columns."""
     return views.publish(spark, _clean(spark, tables_dir), landed.zones(spark, tables_dir))
@@ -340,6 +354,11 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.zone_flow_rank(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
 
 
+def zone_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones grouped so that most trips stay within a group."""
+    return communities.zone_communities(_clean(spark, tables_dir), landed.zones(spark, tables_dir))
+
+
 def zone_demand_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup zones clustered by weekly demand shape."""
     return clusters.zone_demand_clusters(_clean(spark, tables_dir), landed.zones(spark, tables_dir))

@@ -8,6 +8,8 @@ enters the raw table is conformed to the same 20 columns, in the same order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,6 +102,24 @@ def _canonical_column(df: DataFrame, name: str, dtype: T.DataType) -> Column:
     return F.col(f"`{src}`").cast(dtype).alias(name)
 
 
+def canonical_trip(df: DataFrame) -> list[Column]:
+    """The 19 trip columns of a landed DataFrame under their canonical names and types."""
+    return [_canonical_column(df, name, dtype) for name, dtype in TRIP_FIELDS]
+
+
+def dropped_values(df: DataFrame, source: str) -> Column:
+    """The values of all columns without a place in the canonical schema, by name; NULL where none has a value.
+
+    As a VARIANT it holds columns of any name and type, so one table keeps what any file version adds.
+    """
+    placed = {name.lower() for name in [*CANONICAL_COLUMNS, source]}
+    extra = [F.col(f"`{name}`").alias(name) for name in df.columns if name.lower() not in placed]
+    if not extra:
+        return F.lit(None).cast(T.VariantType())
+    filled = reduce(lambda a, b: a | b, [value.isNotNull() for value in extra])
+    return F.when(filled, F.to_variant_object(F.struct(*extra)))
+
+
 def conform(df: DataFrame, source: Column | str | None = None) -> DataFrame:
     """Project a landed DataFrame onto the canonical 20 columns.
 
@@ -108,7 +128,7 @@ def conform(df: DataFrame, source: Column | str | None = None) -> DataFrame:
     column (or column name) of ``df``; when omitted ``df`` must carry
     ``Source_data`` already. NULL and NaN pass through unchanged.
     """
-    cols = [_canonical_column(df, name, dtype) for name, dtype in TRIP_FIELDS]
+    cols = canonical_trip(df)
     if source is None:
         src = F.col(_resolve(df, SOURCE_COLUMN))
     elif isinstance(source, str):

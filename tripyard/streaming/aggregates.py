@@ -5,6 +5,8 @@ The stream reads the raw table's load ledger. Late rows, whose pickup precedes r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,7 @@ def start_store_refresh(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    then: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Keep a per-file contribution store current from the raw table's load ledger.
 
@@ -28,12 +31,15 @@ def start_store_refresh(
     counts the files whose latest ledger entry the store lacks: new ones, those loaded again
     and those withdrawn. The store replaces a file's contribution rather than adding to it,
     so a replayed micro-batch, or a load rerun after a stop, never counts a file twice.
+    ``then`` runs after each refresh, within the same micro-batch.
     """
     raw = RawTripTable(spark, raw_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             store.refresh_from(raw)
+            if then:
+                then()
 
     ledger = spark.readStream.schema(LEDGER_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(raw.ledger_path)
     writer = ledger.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
