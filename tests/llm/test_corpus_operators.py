@@ -242,9 +242,14 @@ def test_longest_common_extension_and_span_equality():
         assert text_hashes.PrefixHashes(a).common_extension(i, text_hashes.PrefixHashes(b), j) == n
 
 
-def test_edited_copies_follow_document_order(spark, odd_texts):
-    rows = {r.doc_id: r for r in text_hashes.edited_copies(documents(spark, odd_texts), partitions=5).collect()}
+@pytest.mark.parametrize("ranges", [1, 150])
+def test_edited_copies_follow_document_order(spark, odd_texts, ranges):
     texts = [t or "" for t in odd_texts]
+    range_bytes = sum(len(t.encode()) for t in texts) // ranges + 1
+    # The ids leave gaps, so some ranges hold no document.
+    spaced = documents(spark, odd_texts).withColumn("doc_id", F.col("doc_id") ** 3)
+    edited = text_hashes.edited_copies(spaced, range_bytes)
+    rows = {round(r.doc_id ** (1 / 3)): r for r in edited.collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         half = len(text) // 2

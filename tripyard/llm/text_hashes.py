@@ -12,11 +12,12 @@ estimates how many of their spans they have in common.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.tables import saved, whole_text
@@ -29,6 +30,9 @@ SLOTS = 64
 #: Hex digits kept of each slot's hash.
 DIGITS = 4
 EMPTY = "-" * DIGITS
+#: Text that one task compares, and the least number of tasks.
+RANGE_BYTES = 64 * 1024 * 1024
+QUANTILES = 64
 
 
 class PrefixHashes:
@@ -115,27 +119,40 @@ def likeness(a: str, b: str) -> float:
     return 2 * overlap / (1 + overlap)
 
 
-def next_to(documents: DataFrame, partitions: int) -> DataFrame:
+def next_to(documents: DataFrame, range_bytes: int) -> DataFrame:
     """The documents (doc_id, text) dealt to tasks by range of doc_id, each range with its successor.
 
-    Every range also receives the first document of the next one, and the last range that of
-    the first, marked ``borrowed``. So each task sees all its neighbours and texts move once.
+    The ranges grow in number with the texts, for about ``range_bytes`` in each: quantiles cut the ids into
+    ``QUANTILES`` parts, and each part is cut evenly. Every range also receives the first document of the next one,
+    and the last range that of the first, marked ``borrowed``. So each task sees all its neighbours and texts move once.
     """
     ids = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    cuts = sorted(set(ids.approxQuantile("doc_id", [i / partitions for i in range(1, partitions)], 0.2 / partitions)))
-    # Ranges: ids below the first cut (and NULL ids) are in range 0, and so on.
-    bucket = F.coalesce(F.aggregate(F.array(*map(F.lit, cuts)) if cuts else F.array().cast("array<double>"), F.lit(0), lambda n, cut: n + (F.col("doc_id") >= cut).cast("int")), F.lit(0))
-    dealt = ids.withColumn("range", bucket).withColumn("borrowed", F.lit(False))
+    size = ids.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cuts = math.ceil(size / range_bytes / QUANTILES) or 1
+    bounds = sorted(set(ids.approxQuantile("doc_id", [i / QUANTILES for i in range(QUANTILES + 1)], 0.2 / QUANTILES)))
+    bounds = bounds if len(bounds) > 1 else [0.0, 1.0]
+    parts = len(bounds) - 1
+    part = F.aggregate(F.array(*map(F.lit, bounds)), F.lit(-1), lambda n, bound: n + (F.col("doc_id") >= bound).cast("int"))
+    lowest = F.array(*map(F.lit, bounds[:-1]))
+    width = F.array(*(F.lit(high - low) for low, high in zip(bounds, bounds[1:])))
+
+    def numbered(part: Column) -> Column:
+        along = F.floor((F.col("doc_id") - F.get(lowest, part)) / F.get(width, part) * cuts)
+        return part * cuts + F.greatest(F.least(along, F.lit(cuts - 1)), F.lit(0)).cast("int")
+
+    # A NULL id is in the first range.
+    within = F.greatest(F.least(part, F.lit(parts - 1)), F.lit(0))
+    number = F.when(F.col("doc_id").isNull(), 0).otherwise(F.element_at(F.transform(F.array(within), numbered), 1))
+    dealt = ids.withColumn("range", number).withColumn("borrowed", F.lit(False))
     heads = saved(dealt.groupBy("range").agg(F.min_by(F.struct("doc_id", "text"), F.struct(F.col("doc_id").isNotNull(), "doc_id", F.xxhash64("text"))).alias("head")), "text-heads")
-    present = [r.range for r in heads.select("range").orderBy("range").collect()]
-    before = {now: present[i - 1] for i, now in enumerate(present)}
-    if not present:
-        return dealt
-    to = F.element_at(F.create_map(*(F.lit(x) for pair in before.items() for x in pair)), F.col("range"))
-    lent = heads.select("head.doc_id", "head.text", to.alias("range"), F.lit(True).alias("borrowed"))
+    # One number per range; the texts stay out of the window.
+    in_order = Window.orderBy("range")
+    last = F.max("range").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    before = heads.select("range", F.coalesce(F.lag("range").over(in_order), last).alias("to"))
+    lent = heads.join(before, "range").select("head.doc_id", "head.text", F.col("to").alias("range"), F.lit(True).alias("borrowed"))
     return (
         dealt.unionByName(lent)
-        .repartitionById(len(cuts) + 1, "range")
+        .repartitionById(parts * cuts, "range")
         .sortWithinPartitions("borrowed", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
     )
 
@@ -146,7 +163,7 @@ EDITED_SCHEMA = (
 )
 
 
-def edited_copies(documents: DataFrame, partitions: int = 64) -> DataFrame:
+def edited_copies(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Each text against a copy whose second half comes from the next document (by doc_id).
 
     Returns the edited text, both fingerprints, their likeness, the likeness to the next document
@@ -168,7 +185,7 @@ def edited_copies(documents: DataFrame, partitions: int = 64) -> DataFrame:
                 last = now
             yield pd.DataFrame(rows, columns=columns)
 
-    return next_to(documents, partitions).select("doc_id", "text").mapInPandas(compare, EDITED_SCHEMA)
+    return next_to(documents, range_bytes).select("doc_id", "text").mapInPandas(compare, EDITED_SCHEMA)
 
 
 def _edited(document: tuple, following: tuple) -> tuple:
