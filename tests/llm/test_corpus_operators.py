@@ -17,6 +17,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tripyard.llm import languages, mixture, packing, privacy, quality_model, quality_rules, simhash, text_hashes, toxicity
 from tripyard.llm.components import connected_components
+from tripyard.llm.tables import spread_join
 from tripyard.llm.url_templates import Rule, judged
 
 SCHEMA = "doc_id long, text string, source string, kept string, _place string"
@@ -70,6 +71,18 @@ def test_lines_of_many_documents_are_boilerplate_in_a_large_source(spark):
     assert len(rows) == 1200 and all(r._kept_text == own(r.doc_id) for r in rows)
 
 
+def test_no_join_broadcasts_repeated_rows(spark, tmp_path):
+    spark.range(2000).withColumn("few", F.col("id") % 7).write.parquet(str(tmp_path / "left"))
+    spark.range(5).select(F.col("id").alias("few"), F.lit("x").alias("found")).write.parquet(str(tmp_path / "right"))
+    left, right = (spark.read.parquet(str(tmp_path / side)) for side in ("left", "right"))
+    joined = spread_join(left, right, ["few"], F.col("id"))
+    assert joined.where("found = 'x'").count() == sum(i % 7 < 5 for i in range(2000)) and joined.count() == 2000
+    lines = [f"line {i % 3}\nown {i}" for i in range(60)]
+    for plan in (joined, quality_rules.judged(documents(spark, lines), max_share=0.1, min_documents=10).select("doc_id", "_rules")):
+        shown = plan._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" not in shown or "explode(" not in shown
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_texts):
     prints = [simhash.fingerprint(t or "", 3) for t in odd_texts]
     group = list(range(len(prints)))

@@ -127,7 +127,7 @@ def identified(pages: DataFrame, languages: list[str], table: np.ndarray) -> Dat
     declared = _shares(rows.where("declared <> ''"), ["declared"], size).withColumnRenamed("sums", "declared_sums")
     joined = rows
     for found, key in ((priors, "host"), (declared, "declared")):
-        joined = spread_join(joined, saved(found, f"language-{key}"), [key], F.monotonically_increasing_id())
+        joined = joined.join(saved(found, f"language-{key}"), key, "left")
     # Sums of others: rounding must not leave less than nothing.
     others = lambda sums: F.zip_with(sums, "evidence", lambda n, own: F.greatest(n - own, F.lit(0.0)))
     # One column a step, so that Spark computes each once.

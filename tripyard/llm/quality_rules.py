@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.privacy import let
-from tripyard.llm.tables import carried, saved, spread_join, whole_text
+from tripyard.llm.tables import carried, saved, whole_text
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -110,7 +110,7 @@ def frequent_lines(documents: DataFrame, max_share: float, min_documents: int, m
     )
     sizes = counts.where("hash = 0").select("key", F.col("documents").alias("all"))
     return (
-        spread_join(counts.where("hash <> 0"), sizes, ["key"], F.col("hash"), "inner")
+        counts.where("hash <> 0").join(sizes, "key")
         .where(F.col("documents") > F.least(max_share * F.col("all"), F.lit(max_documents)))
         .select("key", "hash")
     )
@@ -132,7 +132,7 @@ def judged(
     key, text_hash = _source_key(F.col("source")), F.xxhash64(whole_text())
     lines = documents.select(key.alias("key"), text_hash.alias("_text_hash"), F.explode(F.array_distinct(_line_hashes())).alias("hash"))
     held = saved(
-        spread_join(lines, frequent, ["key", "hash"], F.col("_text_hash"), "inner")
+        lines.join(frequent, ["key", "hash"])
         .groupBy(F.col("key").alias("_key"), "_text_hash")
         .agg(F.collect_set("hash").alias("_frequent")),
         "boilerplate",
@@ -144,7 +144,7 @@ def judged(
         "_measures": text_measures(whole_text()),
         "_sizes": F.transform(_lines(whole_text()), lambda line: F.struct(line["hash"].alias("hash"), line["chars"].alias("chars"))),
     })
-    joined = spread_join(measured, held, ["_key", "_text_hash"], F.monotonically_increasing_id())
+    joined = measured.join(held, ["_key", "_text_hash"], "left")
     chars = lambda lines: F.aggregate(lines, F.lit(0), lambda n, line: n + line["chars"])
 
     def without(lines: Column) -> Column:

@@ -26,10 +26,12 @@ def spread_join(left: DataFrame, right: DataFrame, on: list[str], spread: Column
     """Join on ``on`` with every key's left rows dealt over ``SALTS`` tasks by ``spread``.
 
     ``right`` holds few rows per key and is repeated once per salt, so a key holding a third of
-    all left rows loads no single task. NULL keys match nothing.
+    all left rows loads no single task. NULL keys match nothing. The copies are never broadcast: Spark
+    estimates their size without the repetition, and the driver would hold all of them. A saved table needs no
+    copies: a plain join broadcasts it once or splits large keys by itself.
     """
     left = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
