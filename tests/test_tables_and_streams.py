@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
@@ -170,3 +171,28 @@ def test_only_superseded_snapshots_of_the_same_run_are_removed(spark, root):
     assert clean.remove_superseded() == []
     assert sorted(os.listdir(place)) == sorted(os.path.basename(loc) for loc in (earlier, current))
     assert_same_rows(spark_rows(clean.read()), spark_rows(rows[2]))
+
+
+@pytest.mark.parametrize("table", ["raw", "snapshot"])
+def test_trip_tables_are_written_without_sorting_each_task(spark, root, monkeypatch, table):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+
+    def recorded(self, path, *args, **kwargs):
+        seen[path] = int(spark.conf.get(setting))
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    rows = spark.createDataFrame([], CANONICAL_SCHEMA).unionByName(
+        spark.range(40).select(F.format_string("f%d", F.col("id") % 4).alias("Source_data")), allowMissingColumns=True
+    )
+    if table == "raw":
+        stored = RawTripTable(spark, root)
+        stored.write_files(rows)
+        place, found = stored.root, stored.read_written([f"f{i}" for i in range(4)])
+    else:
+        stored = SnapshotTable(spark, root)
+        place = stored.replace(rows, rows.select(F.col("Source_data").alias("source_file")).distinct())
+        found = stored.read()
+    assert seen[place] >= 4 and spark.conf.get(setting) == before
+    assert {r["Source_data"]: r["count"] for r in found.groupBy("Source_data").count().collect()} == {f"f{i}": 10 for i in range(4)}
