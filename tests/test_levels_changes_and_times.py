@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -143,3 +145,9 @@ def test_shared_rides_pair_neighbours(spark, gaps, pairs):
     rows = [(start, start + dt.timedelta(minutes=20 + i), 1, 2) for i, start in enumerate(starts)]
     row = availability.shared_ride_potential(trips(spark, [*rows, rows[0]])).first()
     assert (row.solo_trips, row.shared_pairs) == (len(starts), pairs)
+
+
+def test_waits_deal_out_all_trips_once(spark):
+    rows = [(NOON, NOON + dt.timedelta(minutes=i), 1, 2) for i in range(1, 9)]
+    plan = availability.pickup_waits(trips(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(LocationID#\d+L?, at#", plan)

@@ -21,28 +21,27 @@ def pickup_waits(trips: DataFrame) -> DataFrame:
 
     Returns (LocationID, at, pickups, freed). Each pickup looks back to the last dropoff at or before it, however long ago. The
     search runs by zone and clock hour, so a busy zone is spread over its hours; each hour starts from the
-    last dropoff of the hours before, taken from one row per zone and hour.
+    last dropoff of the hours before, taken from one row per zone and hour. All trips are dealt out once, by zone and hour.
     """
+    clock_hour = ["LocationID", "date", "hour"]
     moving = trips.where(F.col(cal.DROPOFF) > F.col(cal.PICKUP))
     wanted = F.struct(F.col("PULocationID").alias("LocationID"), F.col(cal.PICKUP).alias("at"), F.lit(1).alias("pickups"), F.lit(None).cast("timestamp_ntz").alias("freed"))
     freed = F.struct(F.col("DOLocationID").alias("LocationID"), F.col(cal.DROPOFF).alias("at"), F.lit(0).alias("pickups"), F.col(cal.DROPOFF).alias("freed"))
-    instants = (
+    events = (
         moving.select(F.inline(F.array(wanted, freed)))
         .where(F.col("LocationID").isNotNull())
-        .groupBy("LocationID", "at")
-        .agg(F.sum("pickups").alias("pickups"), F.max("freed").alias("freed"))
         .withColumns({"date": F.to_date("at"), "hour": F.hour("at")})
     )
-    hours = instants.groupBy("LocationID", "date", "hour").agg(F.max("freed").alias("freed"))
+    instants = events.repartition(*clock_hour).groupBy(*clock_hour, "at").agg(F.sum("pickups").alias("pickups"), F.max("freed").alias("freed"))
+    hours = events.groupBy(*clock_hour).agg(F.max("freed").alias("freed"))
     before = Window.partitionBy("LocationID").orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.withColumn("freed", F.max("freed").over(before)).withColumns({"at": F.lit(None).cast("timestamp_ntz"), "pickups": F.lit(0).cast("bigint")})
-    # The carried row has no instant of its own and so comes first.
-    so_far = Window.partitionBy("LocationID", "date", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = hours.select(*clock_hour, F.max("freed").over(before).alias("carried"))
+    so_far = Window.partitionBy(*clock_hour).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        instants.unionByName(carried)
-        .withColumn("freed", F.max("freed").over(so_far))
+        instants.withColumn("freed", F.max("freed").over(so_far))
         .where("pickups > 0")
-        .select("LocationID", "at", "pickups", "freed")
+        .join(carried, clock_hour)
+        .select("LocationID", "at", "pickups", F.coalesce("freed", "carried").alias("freed"))
     )
 
 
