@@ -151,3 +151,15 @@ def test_waits_deal_out_all_trips_once(spark):
     rows = [(NOON, NOON + dt.timedelta(minutes=i), 1, 2) for i in range(1, 9)]
     plan = availability.pickup_waits(trips(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(LocationID#\d+L?, at#", plan)
+
+
+def test_shared_rides_compare_whole_rows_by_narrow_keys(spark):
+    same = trips(spark, [(NOON, NOON + dt.timedelta(minutes=20), 1, 2)])
+    null, five = F.lit(None).cast("double"), F.lit(5.0)
+    kinds = [(null, five), (five, null), (F.lit(0.0), five), (F.lit(-0.0), five), (F.lit(float("nan")), five), (F.lit(float("nan")), five)]
+    rows = reduce(lambda a, b: a.unionByName(b), [same.withColumns({"extra": a, "mta_tax": b}) for a, b in kinds])
+    shared = availability.shared_ride_potential(rows)
+    assert "fare_amount" not in "".join(re.findall(r"HashAggregate\(keys=\[[^\]]*", shared._jdf.queryExecution().executedPlan().toString()))
+    row = shared.first()
+    # 0 and -0 are one value, and so is NaN; NULL in another column makes another trip.
+    assert (row.solo_trips, row.shared_pairs) == (4, 2)

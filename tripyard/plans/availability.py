@@ -76,14 +76,17 @@ def shared_ride_potential(trips: DataFrame, within_seconds: int = SHARED_WITHIN_
     fall into runs without a longer gap. Neighbours within a run can pair up and trips of different runs cannot, so
     a run of n trips gives n / 2 pairs, rounded down.
     """
+    # Whole rows are compared by two hashes, which skip NULLs and so also take which columns are NULL.
+    nulls = [F.col(c).isNull() for c in TRIP_COLUMNS]
+    row = [F.xxhash64(F.lit(seed), *TRIP_COLUMNS, *nulls).alias(f"row_{seed}") for seed in (1, 2)]
     solo = trips.where(
         (F.col("passenger_count") == 1) & F.col(cal.PICKUP).isNotNull() & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()
     )
     route = ["trip_date", "PULocationID", "DOLocationID"]
     instants = (
-        solo.select(*TRIP_COLUMNS)
+        solo.select("PULocationID", "DOLocationID", F.col(cal.PICKUP).alias("at"), *row)
         .distinct()
-        .groupBy(cal.trip_date().alias("trip_date"), "PULocationID", "DOLocationID", F.col(cal.PICKUP).alias("at"))
+        .groupBy(F.to_date("at").alias("trip_date"), "PULocationID", "DOLocationID", "at")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
     in_order = Window.partitionBy(*route).orderBy("at")
