@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck
 from tripyard import jobs
+from tripyard.plans import models
 from tripyard.plans.reference_sql import TRIPS
 
 FOLDER = "sf0.01"
@@ -164,3 +166,11 @@ def test_forecast_holds_up_on_the_held_out_month(spark):
     # shrinkage should keep the forecast at that mean), and well under the daily volume.
     assert mae <= baseline * 1.02
     assert mae < 0.25 * actual
+
+
+def test_many_training_trips_are_dealt_out_evenly(spark):
+    trips = spark.range(20_000).select(F.col("id").alias("a"), (F.col("id") % 7).alias("b"), F.lit("x").alias("unused")).coalesce(1)
+    dealt = models._dealt(trips, ["a", "b"], trips_per_task=1000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1500 and dealt.columns == ["a", "b"]
+    assert models._dealt(trips, ["a", "b"]) is trips
