@@ -15,6 +15,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
+from tripyard.operators.ordering import order_by_source
 from tripyard.operators.quality import quality_filter
 from tripyard.plans import demand, revenue
 from tripyard.schema import CANONICAL_SCHEMA
@@ -196,3 +197,17 @@ def test_trip_tables_are_written_without_sorting_each_task(spark, root, monkeypa
         found = stored.read()
     assert seen[place] >= 4 and spark.conf.get(setting) == before
     assert {r["Source_data"]: r["count"] for r in found.groupBy("Source_data").count().collect()} == {f"f{i}": 10 for i in range(4)}
+
+
+def test_stored_trips_are_ordered_by_file_without_moving_rows(spark, root, capsys):
+    rows = _trips(spark, 2, 4, "b (1).parquet").unionByName(_trips(spark, 1, 3, "a.parquet")).unionByName(_trips(spark, 3, 2, None))
+    clean = SnapshotTable(spark, root)
+    clean.replace(rows, rows.select(F.col("Source_data").alias("source_file")).distinct())
+    ordered = order_by_source(clean.read())
+    assert [r["Source_data"] for r in ordered.collect()] == [None] * 2 + ["a.parquet"] * 3 + ["b (1).parquet"] * 4
+    assert_same_rows(spark_rows(ordered), spark_rows(rows))
+    capsys.readouterr()
+    ordered.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    empty = SnapshotTable(spark, f"{root}/none").read()
+    assert order_by_source(empty).collect() == []
