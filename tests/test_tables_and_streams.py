@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, spark_rows
 from tripyard.operators.ordering import order_by_source
 from tripyard.operators.quality import quality_filter
+from tripyard.operators.zones import zone_dimension
 from tripyard.plans import demand, revenue
 from tripyard.schema import CANONICAL_SCHEMA
 from tripyard.streaming import aggregates
 from tripyard.functions.measures import exact_mean, exact_sum
 from tripyard.warehouse import demand_store
 from tripyard.warehouse.demand_store import DemandStore
+from tripyard.warehouse.stored_views import StoredViews
 from tripyard.warehouse.tables import RawTripTable, SnapshotTable
 
 
@@ -211,3 +214,21 @@ def test_stored_trips_are_ordered_by_file_without_moving_rows(spark, root, capsy
     assert "Exchange" not in capsys.readouterr().out
     empty = SnapshotTable(spark, f"{root}/none").read()
     assert order_by_source(empty).collect() == []
+
+
+def test_stored_views_are_computed_side_by_side(spark, root, monkeypatch):
+    rows = _trips(spark, 1, 6, "a.parquet")
+    clean = SnapshotTable(spark, f"{root}/clean")
+    clean.replace(rows, rows.select(F.col("Source_data").alias("source_file")).distinct())
+    zones = zone_dimension(spark.createDataFrame([(100, "Queens", "Astoria", "Boro Zone")], "LocationID long, Borough string, Zone string, service_zone string"))
+    pair, write = threading.Barrier(2, timeout=60), DataFrameWriter.parquet
+
+    def together(self, path, *args, **kwargs):
+        pair.wait()
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", together)
+    views = StoredViews(spark, f"{root}/views")
+    assert len(views.refresh(clean, zones)) == 14
+    assert views.refresh(clean, zones) == []
+    assert views.read("demand_over_time").count() == 6

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ from tripyard.warehouse.ingest import list_landed, load_incremental
 from tripyard.warehouse.refresh import Warehouse
 from tripyard.warehouse.tables import SnapshotTable
 
+#: Views computed side by side, so that one view's last tasks and planning leave no cores idle.
+VIEWS_AT_ONCE = 4
+
 
 def _state(clean: SnapshotTable, zones: Zones) -> str:
     """Changes whenever the clean table is rebuilt or extended, or a zone changes."""
@@ -56,17 +60,19 @@ class StoredViews:
 
     def refresh(self, clean: SnapshotTable, zones: Zones) -> list[str]:
         """Store every view anew whose copy is missing or out of date; returns their names."""
-        state, written = _state(clean, zones), []
-        for name, view in view_frames(clean.read(), zones).items():
-            if (self._current(name) or "").endswith(state):
-                continue
-            place = f"{self.root}/{name}/v{time.time_ns():020d}-{state}"
-            view.write.parquet(place)
-            if not fsys.exists(self.spark, f"{place}/_SUCCESS"):
-                # Some committers leave the marker out.
-                fsys.touch(self.spark, f"{place}/_SUCCESS")
-            written.append(name)
-        return written
+        state = _state(clean, zones)
+        views = view_frames(clean.read(), zones)
+        outdated = [name for name in views if not (self._current(name) or "").endswith(state)]
+        with ThreadPoolExecutor(max_workers=VIEWS_AT_ONCE) as pool:
+            list(pool.map(lambda name: self._store(name, views[name], state), outdated))
+        return outdated
+
+    def _store(self, name: str, view: DataFrame, state: str) -> None:
+        place = f"{self.root}/{name}/v{time.time_ns():020d}-{state}"
+        view.write.parquet(place)
+        if not fsys.exists(self.spark, f"{place}/_SUCCESS"):
+            # Some committers leave the marker out.
+            fsys.touch(self.spark, f"{place}/_SUCCESS")
 
 
 def stored_views(warehouse: Warehouse) -> StoredViews:
