@@ -88,6 +88,23 @@ def test_the_first_delivery_of_equal_files_stays(spark, folders):
     assert load_incremental(spark, landing, warehouse.raw.root).count() == 0
 
 
+def test_a_withdrawal_leaves_the_other_files_in_place(spark, folders):
+    landing, root = folders
+    for name in (JANUARY, "copy.parquet"):
+        write_v1(f"{landing}/{name}", 4, 1)
+    warehouse = Warehouse(spark, root)
+    refresh(spark, landing, root)
+    before = warehouse.clean.current()
+    listing = spark.createDataFrame([(f"landing/{JANUARY}", 1, dt.datetime(2023, 2, 1))], LISTING_SCHEMA)
+    assert withdraw_redelivered(warehouse, listing).count() == 1
+    assert warehouse.clean.current() == before
+    assert clean_counts(warehouse) == {JANUARY: 4}
+    # Delivered with other content, the withdrawn file counts again.
+    write_v1(f"{landing}/copy.parquet", 3, 2)
+    reload_changed(warehouse, landing)
+    assert clean_counts(warehouse) == {JANUARY: 4, "copy.parquet": 3}
+
+
 def test_empty_file_does_not_take_over_rows_of_a_stopped_load(spark, folders):
     landing, root = folders
     write_v1(f"{landing}/{JANUARY}", 5, 1)
